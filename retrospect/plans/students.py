@@ -225,7 +225,12 @@ def _span_summaries(spans: DataFrame, sessions: DataFrame) -> DataFrame:
         *[keys[k] for k in SPAN_KEY], *[keys[a] for a in CLASS_ATTRS], s["class_time"], s["cuc_no"], s["tea_id"]
     )
     first = F.struct(*[F.col(x) for x in FIRST_ORDER], *[F.col(x) for x in FIRST_CARRIED])
-    return hit.groupBy(*SPAN_KEY).agg(F.count(F.lit(1)).alias("span_sessions"), F.min(first).alias("span_first"))
+    return hit.groupBy(*SPAN_KEY).agg(
+        F.count(F.lit(1)).alias("span_sessions"),
+        F.min(first).alias("span_first"),
+        F.count(F.when(F.col("class_time").isNull(), F.lit(1))).alias("span_untimed"),
+        F.min("class_time").alias("span_timed_first"),
+    )
 
 
 def student_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
@@ -247,12 +252,15 @@ def student_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame
         & (counts["bounded"] == summaries["bounded"])
     )
     j = counts.join(summaries, cond, "inner").select(
-        counts["city_id"], counts["stu_id"], counts["copies"], summaries["span_sessions"], summaries["span_first"]
+        counts["city_id"], counts["stu_id"], counts["copies"], summaries["span_sessions"], summaries["span_first"],
+        summaries["span_untimed"], summaries["span_timed_first"],
     )
     agg = j.groupBy(*KS).agg(
         F.sum(F.col("copies") * F.col("span_sessions")).alias("sessions"),
         F.min("span_first").alias("first"),
         F.min(F.when(F.col("span_first.class_type") == ONLINE, F.col("span_first"))).alias("first_online"),
+        F.sum(F.col("copies") * F.col("span_untimed")).alias("untimed"),
+        F.min("span_timed_first").alias("timed_first"),
     )
     return agg
 
@@ -352,7 +360,7 @@ def student_profile(src: Sources, cfg: ReportConfig | None = None, stages: "Stag
     keep = stages.store if stages is not None else (lambda _name, df: df)
     seniority = keep("student_seniority", student_seniority(src, c))
     activity = keep("student_activity", student_activity(src, c))
-    effort = keep("student_effort", _ranked_effort(activity, src, c))
+    effort = keep("student_effort", _ranked_effort(activity.drop("untimed", "timed_first"), src, c))
     modes = keep("student_mode_code", student_mode_code(src, c))
     teachers = src.teachers.select(
         "city_id", F.col("tea_id").alias("first_tea_id"), clean_name("tea_real_name").alias("first_teacher_name")

@@ -98,8 +98,6 @@ def ensure_table(
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {quote(table)} ({cols}) USING parquet{part} LOCATION {_literal(location)}")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {quote(table)}")
 
 
 def publish_overwrite(df: DataFrame, table: str) -> None:

@@ -1,0 +1,72 @@
+"""An exactly-once log of micro-batch outputs, for ``foreachBatch`` sinks.
+
+A micro-batch may run more than once (a restart re-executes the last batch
+whose commit was not recorded).  Each run of batch ``N`` writes its rows to a
+new attempt folder and, only after the rows are fully written, appends a
+one-row commit marker ``(batch_id, attempt)``.  Readers take exactly one
+committed attempt per batch, so a re-executed batch is never counted twice and
+a half-written attempt is never read.  Nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+])
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    @property
+    def data_root(self) -> str:
+        return os.path.join(self.root, "data")
+
+    @property
+    def commit_root(self) -> str:
+        return os.path.join(self.root, "commits")
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        folder = os.path.join(self.data_root, f"batch_id={batch_id}", f"attempt={attempt}")
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumns(
+            {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
+        ).write.mode("errorifexists").parquet(folder)
+        marker = self.spark.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("append").parquet(self.commit_root)
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_root)
+        except AnalysisException:
+            return None
+        return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+    def committed(self) -> DataFrame:
+        """Rows of one committed attempt per batch, with their ``batch_id``."""
+        commits = self._commits()
+        full = T.StructType(self.schema.fields + COMMIT_SCHEMA.fields)
+        if commits is None:
+            return self.spark.createDataFrame([], full)
+        data = self.spark.read.schema(full).option("recursiveFileLookup", "true").parquet(self.data_root)
+        return data.join(commits, ["batch_id", "attempt"], "left_semi")
+
+    def latest(self, keys: list[str]) -> DataFrame:
+        """The last committed row of each key (update-mode outputs carry full values)."""
+        rows = self.committed()
+        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+        return rows.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).select(
+            *[f.name for f in self.schema.fields]
+        )

@@ -240,12 +240,12 @@ SELECT * FROM (
 PROFILE_NAME_SEARCH_SQL = _students("SELECT * FROM profile WHERE contains(stu_name, '浩宇')")
 
 STUDENT_PROFILE_BY_YEAR_SQL = "\nUNION ALL\n".join(
-    "WITH " + _at(STUDENT_STAGES_CTE, y).strip() + f"\nSELECT DATE '{y}-01-08' AS as_of, * FROM profile"
+    "SELECT * FROM (WITH " + _at(STUDENT_STAGES_CTE, y).strip() + f"\nSELECT DATE '{y}-01-08' AS as_of, * FROM profile)"
     for y in BACKFILL_YEARS
 )
 
 STAFF_PROFILE_BY_YEAR_SQL = "\nUNION ALL\n".join(
-    "WITH " + _at(STAFF_STAGES_CTE, y).strip() + f"\nSELECT DATE '{y}-01-08' AS as_of, * FROM profile"
+    "SELECT * FROM (WITH " + _at(STAFF_STAGES_CTE, y).strip() + f"\nSELECT DATE '{y}-01-08' AS as_of, * FROM profile)"
     for y in BACKFILL_YEARS
 )
 

@@ -33,6 +33,7 @@ from retrospect.sources.schemas import (
 )
 from retrospect.sources.sinks import (
     StageWriter,
+    overwrite_partitions,
     ensure_table,
     fresh_folder,
     publish_overwrite,
@@ -169,7 +170,7 @@ def refresh_branches(
     built = stages.store("student_profile", fresh.select(*ordered))
     present = {r["city_id"] for r in built.select("city_id").distinct().collect()}
     if present:
-        built.write.option("partitionOverwriteMode", "dynamic").insertInto(target, overwrite=True)
+        overwrite_partitions(built, target)
     select_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                             for f in STUDENT_PROFILE_SCHEMA.fields if f.name != "city_id")
     for city in sorted(set(wanted) - present):

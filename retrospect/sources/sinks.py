@@ -105,5 +105,25 @@ def publish_overwrite(df: DataFrame, table: str) -> None:
     df.write.insertInto(table, overwrite=True)
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of ``table`` that ``df`` has rows for.
+
+    Runs one dynamic-partition ``INSERT OVERWRITE``; partitions without rows in
+    ``df`` keep their files untouched.  The session's overwrite mode is set for
+    this insert only and restored afterwards.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def row_count(spark: SparkSession, table: str) -> int:
     return spark.table(table).count()

@@ -25,7 +25,7 @@ from retrospect.plans import students as S
 from retrospect.plans.enrolments import held_sessions, started_eligible_classes
 from retrospect.sources import SOURCE_SCHEMAS, Sources, read_table
 from retrospect.sources.schemas import STUDENT_PROFILE_COLUMNS
-from retrospect.sources.sinks import fresh_folder, work_dir
+from retrospect.sources.sinks import fresh_folder, overwrite_partitions, work_dir
 from retrospect.streaming.batchlog import BatchLog
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -267,7 +267,7 @@ def profile_refresh(
         for n in ("classes", "sessions", "teachers", "tutors"):
             scoped[n] = getattr(static, n).join(changed, "city_id", "left_semi")
         profile = S.student_profile(Sources(**scoped), cfg).select(*ordered)
-        profile.write.option("partitionOverwriteMode", "dynamic").insertInto(target, overwrite=True)
+        overwrite_partitions(profile, target)
 
     union = None
     for name in FEED_TABLES:

@@ -2,9 +2,17 @@
 
 from retrospect.operators.grouping import bag_union, distinct_union, first_per_group, ordered_struct, scaled_count
 from retrospect.operators.joins import interval_join, keys_equal
-from retrospect.operators.ranking import SortKey, asc, desc, population_percent, rank_by_window, rank_within
+from retrospect.operators.ranking import (
+    SortKey,
+    asc,
+    desc,
+    population_percent,
+    rank_by_window,
+    rank_checked,
+    rank_within,
+)
 
 __all__ = [
     "SortKey", "asc", "bag_union", "desc", "distinct_union", "first_per_group", "interval_join",
-    "keys_equal", "ordered_struct", "population_percent", "rank_by_window", "rank_within", "scaled_count",
+    "keys_equal", "ordered_struct", "population_percent", "rank_by_window", "rank_checked", "rank_within", "scaled_count",
 ]

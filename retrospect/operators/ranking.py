@@ -50,6 +50,7 @@ def rank_within(
     order: Sequence[SortKey],
     buckets: Sequence[SortKey],
     rank_col: str,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... within ``group`` in ``order``.
 
@@ -58,29 +59,41 @@ def rank_within(
     sorting them by ``order``.  Typical buckets are the hour of a timestamp
     key, or the leading key plus a short prefix of a text tie-breaker.
     ``order`` should be a total order so that ranks are deterministic.
+
+    The rows are hash-partitioned once on (group, bucket) through non-null
+    surrogate keys, so the size aggregation, the offset join and the final
+    numbering all reuse that partitioning.  With ``materialize`` the
+    partitioned input is checkpointed to the session's reliable checkpoint
+    folder, so an expensive input is computed once rather than once per use.
     """
     names = [f"__bucket{i}" for i in range(len(buckets))]
+    keys = [*group, *names]
     keyed = df.select("*", *[b.expr.alias(n) for b, n in zip(buckets, names)])
-    sizes = keyed.groupBy(*group, *names).agg(F.count(F.lit(1)).alias("__size"))
+    surrogates = []
+    for i, k in enumerate(keys):
+        keyed = keyed.withColumns({
+            f"__kn{i}": F.col(k).isNull(),
+            f"__kv{i}": F.coalesce(F.col(k).cast("string"), F.lit("")),
+        })
+        surrogates += [f"__kn{i}", f"__kv{i}"]
+    keyed = keyed.repartition(*surrogates)
+    if materialize:
+        keyed = keyed.checkpoint(eager=True)
+    sizes = keyed.groupBy(*surrogates, *keys).agg(F.count(F.lit(1)).alias("__size"))
     preceding = (
         Window.partitionBy(*group)
         .orderBy(*[b.order(F.col(n)) for b, n in zip(buckets, names)])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = sizes.select(
-        *group, *names, F.coalesce(F.sum("__size").over(preceding), F.lit(0)).alias("__offset")
+        *surrogates, F.coalesce(F.sum("__size").over(preceding), F.lit(0)).alias("__offset")
     )
-    keys = [*group, *names]
-    cond = None
-    for k in keys:
-        c = keyed[k].eqNullSafe(offsets[k])
-        cond = c if cond is None else cond & c
-    joined = keyed.join(offsets, cond, "inner").select(keyed["*"], offsets["__offset"])
-    within = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*[o.order() for o in order])
+    joined = keyed.join(offsets, surrogates, "inner")
+    within = Window.partitionBy(*surrogates).orderBy(*[o.order() for o in order])
     ranked = joined.withColumn(
         rank_col, (F.row_number().over(within) + F.col("__offset")).cast("int")
     )
-    return ranked.drop(*names, "__offset")
+    return ranked.drop(*names, *surrogates, "__offset")
 
 
 def rank_by_window(df: DataFrame, group: Sequence[str], order: Sequence[SortKey], rank_col: str) -> DataFrame:
@@ -89,6 +102,31 @@ def rank_by_window(df: DataFrame, group: Sequence[str], order: Sequence[SortKey]
     return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
+def rank_checked(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[SortKey],
+    buckets: Sequence[SortKey],
+    rank_col: str,
+    group_bound: DataFrame,
+    max_task_rows: int,
+    materialize: bool = False,
+) -> DataFrame:
+    """``row_number`` within groups, choosing the plan from a checked group size.
+
+    ``group_bound`` holds an upper bound ``n`` on the rows of each group,
+    computed cheaply from the sources (a scan of a key column with partial
+    aggregation).  Only its maximum reaches the driver.  When the largest
+    group fits ``max_task_rows``, a plain window sorts each group in one task;
+    beyond that the bucketed ``rank_within`` splits every group across tasks.
+    Both give the same numbers.
+    """
+    biggest = group_bound.agg(F.max("n").alias("m")).collect()[0]["m"] or 0
+    if biggest <= max_task_rows:
+        return rank_by_window(df, group, order, rank_col)
+    return rank_within(df, group, order, buckets, rank_col, materialize)
+
+
 def population_percent(rank: str | Column, population: str | Column) -> Column:
     """Share of a population that a rank outranks, as published percentage text.
 

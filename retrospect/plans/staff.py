@@ -24,8 +24,8 @@ from retrospect.functions import (
     row_id,
     years_between,
 )
-from retrospect.operators import asc, desc, rank_within
-from retrospect.plans.enrolments import enrolment_rows, held_sessions, started_eligible_classes
+from retrospect.operators import asc, desc, rank_checked
+from retrospect.plans.enrolments import enrolment_rows, held_sessions, rows_per_branch, started_eligible_classes
 from retrospect.sources import Sources
 
 KT = ["city_id", "tea_id"]
@@ -63,12 +63,14 @@ def active_staff(src: Sources, as_of: dt.date) -> DataFrame:
 
 def _ranked_staff(src: Sources, c: ReportConfig) -> DataFrame:
     staff = active_staff(src, c.as_of).withColumn("hire_day", F.to_date("create_time"))
-    return rank_within(
+    return rank_checked(
         staff,
         group=["city_id"],
         order=[asc("hire_day"), asc("emp_no"), asc("tea_id")],
         buckets=[asc("hire_day")],
         rank_col="tea_city_rank",
+        group_bound=rows_per_branch(src.teachers, src.tutors),
+        max_task_rows=c.max_rank_task_rows,
     ).select("city_id", "tea_id", "tea_city_rank", "role")
 
 
@@ -216,13 +218,16 @@ def staff_student_count(src: Sources, cfg: ReportConfig | None = None) -> DataFr
     )
 
 
-def _ranked_staff_effort(activity: DataFrame, src: Sources, c: ReportConfig) -> DataFrame:
-    ranked = rank_within(
+def _ranked_staff_effort(activity: DataFrame, src: Sources, c: ReportConfig, materialize: bool = True) -> DataFrame:
+    ranked = rank_checked(
         activity,
         group=["city_id"],
         order=[desc("sessions"), asc("tea_id")],
         buckets=[desc("sessions"), asc(F.substring("tea_id", 1, 2))],
         rank_col="effort_rank",
+        group_bound=rows_per_branch(src.teachers, src.tutors),
+        max_task_rows=c.max_rank_task_rows,
+        materialize=materialize,
     )
     pop = teacher_seniority(src, c).groupBy("city_id").agg(F.count(F.lit(1)).alias("population"))
     return ranked.join(pop, "city_id", "inner").withColumn("tea_strive_ratio", percent_text("effort_rank", "population"))
@@ -247,7 +252,7 @@ def staff_profile(src: Sources, cfg: ReportConfig | None = None, stages: "StageW
     keep = stages.store if stages is not None else (lambda _name, df: df)
     seniority = keep("staff_seniority", staff_seniority(src, c))
     activity = keep("staff_activity", staff_activity(src, c))
-    effort = keep("staff_effort", _ranked_staff_effort(activity, src, c))
+    effort = keep("staff_effort", _ranked_staff_effort(activity, src, c, materialize=stages is None))
     students = keep("staff_student_count", staff_student_count(src, c))
     directory = staff_directory(src).select(
         "city_id", "tea_id", F.col("city_name").alias("dir_city_name"), clean_name("tea_name").alias("dir_tea_name")

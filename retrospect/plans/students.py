@@ -31,7 +31,7 @@ from retrospect.functions import (
     span_ordinal,
     years_between,
 )
-from retrospect.operators import asc, desc, distinct_union, interval_join, rank_within
+from retrospect.operators import asc, desc, distinct_union, interval_join, rank_checked
 from retrospect.plans.enrolments import (
     after_start_withdrawals,
     eligible_classes_any_start,
@@ -39,6 +39,7 @@ from retrospect.plans.enrolments import (
     held_sessions,
     live_students,
     paid_registrations,
+    rows_per_branch,
     started_eligible_classes,
 )
 from retrospect.sources import Sources
@@ -89,17 +90,20 @@ def student_enrolments(src: Sources) -> DataFrame:
 def student_seniority(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     """Live students with cleaned name, sign-up order within (branch, branch name) and years since sign-up.
 
-    The order is sign-up time, then student id.  Ranks are computed in hourly
-    sign-up buckets so a hot branch is numbered by many tasks.
+    The order is sign-up time, then student id.  A branch larger than one
+    task's share is ranked in hourly sign-up buckets, so it is numbered by many
+    tasks.
     """
     c = _cfg(cfg)
     live = live_students(src, c.as_of)
-    ranked = rank_within(
+    ranked = rank_checked(
         live,
         group=["city_id", "city_name"],
         order=[asc("create_time"), asc("stu_id")],
         buckets=[asc(F.date_trunc("hour", F.col("create_time")))],
         rank_col="stu_city_rank",
+        group_bound=rows_per_branch(src.students, keys=("city_id", "city_name")),
+        max_task_rows=c.max_rank_task_rows,
     )
     return ranked.select(
         "city_id",
@@ -293,19 +297,24 @@ def student_statistics(src: Sources, cfg: ReportConfig | None = None) -> DataFra
     return student_activity(src, c).select(*KS, *_statistics_columns(c))
 
 
-def _ranked_effort(activity: DataFrame, src: Sources, c: ReportConfig) -> DataFrame:
+def _ranked_effort(activity: DataFrame, src: Sources, c: ReportConfig, materialize: bool = True) -> DataFrame:
     """Activity rows with rank by sessions (desc, ties by id) and effort text.
 
     Everyone attending is ranked; branches without a live population drop out.
-    Buckets are (sessions, first two characters of the id), which refine the
-    order, so a hot branch is numbered by many tasks.
+    A branch's attending students are at most its enrolment rows; when that
+    bound exceeds one task's share, ranks are computed in (sessions, first two
+    characters of the id) buckets, which refine the order, so a hot branch is
+    numbered by many tasks.
     """
-    ranked = rank_within(
+    ranked = rank_checked(
         activity,
         group=["city_id"],
         order=[desc("sessions"), asc("stu_id")],
         buckets=[desc("sessions"), asc(F.substring("stu_id", 1, 2))],
         rank_col="effort_rank",
+        group_bound=rows_per_branch(src.registrations, src.refunds),
+        max_task_rows=c.max_rank_task_rows,
+        materialize=materialize,
     )
     pop = branch_population(src, c.as_of)
     return ranked.join(pop, "city_id", "inner").withColumn(
@@ -360,7 +369,10 @@ def student_profile(src: Sources, cfg: ReportConfig | None = None, stages: "Stag
     keep = stages.store if stages is not None else (lambda _name, df: df)
     seniority = keep("student_seniority", student_seniority(src, c))
     activity = keep("student_activity", student_activity(src, c))
-    effort = keep("student_effort", _ranked_effort(activity.drop("untimed", "timed_first"), src, c))
+    effort = keep(
+        "student_effort",
+        _ranked_effort(activity.drop("untimed", "timed_first"), src, c, materialize=stages is None),
+    )
     modes = keep("student_mode_code", student_mode_code(src, c))
     teachers = src.teachers.select(
         "city_id", F.col("tea_id").alias("first_tea_id"), clean_name("tea_real_name").alias("first_teacher_name")

@@ -1,0 +1,25 @@
+"""The bucketed rank plan and the single-task window plan give the same profiles."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from retrospect.config import ReportConfig
+from retrospect.plans import staff as E
+from retrospect.plans import students as S
+from retrospect.sources import Sources
+from tests.oracle import bag
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_bucketed_ranks_equal_window_ranks(spark, data_dir, folder):
+    source = os.path.join(data_dir, folder)
+    if not os.path.isdir(source):
+        pytest.skip("no such tables")
+    src = Sources.load(spark, source)
+    split = ReportConfig(max_rank_task_rows=0)
+    whole = ReportConfig()
+    assert bag(S.student_profile(src, split).collect()) == bag(S.student_profile(src, whole).collect())
+    assert bag(E.staff_profile(src, split).collect()) == bag(E.staff_profile(src, whole).collect())

@@ -196,12 +196,20 @@ def student_attendance(src: Sources, cfg: ReportConfig | None = None) -> DataFra
 
 
 def _all_spans(src: Sources, c: ReportConfig) -> DataFrame:
-    """Paid and withdrawn spans in one shape; paid spans have no upper bound."""
-    paid = paid_session_span(src, c).select(
+    """Paid and withdrawn spans in one shape.
+
+    Paid spans have no upper bound (``bounded`` false, end fixed at 0 and
+    never read).  A span with a null bound covers no session, so it is
+    dropped here; every key column is then non-null and joins on plain
+    equality.
+    """
+    paid = paid_session_span(src, c).filter(F.col("cuc_start_no").isNotNull()).select(
         "city_id", "stu_id", F.col("cur_cla_id").alias("cla_id"), "cuc_start_no",
-        F.lit(None).cast("int").alias("cuc_end_no"), F.lit(False).alias("bounded"), *CLASS_ATTRS,
+        F.lit(0).alias("cuc_end_no"), F.lit(False).alias("bounded"), *CLASS_ATTRS,
     )
-    gone = refund_session_span(src, c).select(
+    gone = refund_session_span(src, c).filter(
+        F.col("cuc_start_no").isNotNull() & F.col("cuc_end_no").isNotNull()
+    ).select(
         "city_id", "stu_id", F.col("rc_cla_id").alias("cla_id"), "cuc_start_no", "cuc_end_no",
         F.lit(True).alias("bounded"), *CLASS_ATTRS,
     )
@@ -215,7 +223,8 @@ def _span_summaries(spans: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per distinct (class, span): sessions covered and the first of them.
 
     Distinct spans are at most the sessions of a class squared, so this join
-    is small however many students share a class.
+    is small however many students share a class.  ``spans`` may already be
+    aggregated per student; only its span and class columns are read.
     """
     keys = spans.select(*SPAN_KEY, *CLASS_ATTRS).distinct()
     s = sessions.select("city_id", "cla_id", "cuc_no", "class_time", "tea_id")
@@ -246,18 +255,23 @@ def student_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame
     """
     c = _cfg(cfg)
     spans = _all_spans(src, c)
-    counts = spans.groupBy(*KS, *SPAN_KEY).agg(F.count(F.lit(1)).alias("copies"))
-    summaries = _span_summaries(spans, held_sessions(src, c.as_of))
+    # Class attributes depend on the class alone, so grouping by them too does
+    # not split groups; it lets the distinct spans come from these counts
+    # instead of a second pass over the enrolments.
+    counts = spans.groupBy(*KS, *SPAN_KEY, *CLASS_ATTRS).agg(F.count(F.lit(1)).alias("copies"))
+    summaries = _span_summaries(counts, held_sessions(src, c.as_of))
+    a, b = counts.alias("enrolled"), summaries.alias("summary")
     cond = (
-        (counts["city_id"] == summaries["city_id"])
-        & (counts["cla_id"] == summaries["cla_id"])
-        & (counts["cuc_start_no"] == summaries["cuc_start_no"])
-        & counts["cuc_end_no"].eqNullSafe(summaries["cuc_end_no"])
-        & (counts["bounded"] == summaries["bounded"])
+        (F.col("enrolled.city_id") == F.col("summary.city_id"))
+        & (F.col("enrolled.cla_id") == F.col("summary.cla_id"))
+        & (F.col("enrolled.cuc_start_no") == F.col("summary.cuc_start_no"))
+        & (F.col("enrolled.cuc_end_no") == F.col("summary.cuc_end_no"))
+        & (F.col("enrolled.bounded") == F.col("summary.bounded"))
     )
-    j = counts.join(summaries, cond, "inner").select(
-        counts["city_id"], counts["stu_id"], counts["copies"], summaries["span_sessions"], summaries["span_first"],
-        summaries["span_untimed"], summaries["span_timed_first"],
+    j = a.join(b, cond, "inner").select(
+        F.col("enrolled.city_id").alias("city_id"), F.col("enrolled.stu_id").alias("stu_id"),
+        F.col("enrolled.copies").alias("copies"), "summary.span_sessions", "summary.span_first",
+        "summary.span_untimed", "summary.span_timed_first",
     )
     agg = j.groupBy(*KS).agg(
         F.sum(F.col("copies") * F.col("span_sessions")).alias("sessions"),

@@ -81,3 +81,33 @@ def test_risk_scores_cover_current_enrolments_and_rank_segments(spark, source_di
     base = risk.base_rate(examples)
     rates = {r["class_type"]: r["rate_class_type"] for r in risk.feature_rates(examples, "class_type", base, 20.0).collect()}
     assert all(0.0 < v < 1.0 for v in rates.values())
+
+
+def test_risk_scores_equal_brute_force(spark, data_dir):
+    import datetime as dt
+    import math
+
+    src = Sources.load(spark, os.path.join(data_dir, "sf0.001"))
+    as_of, horizon, weight = dt.date(2018, 1, 8), dt.timedelta(days=365), 20.0
+    examples = risk.training_examples(src, as_of, horizon).toPandas()
+    current = risk._enrolment_features(src, risk.paid_registrations(src, as_of), as_of).join(
+        risk._withdrawn_keys(src, as_of), ["city_id", "stu_id", "cur_cla_id"], "left_anti"
+    ).toPandas()
+    base = (examples["label"].sum() + 1.0) / (len(examples) + 2.0)
+    logit = lambda p: math.log(p / (1.0 - p))
+    rates = {}
+    for f in risk.FEATURES:
+        g = examples.groupby(f, dropna=False)["label"].agg(["sum", "count"])
+        rates[f] = {k: (row["sum"] + weight * base) / (row["count"] + weight) for k, row in g.iterrows()}
+    want = []
+    for _, row in current.iterrows():
+        total = logit(base)
+        for f in risk.FEATURES:
+            rate = rates[f].get(row[f], base)
+            if isinstance(rate, float) and math.isnan(rate):
+                rate = base
+            total += logit(rate) - logit(base)
+        want.append(1.0 / (1.0 + math.exp(-total)))
+    got = sorted(r["risk"] for r in risk.score(src, as_of, horizon, weight).collect())
+    assert len(got) == len(want)
+    assert all(abs(a - b) < 1e-9 for a, b in zip(got, sorted(want)))

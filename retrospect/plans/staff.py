@@ -97,7 +97,7 @@ def eligible_classes(src: Sources, cfg: ReportConfig | None = None) -> DataFrame
     )
 
 
-def _assignments(src: Sources, c: ReportConfig, roles: tuple[str, ...]) -> DataFrame:
+def _assignments(src: Sources, c: ReportConfig, roles: tuple[str, ...], ranked: DataFrame | None = None) -> DataFrame:
     """Class assignments of active staff, joined once on (branch, id, role).
 
     Each class is unpivoted into (lead teacher, 'teacher') and (tutor,
@@ -115,7 +115,7 @@ def _assignments(src: Sources, c: ReportConfig, roles: tuple[str, ...]) -> DataF
         "city_id", "cla_id", "venue_id", "venue_name", "lvl_id", "lvl_name",
         F.col("slot.staff_id").alias("tea_id"), F.col("slot.role").alias("role"),
     ).filter(F.col("tea_id").isNotNull())
-    staff = _ranked_staff(src, c)
+    staff = _ranked_staff(src, c) if ranked is None else ranked
     return unpivoted.join(staff, ["city_id", "tea_id", "role"], "inner").select(*ASSIGNMENT_COLUMNS)
 
 
@@ -129,9 +129,9 @@ def tutor_classes(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     return _assignments(src, _cfg(cfg), (TUTOR,))
 
 
-def staff_classes(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
+def staff_classes(src: Sources, cfg: ReportConfig | None = None, ranked: DataFrame | None = None) -> DataFrame:
     """All assignments: a class credits both its lead teacher and its tutor."""
-    return _assignments(src, _cfg(cfg), (TEACHER, TUTOR))
+    return _assignments(src, _cfg(cfg), (TEACHER, TUTOR), ranked)
 
 
 def staff_sessions(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
@@ -153,7 +153,7 @@ def _class_session_summary(src: Sources, c: ReportConfig) -> DataFrame:
     )
 
 
-def staff_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
+def staff_activity(src: Sources, cfg: ReportConfig | None = None, ranked: DataFrame | None = None) -> DataFrame:
     """Per assigned staff member: sessions taught and the first session.
 
     Sessions are summarised per class before meeting the assignments, so the
@@ -161,7 +161,7 @@ def staff_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     ``staff_sessions``.
     """
     c = _cfg(cfg)
-    a = staff_classes(src, c)
+    a = staff_classes(src, c, ranked)
     per_class = _class_session_summary(src, c)
     j = a.join(per_class, ["city_id", "cla_id"], "inner")
     first = F.struct(
@@ -202,7 +202,7 @@ def staff_statistics(src: Sources, cfg: ReportConfig | None = None) -> DataFrame
     return staff_activity(src, c).select(*KT, *_staff_statistics_columns(c))
 
 
-def staff_student_count(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
+def staff_student_count(src: Sources, cfg: ReportConfig | None = None, ranked: DataFrame | None = None) -> DataFrame:
     """Paid and after-start-withdrawal enrolment rows in each staff member's classes, any time.
 
     Enrolments are counted per class first, so the join meets one row per
@@ -210,7 +210,7 @@ def staff_student_count(src: Sources, cfg: ReportConfig | None = None) -> DataFr
     """
     c = _cfg(cfg)
     per_class = enrolment_rows(src, None).groupBy("city_id", "cla_id").agg(F.count(F.lit(1)).alias("enrolments"))
-    a = staff_classes(src, c)
+    a = staff_classes(src, c, ranked)
     return (
         a.join(per_class, ["city_id", "cla_id"], "inner")
         .groupBy(*KT)
@@ -218,7 +218,9 @@ def staff_student_count(src: Sources, cfg: ReportConfig | None = None) -> DataFr
     )
 
 
-def _ranked_staff_effort(activity: DataFrame, src: Sources, c: ReportConfig, materialize: bool = True) -> DataFrame:
+def _ranked_staff_effort(
+    activity: DataFrame, src: Sources, c: ReportConfig, materialize: bool = True, staff: DataFrame | None = None
+) -> DataFrame:
     ranked = rank_checked(
         activity,
         group=["city_id"],
@@ -229,7 +231,8 @@ def _ranked_staff_effort(activity: DataFrame, src: Sources, c: ReportConfig, mat
         max_task_rows=c.max_rank_task_rows,
         materialize=materialize,
     )
-    pop = teacher_seniority(src, c).groupBy("city_id").agg(F.count(F.lit(1)).alias("population"))
+    staff = _ranked_staff(src, c) if staff is None else staff
+    pop = staff.filter(F.col("role") == TEACHER).groupBy("city_id").agg(F.count(F.lit(1)).alias("population"))
     return ranked.join(pop, "city_id", "inner").withColumn("tea_strive_ratio", percent_text("effort_rank", "population"))
 
 
@@ -250,10 +253,11 @@ def staff_profile(src: Sources, cfg: ReportConfig | None = None, stages: "StageW
     """The published per-staff retrospective as of the cutoff."""
     c = _cfg(cfg)
     keep = stages.store if stages is not None else (lambda _name, df: df)
-    seniority = keep("staff_seniority", staff_seniority(src, c))
-    activity = keep("staff_activity", staff_activity(src, c))
-    effort = keep("staff_effort", _ranked_staff_effort(activity, src, c, materialize=stages is None))
-    students = keep("staff_student_count", staff_student_count(src, c))
+    ranked = keep("staff_seniority", _ranked_staff(src, c))
+    seniority = ranked.select("city_id", "tea_id", "tea_city_rank")
+    activity = keep("staff_activity", staff_activity(src, c, ranked))
+    effort = keep("staff_effort", _ranked_staff_effort(activity, src, c, stages is None, ranked))
+    students = keep("staff_student_count", staff_student_count(src, c, ranked))
     directory = staff_directory(src).select(
         "city_id", "tea_id", F.col("city_name").alias("dir_city_name"), clean_name("tea_name").alias("dir_tea_name")
     )

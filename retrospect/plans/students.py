@@ -311,7 +311,9 @@ def student_statistics(src: Sources, cfg: ReportConfig | None = None) -> DataFra
     return student_activity(src, c).select(*KS, *_statistics_columns(c))
 
 
-def _ranked_effort(activity: DataFrame, src: Sources, c: ReportConfig, materialize: bool = True) -> DataFrame:
+def _ranked_effort(
+    activity: DataFrame, src: Sources, c: ReportConfig, materialize: bool = True, population: DataFrame | None = None
+) -> DataFrame:
     """Activity rows with rank by sessions (desc, ties by id) and effort text.
 
     Everyone attending is ranked; branches without a live population drop out.
@@ -330,7 +332,7 @@ def _ranked_effort(activity: DataFrame, src: Sources, c: ReportConfig, materiali
         max_task_rows=c.max_rank_task_rows,
         materialize=materialize,
     )
-    pop = branch_population(src, c.as_of)
+    pop = branch_population(src, c.as_of) if population is None else population
     return ranked.join(pop, "city_id", "inner").withColumn(
         "stu_strive_ratio", percent_text("effort_rank", "population")
     )
@@ -383,9 +385,11 @@ def student_profile(src: Sources, cfg: ReportConfig | None = None, stages: "Stag
     keep = stages.store if stages is not None else (lambda _name, df: df)
     seniority = keep("student_seniority", student_seniority(src, c))
     activity = keep("student_activity", student_activity(src, c))
+    # Seniority has one row per live student, so it also gives the population.
+    population = seniority.groupBy("city_id").agg(F.count(F.lit(1)).alias("population"))
     effort = keep(
         "student_effort",
-        _ranked_effort(activity.drop("untimed", "timed_first"), src, c, materialize=stages is None),
+        _ranked_effort(activity.drop("untimed", "timed_first"), src, c, stages is None, population),
     )
     modes = keep("student_mode_code", student_mode_code(src, c))
     teachers = src.teachers.select(

@@ -49,7 +49,11 @@ CLASS_ATTRS = ["venue_id", "venue_name", "subj_id", "subj_name", "class_type"]
 # Fields of an attended session in the order that decides "first": time (null
 # first), then class, ordinal and teacher; the rest are carried along.
 FIRST_ORDER = ["class_time", "cla_id", "cuc_no", "tea_id"]
-FIRST_CARRIED = ["venue_id", "venue_name", "subj_id", "subj_name", "class_type"]
+FIRST_CARRIED = ["class_type"]
+# Only the class type travels with enrolments through the shuffles; venue and
+# subject text are looked up once per student for the winning session.
+SPAN_ATTRS = ["class_type"]
+LOOKUP_ATTRS = ["venue_id", "venue_name", "subj_id", "subj_name"]
 FIRST_OUTPUT = {
     "stu_first_class_time": "class_time",
     "stu_first_class_venue_id": "venue_id",
@@ -205,13 +209,13 @@ def _all_spans(src: Sources, c: ReportConfig) -> DataFrame:
     """
     paid = paid_session_span(src, c).filter(F.col("cuc_start_no").isNotNull()).select(
         "city_id", "stu_id", F.col("cur_cla_id").alias("cla_id"), "cuc_start_no",
-        F.lit(0).alias("cuc_end_no"), F.lit(False).alias("bounded"), *CLASS_ATTRS,
+        F.lit(0).alias("cuc_end_no"), F.lit(False).alias("bounded"), *SPAN_ATTRS,
     )
     gone = refund_session_span(src, c).filter(
         F.col("cuc_start_no").isNotNull() & F.col("cuc_end_no").isNotNull()
     ).select(
         "city_id", "stu_id", F.col("rc_cla_id").alias("cla_id"), "cuc_start_no", "cuc_end_no",
-        F.lit(True).alias("bounded"), *CLASS_ATTRS,
+        F.lit(True).alias("bounded"), *SPAN_ATTRS,
     )
     return paid.unionByName(gone)
 
@@ -226,7 +230,7 @@ def _span_summaries(spans: DataFrame, sessions: DataFrame) -> DataFrame:
     is small however many students share a class.  ``spans`` may already be
     aggregated per student; only its span and class columns are read.
     """
-    keys = spans.select(*SPAN_KEY, *CLASS_ATTRS).distinct()
+    keys = spans.select(*SPAN_KEY, *SPAN_ATTRS).distinct()
     s = sessions.select("city_id", "cla_id", "cuc_no", "class_time", "tea_id")
     cond = (
         (keys["city_id"] == s["city_id"])
@@ -235,7 +239,7 @@ def _span_summaries(spans: DataFrame, sessions: DataFrame) -> DataFrame:
         & (~keys["bounded"] | (s["cuc_no"] <= keys["cuc_end_no"]))
     )
     hit = keys.join(s, cond, "inner").select(
-        *[keys[k] for k in SPAN_KEY], *[keys[a] for a in CLASS_ATTRS], s["class_time"], s["cuc_no"], s["tea_id"]
+        *[keys[k] for k in SPAN_KEY], *[keys[a] for a in SPAN_ATTRS], s["class_time"], s["cuc_no"], s["tea_id"]
     )
     first = F.struct(*[F.col(x) for x in FIRST_ORDER], *[F.col(x) for x in FIRST_CARRIED])
     return hit.groupBy(*SPAN_KEY).agg(
@@ -255,10 +259,9 @@ def student_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame
     """
     c = _cfg(cfg)
     spans = _all_spans(src, c)
-    # Class attributes depend on the class alone, so grouping by them too does
-    # not split groups; it lets the distinct spans come from these counts
-    # instead of a second pass over the enrolments.
-    counts = spans.groupBy(*KS, *SPAN_KEY, *CLASS_ATTRS).agg(F.count(F.lit(1)).alias("copies"))
+    # The class type depends on the class alone, so grouping by it too does
+    # not split groups.
+    counts = spans.groupBy(*KS, *SPAN_KEY, *SPAN_ATTRS).agg(F.count(F.lit(1)).alias("copies"))
     summaries = _span_summaries(counts, held_sessions(src, c.as_of))
     a, b = counts.alias("enrolled"), summaries.alias("summary")
     cond = (
@@ -283,18 +286,40 @@ def student_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame
     return agg
 
 
+def with_class_attrs(activity: DataFrame, src: Sources, struct_col: str) -> DataFrame:
+    """Add the venue and subject of the class in ``struct_col`` (one lookup per student)."""
+    cls = src.classes.select(
+        F.col("city_id").alias("__city"), F.col("cla_id").alias("__cla"),
+        *[F.col(a).alias(f"__{a}") for a in LOOKUP_ATTRS],
+    )
+    j = activity.join(
+        cls, (F.col("city_id") == F.col("__city")) & (F.col(f"{struct_col}.cla_id") == F.col("__cla")), "left"
+    )
+    return j.withColumn(
+        struct_col,
+        F.when(
+            F.col(struct_col).isNotNull(),
+            F.col(struct_col).withField("venue_id", F.col("__venue_id"))
+            .withField("venue_name", F.col("__venue_name"))
+            .withField("subj_id", F.col("__subj_id"))
+            .withField("subj_name", F.col("__subj_name")),
+        ),
+    ).drop("__city", "__cla", *[f"__{a}" for a in LOOKUP_ATTRS])
+
+
 def _first_columns(struct_col: str) -> list:
     return [F.col(f"{struct_col}.{src}").alias(out) for out, src in FIRST_OUTPUT.items()]
 
 
 def student_first_class(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     """Each student's earliest attended session by the cutoff."""
-    return student_activity(src, cfg).select(*KS, *_first_columns("first"))
+    return with_class_attrs(student_activity(src, cfg), src, "first").select(*KS, *_first_columns("first"))
 
 
 def student_first_online_class(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     """Each student's earliest attended online session; students without one have no row."""
-    return student_activity(src, cfg).filter(F.col("first_online").isNotNull()).select(*KS, *_first_columns("first_online"))
+    online = student_activity(src, cfg).filter(F.col("first_online").isNotNull())
+    return with_class_attrs(online, src, "first_online").select(*KS, *_first_columns("first_online"))
 
 
 def _statistics_columns(c: ReportConfig, n: str = "sessions") -> list:
@@ -395,11 +420,9 @@ def student_profile(src: Sources, cfg: ReportConfig | None = None, stages: "Stag
     teachers = src.teachers.select(
         "city_id", F.col("tea_id").alias("first_tea_id"), clean_name("tea_real_name").alias("first_teacher_name")
     )
-    base = (
-        seniority.join(effort, KS, "inner")
-        .join(modes, KS, "inner")
-        .withColumn("first_tea_id", F.col("first.tea_id"))
-    )
+    base = with_class_attrs(
+        seniority.join(effort, KS, "inner").join(modes, KS, "inner"), src, "first"
+    ).withColumn("first_tea_id", F.col("first.tea_id"))
     with_teacher = base.join(teachers, ["city_id", "first_tea_id"], "left")
     return with_teacher.select(
         row_id("city_id", "stu_id").alias("id"),

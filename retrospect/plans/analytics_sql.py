@@ -267,3 +267,21 @@ SELECT city_id, CAST(create_time AS DATE) AS day, count(*) AS signups
 FROM (SELECT DISTINCT * FROM students WHERE is_del = '0' AND create_time IS NOT NULL)
 GROUP BY city_id, CAST(create_time AS DATE)
 """
+
+
+def _column_profile(table: str, column: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+        f"count(*) - count(\"{column}\") AS nulls, count(DISTINCT \"{column}\") AS distinct_values FROM {table}"
+    )
+
+
+def _source_column_profile_sql() -> str:
+    from retrospect.sources.schemas import SOURCE_SCHEMAS
+
+    return "\nUNION ALL\n".join(
+        _column_profile(table, f.name) for table, schema in SOURCE_SCHEMAS.items() for f in schema.fields
+    )
+
+
+SOURCE_COLUMN_PROFILE_SQL = _source_column_profile_sql()

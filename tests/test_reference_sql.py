@@ -65,6 +65,7 @@ CASES = [
     ("first_teacher_unknown", R.first_teacher_unknown, AQ.FIRST_TEACHER_UNKNOWN_SQL),
     ("unknown_start_first_class", R.unknown_start_first_class, AQ.UNKNOWN_START_FIRST_CLASS_SQL),
     ("city_name_variants", R.city_name_variants, AQ.CITY_NAME_VARIANTS_SQL),
+    ("source_column_profile", R.source_column_profile, AQ.SOURCE_COLUMN_PROFILE_SQL),
     ("registration_quarantine", R.registration_quarantine, AQ.REGISTRATION_QUARANTINE_SQL),
     ("refund_quarantine", R.refund_quarantine, AQ.REFUND_QUARANTINE_SQL),
     ("profile_name_search", R.profile_name_search, AQ.PROFILE_NAME_SEARCH_SQL),

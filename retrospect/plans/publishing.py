@@ -81,8 +81,11 @@ def _run_job(
     target: str,
     columns: Sequence[str],
     profile: str,
+    checks: dict[str, DataFrame] | None = None,
 ) -> PublishResult:
     stages = StageWriter(spark, stage_db)
+    for name, df in (checks or {}).items():
+        stages.store(name, df)
     built = stages.store(f"{profile}_profile", build(stages).select(*columns))
     built_rows = built.count()
     publish_overwrite(built, target)
@@ -103,9 +106,16 @@ def run_staff_job(
     spark: SparkSession, src: Sources, cfg: ReportConfig | None = None, target: str = STAFF_TARGET,
     stage_db: str = STAFF_STAGE_DB,
 ) -> PublishResult:
-    """Build the staff profile with stored stages, publish it and reconcile counts."""
+    """Build the staff profile with stored stages, publish it and reconcile counts.
+
+    Staff keys used by both a teacher and a tutor are written to the
+    ``staff_id_collisions`` quarantine table first; the profile leaves them out.
+    """
     ensure_staff_target(spark, target)
-    return _run_job(spark, lambda st: E.staff_profile(src, cfg, st), stage_db, target, STAFF_PROFILE_COLUMNS, "staff")
+    return _run_job(
+        spark, lambda st: E.staff_profile(src, cfg, st), stage_db, target, STAFF_PROFILE_COLUMNS, "staff",
+        checks={"staff_id_collisions": E.staff_id_collisions(src)},
+    )
 
 
 def reconcile_frame(spark: SparkSession, results: Iterable[PublishResult]) -> DataFrame:

@@ -284,6 +284,26 @@ def refund_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing and inspection
 
+def _published(spark: SparkSession, result: P.PublishResult, table: str, columns) -> DataFrame:
+    if result.built_rows != result.published_rows:
+        raise RuntimeError(
+            f"{result.profile} profile: built {result.built_rows} rows but {table} holds {result.published_rows}"
+        )
+    return spark.table(table).select(*columns)
+
+
+def publish_student_profile(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The student job: stored stages, overwrite of the published table, count check; returns the published rows."""
+    result = P.run_student_job(spark, _src(spark, source_dir), _c(as_of))
+    return _published(spark, result, P.STUDENT_TARGET, STUDENT_PROFILE_COLUMNS)
+
+
+def publish_staff_profile(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The staff job: collision quarantine, stored stages, overwrite, count check; returns the published rows."""
+    result = P.run_staff_job(spark, _src(spark, source_dir), _c(as_of))
+    return _published(spark, result, P.STAFF_TARGET, STAFF_PROFILE_COLUMNS)
+
+
 def profile_publish_reconcile(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Publish both profiles over their target tables; report built and published row counts."""
     src = _src(spark, source_dir)

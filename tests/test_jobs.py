@@ -103,3 +103,14 @@ def test_backfill_is_partitioned_by_cutoff(spark, src):
     for y in (2016, 2017, 2018):
         c = ReportConfig(as_of=ReportConfig().as_of.replace(year=y))
         assert per_year.get(y, 0) == S.student_profile(src, c).count()
+
+
+def test_staff_job_quarantines_collisions_and_publishes(spark, src):
+    target = _name("staff")
+    result = P.run_staff_job(spark, src, ReportConfig(), target=target, stage_db="retrospect_test_staff")
+    assert result.built_rows == result.published_rows
+    from retrospect.plans import staff as E
+
+    assert bag(spark.table(target).collect()) == bag(E.staff_profile(src).collect())
+    quarantined = spark.table("retrospect_test_staff.staff_id_collisions")
+    assert bag(quarantined.collect()) == bag(E.staff_id_collisions(src).collect())

@@ -50,7 +50,9 @@ def _literal(path: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
+    """Create a catalog database whose default location is under the work folder."""
+    location = os.path.join(work_dir(spark), "catalog", f"{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION {_literal(location)}")
 
 
 class StageWriter:

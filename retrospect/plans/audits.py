@@ -123,33 +123,37 @@ def city_name_variants(src: Sources) -> DataFrame:
 def source_column_profile(src: Sources) -> DataFrame:
     """Rows, nulls and exact distinct non-null values for every source column.
 
-    Each table is unpivoted to (column, value-as-text) and aggregated by
-    column; the distinct count runs as a two-level aggregation keyed by
-    (column, value), so no column's values gather in one task.  Casting to
-    text is one-to-one for the source types, so distinct counts are kept.
+    All tables are unpivoted into one bag of (table, column, value-as-text)
+    cells and aggregated once; the distinct count runs as a two-level
+    aggregation keyed by (table, column, value), so no column's values gather
+    in one task.  Casting to text is one-to-one for the source types, so
+    distinct counts are kept.  Columns of empty tables still get a row.
     """
-    parts = []
+    cells = None
     for name, df in src.as_dict().items():
-        cols = df.columns
-        cells = df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])).alias("cell")
-        ).select("cell.column_name", "cell.value")
-        per_col = cells.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("nulls"),
-            F.countDistinct("value").alias("distinct_values"),
-        )
-        every = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-        full = every.join(per_col, "column_name", "left")
-        parts.append(
-            full.select(
-                F.lit(name).alias("table_name"), "column_name",
-                F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
-                F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-            )
-        )
-    return bag_union(*parts)
+        part = df.select(
+            F.explode(F.array(*[
+                F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                         F.col(c).cast("string").alias("value"))
+                for c in df.columns
+            ])).alias("cell")
+        ).select("cell.table_name", "cell.column_name", "cell.value")
+        cells = part if cells is None else cells.unionByName(part)
+    per_col = cells.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("nulls"),
+        F.countDistinct("value").alias("distinct_values"),
+    )
+    spark = src.students.sparkSession
+    every = spark.createDataFrame(
+        [(name, c) for name, df in src.as_dict().items() for c in df.columns], "table_name string, column_name string"
+    )
+    return every.join(per_col, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+    )
 
 
 def registration_quarantine(src: Sources) -> DataFrame:

@@ -91,10 +91,22 @@ def test_profile_refresh_stream_matches_batch(spark, data_dir, feed_dir):
 
 
 def test_late_flags_follow_previous_batches(spark, data_dir, feed_dir):
+    import datetime as dt
+
     source = os.path.join(data_dir, "sf0.001")
     _split(source, "registrations", 3, feed_dir, 3)
     out = J.flag_late_registrations(spark, J.stream_table(spark, feed_dir, "registrations", 1), _folder())
-    assert out.count() == spark.read.parquet(os.path.join(source, "registrations.parquet")).count()
-    first = spark.read.parquet(os.path.join(feed_dir, "registrations-0.parquet")).agg(F.max("reg_time")).collect()[0][0]
-    assert out.filter(F.col("late")).filter(F.col("reg_time").isNull()).count() == 0
-    assert first is not None
+    # Brute force: one file per batch, in name order; a row is late when its
+    # time is older than the latest time of all earlier files minus 30 days.
+    delay = dt.timedelta(days=30)
+    want = []
+    seen = None
+    for i in range(3):
+        rows = pq.read_table(os.path.join(feed_dir, f"registrations-{i}.parquet")).to_pylist()
+        for r in rows:
+            late = seen is not None and r["reg_time"] is not None and r["reg_time"] < seen - delay
+            want.append(tuple(r.values()) + (late,))
+        times = [r["reg_time"] for r in rows if r["reg_time"] is not None]
+        if times:
+            seen = max(times) if seen is None else max(seen, max(times))
+    assert bag(out.collect()) == bag(want)

@@ -21,7 +21,6 @@ from retrospect.plans import staff as E
 from retrospect.plans import students as S
 from retrospect.sources import Sources
 from retrospect.sources.schemas import STAFF_PROFILE_COLUMNS, STUDENT_PROFILE_COLUMNS
-from retrospect.sources.sinks import fresh_folder
 
 DEFAULT_SEARCH_TEXT = "浩宇"  # a common given name, the default lookup text
 
@@ -336,10 +335,10 @@ def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write set-aside rows to their own table and return that table."""
-    path = fresh_folder(spark, "quarantine", name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Write set-aside rows to their own table ``retrospect_quarantine.<name>`` and return it."""
+    from retrospect.sources.sinks import StageWriter
+
+    return StageWriter(spark, "retrospect_quarantine").store(name, df)
 
 
 def registration_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -114,3 +114,13 @@ def test_staff_job_quarantines_collisions_and_publishes(spark, src):
     assert bag(spark.table(target).collect()) == bag(E.staff_profile(src).collect())
     quarantined = spark.table("retrospect_test_staff.staff_id_collisions")
     assert bag(quarantined.collect()) == bag(E.staff_id_collisions(src).collect())
+
+
+def test_quarantines_are_written_to_their_own_tables(spark, data_dir):
+    from retrospect import reports as R
+
+    source = os.path.join(data_dir, "sf0.001")
+    out = R.refund_quarantine(spark, source)
+    assert bag(spark.table("retrospect_quarantine.refunds").collect()) == bag(out.collect())
+    out = R.registration_quarantine(spark, source)
+    assert bag(spark.table("retrospect_quarantine.registrations").collect()) == bag(out.collect())

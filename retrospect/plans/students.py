@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from retrospect.config import ONLINE, ReportConfig
 from retrospect.functions import (
     clean_name,
+    date_on_or_before,
+    on_or_before_day,
     mode_code,
     percent_text,
     rounded_product,
@@ -250,18 +252,63 @@ def _span_summaries(spans: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def student_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
-    """Per attending student: sessions attended, first session and first online session.
+def _span_counts(src: Sources, c: ReportConfig) -> DataFrame:
+    """Enrolment rows per (student, class, span) by the cutoff, filtered before aggregating."""
+    # The class type depends on the class alone, so grouping by it too does
+    # not split groups.
+    return _all_spans(src, c).groupBy(*KS, *SPAN_KEY, *SPAN_ATTRS).agg(F.count(F.lit(1)).alias("copies"))
 
-    Equal to aggregating ``student_attendance`` (duplicates counted, first by
-    class_time with nulls first, then class, ordinal and teacher) without
-    building it.
+
+def enrolment_spans(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
+    """Every paid or after-start-withdrawal row in an eligible class, counted per span.
+
+    One row per (student, class, class type, span, in_cutoff) with ``copies``
+    rows behind it, over all times.  ``in_cutoff`` marks rows dated by the
+    cutoff in a class started by then.  Both the attended spans (in-cutoff
+    rows) and the delivery modes (all rows) derive from it, so a staged job
+    scans the enrolment tables once.
     """
     c = _cfg(cfg)
-    spans = _all_spans(src, c)
-    # The class type depends on the class alone, so grouping by it too does
-    # not split groups.
-    counts = spans.groupBy(*KS, *SPAN_KEY, *SPAN_ATTRS).agg(F.count(F.lit(1)).alias("copies"))
+    cls = eligible_classes_any_start(src).select(
+        "city_id", "cla_id", "total_cuc_cnt", "class_type",
+        date_on_or_before("cla_s_date", c.as_of).alias("started"),
+    )
+    paid = paid_registrations(src, None).select(
+        "city_id", "stu_id", F.col("cur_cla_id").alias("cla_id"), "reg_cuc_cnt",
+        F.lit(None).cast("int").alias("ret_cuc_cnt"), on_or_before_day("reg_time", c.as_of).alias("dated"),
+        F.lit(False).alias("bounded"),
+    )
+    gone = after_start_withdrawals(src, None).select(
+        "city_id", "stu_id", F.col("rc_cla_id").alias("cla_id"), "reg_cuc_cnt", "ret_cuc_cnt",
+        on_or_before_day("refund_time", c.as_of).alias("dated"), F.lit(True).alias("bounded"),
+    )
+    j = paid.unionByName(gone).join(cls, ["city_id", "cla_id"], "inner")
+    rows = j.select(
+        *KS, "cla_id", "class_type",
+        span_ordinal("total_cuc_cnt", "reg_cuc_cnt").cast("int").alias("cuc_start_no"),
+        F.when(F.col("bounded"), span_ordinal("total_cuc_cnt", "ret_cuc_cnt").cast("int"))
+        .otherwise(F.lit(0)).alias("cuc_end_no"),
+        "bounded",
+        F.coalesce(F.col("dated") & F.col("started"), F.lit(False)).alias("in_cutoff"),
+    )
+    return rows.groupBy(*KS, "cla_id", "class_type", "cuc_start_no", "cuc_end_no", "bounded", "in_cutoff").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+
+
+def _counts_from_enrolment_spans(enrolled: DataFrame) -> DataFrame:
+    """The in-cutoff spans that can cover a session, as span counts."""
+    return enrolled.filter(
+        F.col("in_cutoff") & F.col("cuc_start_no").isNotNull() & (~F.col("bounded") | F.col("cuc_end_no").isNotNull())
+    ).select(*KS, *SPAN_KEY, *SPAN_ATTRS, "copies")
+
+
+def _modes_from_enrolment_spans(enrolled: DataFrame, c: ReportConfig) -> DataFrame:
+    mask = enrolled.groupBy(*KS).agg(F.bit_or(F.col("class_type").cast("int")).cast("int").alias("mask"))
+    return mask.select(*KS, mode_code("mask", c.mode_codes).alias("class_type"))
+
+
+def _activity_from_counts(counts: DataFrame, src: Sources, c: ReportConfig) -> DataFrame:
     summaries = _span_summaries(counts, held_sessions(src, c.as_of))
     a, b = counts.alias("enrolled"), summaries.alias("summary")
     cond = (
@@ -276,14 +323,24 @@ def student_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame
         F.col("enrolled.copies").alias("copies"), "summary.span_sessions", "summary.span_first",
         "summary.span_untimed", "summary.span_timed_first",
     )
-    agg = j.groupBy(*KS).agg(
+    return j.groupBy(*KS).agg(
         F.sum(F.col("copies") * F.col("span_sessions")).alias("sessions"),
         F.min("span_first").alias("first"),
         F.min(F.when(F.col("span_first.class_type") == ONLINE, F.col("span_first"))).alias("first_online"),
         F.sum(F.col("copies") * F.col("span_untimed")).alias("untimed"),
         F.min("span_timed_first").alias("timed_first"),
     )
-    return agg
+
+
+def student_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
+    """Per attending student: sessions attended, first session and first online session.
+
+    Equal to aggregating ``student_attendance`` (duplicates counted, first by
+    class_time with nulls first, then class, ordinal and teacher) without
+    building it.
+    """
+    c = _cfg(cfg)
+    return _activity_from_counts(_span_counts(src, c), src, c)
 
 
 def with_class_attrs(activity: DataFrame, src: Sources, struct_col: str) -> DataFrame:
@@ -409,14 +466,23 @@ def student_profile(src: Sources, cfg: ReportConfig | None = None, stages: "Stag
     c = _cfg(cfg)
     keep = stages.store if stages is not None else (lambda _name, df: df)
     seniority = keep("student_seniority", student_seniority(src, c))
-    activity = keep("student_activity", student_activity(src, c))
+    if stages is not None:
+        # Stored once, the enrolment aggregate feeds both the attended spans
+        # and the delivery modes, so the enrolment tables are scanned once.
+        enrolled = keep("student_enrolment_spans", enrolment_spans(src, c))
+        counts = _counts_from_enrolment_spans(enrolled)
+        modes_df = _modes_from_enrolment_spans(enrolled, c)
+    else:
+        counts = _span_counts(src, c)
+        modes_df = student_mode_code(src, c)
+    activity = keep("student_activity", _activity_from_counts(counts, src, c))
     # Seniority has one row per live student, so it also gives the population.
     population = seniority.groupBy("city_id").agg(F.count(F.lit(1)).alias("population"))
     effort = keep(
         "student_effort",
         _ranked_effort(activity.drop("untimed", "timed_first"), src, c, stages is None, population),
     )
-    modes = keep("student_mode_code", student_mode_code(src, c))
+    modes = keep("student_mode_code", modes_df)
     teachers = src.teachers.select(
         "city_id", F.col("tea_id").alias("first_tea_id"), clean_name("tea_real_name").alias("first_teacher_name")
     )

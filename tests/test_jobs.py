@@ -124,3 +124,16 @@ def test_quarantines_are_written_to_their_own_tables(spark, data_dir):
     assert bag(spark.table("retrospect_quarantine.refunds").collect()) == bag(out.collect())
     out = R.registration_quarantine(spark, source)
     assert bag(spark.table("retrospect_quarantine.registrations").collect()) == bag(out.collect())
+
+
+def test_staged_job_equals_single_plan_on_awkward_rows(spark):
+    import tempfile
+
+    from tests.edge_fixture import edge_rows, write_tables
+
+    folder = write_tables(tempfile.mkdtemp(prefix="retrospect-edge-job-"), edge_rows())
+    edge = Sources.load(spark, folder)
+    target = _name("student_edge")
+    result = P.run_student_job(spark, edge, ReportConfig(), target=target, stage_db="retrospect_test_edge")
+    assert result.built_rows == result.published_rows
+    assert bag(spark.table(target).collect()) == bag(S.student_profile(edge).collect())

@@ -6,6 +6,11 @@ new attempt folder and, only after the rows are fully written, appends a
 one-row commit marker ``(batch_id, attempt)``.  Readers take exactly one
 committed attempt per batch, so a re-executed batch is never counted twice and
 a half-written attempt is never read.  Nothing is overwritten or deleted.
+
+For update-style outputs (the last row of each key wins) ``compact`` writes
+a snapshot of the latest rows up to some batch, committed the same way;
+``latest`` then reads the newest snapshot plus only the batches after it, so
+reads stay bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -22,6 +27,10 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
 ])
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("upto_batch", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+])
 
 
 class BatchLog:
@@ -63,10 +72,59 @@ class BatchLog:
         data = self.spark.read.schema(full).option("recursiveFileLookup", "true").parquet(self.data_root)
         return data.join(commits, ["batch_id", "attempt"], "left_semi")
 
+    @property
+    def snapshot_root(self) -> str:
+        return os.path.join(self.root, "snapshots")
+
+    @property
+    def snapshot_commit_root(self) -> str:
+        return os.path.join(self.root, "snapshot_commits")
+
+    def _newest_snapshot(self) -> tuple[DataFrame | None, int]:
+        """The newest committed snapshot and the last batch it covers (-1 if none)."""
+        try:
+            marks = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_commit_root)
+        except AnalysisException:
+            return None, -1
+        row = marks.groupBy("upto_batch").agg(F.min("attempt").alias("attempt")).orderBy(
+            F.col("upto_batch").desc()
+        ).limit(1).collect()
+        if not row:
+            return None, -1
+        upto, attempt = int(row[0]["upto_batch"]), row[0]["attempt"]
+        folder = os.path.join(self.snapshot_root, f"upto_batch={upto}", f"attempt={attempt}")
+        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        return self.spark.read.schema(full).parquet(folder), upto
+
+    def _latest_rows(self, keys: list[str]) -> DataFrame:
+        base, upto = self._newest_snapshot()
+        newer = self.committed().filter(F.col("batch_id") > upto).select(
+            *[f.name for f in self.schema.fields], "batch_id"
+        )
+        rows = newer if base is None else base.unionByName(newer)
+        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+        return rows.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n")
+
     def latest(self, keys: list[str]) -> DataFrame:
         """The last committed row of each key (update-mode outputs carry full values)."""
-        rows = self.committed()
-        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-        return rows.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).select(
-            *[f.name for f in self.schema.fields]
+        return self._latest_rows(keys).select(*[f.name for f in self.schema.fields])
+
+    def last_snapshot_batch(self) -> int:
+        return self._newest_snapshot()[1]
+
+    def compact(self, keys: list[str], upto_batch: int) -> None:
+        """Write the latest row of every key as of ``upto_batch`` as a new snapshot."""
+        base, upto = self._newest_snapshot()
+        if upto >= upto_batch:
+            return
+        newer = self.committed().filter((F.col("batch_id") > upto) & (F.col("batch_id") <= upto_batch)).select(
+            *[f.name for f in self.schema.fields], "batch_id"
         )
+        rows = newer if base is None else base.unionByName(newer)
+        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+        snap = rows.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n")
+        attempt = uuid.uuid4().hex
+        folder = os.path.join(self.snapshot_root, f"upto_batch={upto_batch}", f"attempt={attempt}")
+        snap.write.mode("errorifexists").parquet(folder)
+        marker = self.spark.createDataFrame([(int(upto_batch), attempt)], SNAPSHOT_SCHEMA)
+        marker.coalesce(1).write.mode("append").parquet(self.snapshot_commit_root)

@@ -52,10 +52,16 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _update_into_log(agg: DataFrame, log: BatchLog, checkpoint: str) -> None:
-    run_until_caught_up(
-        agg.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: log.append(df, batch_id)), checkpoint
-    )
+COMPACT_EVERY = 50  # micro-batches between snapshots of an update log
+
+
+def _update_into_log(agg: DataFrame, log: BatchLog, checkpoint: str, keys: list[str]) -> None:
+    def handle(df: DataFrame, batch_id: int) -> None:
+        log.append(df, batch_id)
+        if batch_id - log.last_snapshot_batch() >= COMPACT_EVERY:
+            log.compact(keys, batch_id)
+
+    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
 # ---------------------------------------------------------------- running counts
@@ -72,7 +78,7 @@ def paid_enrolment_counts(spark: SparkSession, registrations: DataFrame, folder:
     agg = registrations.filter(F.col("pay_flag") == PAID).groupBy("city_id", "stu_id").agg(
         F.count(F.lit(1)).alias("paid"), F.max("reg_time").alias("last_reg_time")
     )
-    _update_into_log(agg, log, os.path.join(folder, "checkpoint"))
+    _update_into_log(agg, log, os.path.join(folder, "checkpoint"), ["city_id", "stu_id"])
     return log.latest(["city_id", "stu_id"])
 
 
@@ -90,7 +96,7 @@ def withdrawal_daily(spark: SparkSession, refunds: DataFrame, folder: str) -> Da
         .groupBy("city_id", F.to_date("refund_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("withdrawals"), F.sum("ret_cuc_cnt").cast("bigint").alias("lessons_refunded"))
     )
-    _update_into_log(agg, log, os.path.join(folder, "checkpoint"))
+    _update_into_log(agg, log, os.path.join(folder, "checkpoint"), ["city_id", "day"])
     return log.latest(["city_id", "day"])
 
 
@@ -108,7 +114,7 @@ def branch_signups(spark: SparkSession, students: DataFrame, folder: str) -> Dat
         .groupBy("city_id", F.to_date("create_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("signups"))
     )
-    _update_into_log(agg, log, os.path.join(folder, "checkpoint"))
+    _update_into_log(agg, log, os.path.join(folder, "checkpoint"), ["city_id", "day"])
     return log.latest(["city_id", "day"])
 
 
@@ -160,7 +166,7 @@ def student_statistics_stream(
     att = spans.join(s, cond, "inner")
     agg = att.groupBy("city_id", "stu_id").agg(F.count(F.lit(1)).alias("sessions"))
     log = BatchLog(spark, os.path.join(folder, "out"), STUDENT_STATS_SCHEMA)
-    _update_into_log(agg, log, os.path.join(folder, "checkpoint"))
+    _update_into_log(agg, log, os.path.join(folder, "checkpoint"), ["city_id", "stu_id"])
     return log.latest(["city_id", "stu_id"]).select(
         "city_id", "stu_id",
         F.col("sessions").alias("stu_curriculum_amounts"),

@@ -110,3 +110,22 @@ def test_late_flags_follow_previous_batches(spark, data_dir, feed_dir):
         if times:
             seen = max(times) if seen is None else max(seen, max(times))
     assert bag(out.collect()) == bag(want)
+
+
+def test_batch_log_compaction_keeps_latest_rows(spark):
+    from pyspark.sql import types as T
+
+    from retrospect.streaming.batchlog import BatchLog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = BatchLog(spark, _folder(), schema)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), (None, 7)], [("b", 3), (None, 8)]]
+    for i, rows in enumerate(batches[:3]):
+        log.append(spark.createDataFrame(rows, schema), i)
+    before = bag(log.latest(["k"]).collect())
+    log.compact(["k"], 2)
+    assert log.last_snapshot_batch() == 2
+    assert bag(log.latest(["k"]).collect()) == before
+    log.append(spark.createDataFrame(batches[3], schema), 3)
+    log.append(spark.createDataFrame(batches[3], schema), 3)  # a re-executed batch
+    assert bag(log.latest(["k"]).collect()) == bag([("a", 2), ("b", 3), ("c", 5), (None, 8)])

@@ -137,3 +137,11 @@ def test_staged_job_equals_single_plan_on_awkward_rows(spark):
     result = P.run_student_job(spark, edge, ReportConfig(), target=target, stage_db="retrospect_test_edge")
     assert result.built_rows == result.published_rows
     assert bag(spark.table(target).collect()) == bag(S.student_profile(edge).collect())
+
+
+def test_student_job_stores_every_stage_as_a_table(spark, src):
+    P.run_student_job(spark, src, ReportConfig(), target=_name("student_stages"), stage_db="retrospect_test_stagelist")
+    stored = {t.name for t in spark.catalog.listTables("retrospect_test_stagelist")}
+    assert {"student_seniority", "student_enrolment_spans", "student_activity", "student_effort",
+            "student_mode_code", "student_profile"} <= stored
+    assert all(spark.table(f"retrospect_test_stagelist.{t}").count() >= 0 for t in stored)

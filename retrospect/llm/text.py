@@ -154,19 +154,16 @@ def covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def join_words(words: Words, keep: np.ndarray) -> pa.Array:
-    """The kept words of each row, joined by one space."""
-    n = len(words.data)
-    rows = words.rows[keep]
-    starts, ends = words.starts[keep], words.ends[keep]
-    steps = np.zeros(n + 2, np.int8)
-    steps[starts] += 1
-    # The byte after a word, a separator, becomes the space before the row's next kept word.
-    joined = np.zeros(len(rows), np.int64)
-    joined[:-1] = rows[:-1] == rows[1:]
-    np.add.at(steps, ends + joined, -1)
-    taken = np.cumsum(steps[:n], dtype=np.int8) > 0
-    data = words.data.copy()
-    data[ends[joined > 0]] = 0x20
-    lengths = np.concatenate([[0], np.cumsum(np.bincount(rows, ends - starts + joined, len(words.offsets) - 1).astype(np.int64))])
-    return pa.LargeStringArray.from_buffers(len(words.offsets) - 1, pa.py_buffer(lengths), pa.py_buffer(data[taken]))
+def cut_words(words: Words, gone: np.ndarray) -> pa.Array:
+    """The text of each row without the words marked ``gone`` and the separators after them."""
+    row_ends = words.offsets[words.rows + 1]
+    next_starts = np.append(words.starts[1:], 0)
+    same_row = np.append(words.rows[1:] == words.rows[:-1], False)
+    after = np.where(same_row, next_starts, row_ends)
+    steps = np.zeros(len(words.data) + 1, np.int32)
+    np.add.at(steps, words.starts[gone], 1)
+    np.add.at(steps, after[gone], -1)
+    kept = np.cumsum(steps[:-1]) == 0
+    sums = np.concatenate([[0], np.cumsum(kept)])
+    data = words.data if kept.all() else words.data[kept]
+    return pa.LargeStringArray.from_buffers(len(words.offsets) - 1, pa.py_buffer(sums[words.offsets]), pa.py_buffer(np.ascontiguousarray(data)))

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def parts_for(spark: SparkSession) -> int:
-    """Groups to deal packed rows into: a few for each shuffle partition, so that every task gets a fair share.
+def parts_for(spark: SparkSession, each: int = 4) -> int:
+    """Groups to deal packed rows into: ``each`` for a shuffle partition, so that every task gets a fair share.
 
     The number is prime, so that ids with a common factor still spread.
     """
-    n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    n = each * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
     while any(n % k == 0 for k in range(2, int(n**0.5) + 1)):
         n += 2
     return n

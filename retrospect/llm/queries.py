@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retrospect.llm import contamination, mixing, substrings
+from retrospect.llm import contamination, language, mixing, substrings, tokens, warc
+from retrospect.sources.sinks import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +36,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
     mixed = mixing.mix_sources(_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", language.is_held_out())
+    model = language.train(docs.where("not held_out"))
+    return language.identify(docs, model, keep=["doc_id", "held_out"])
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives and returns what reading them back gives."""
+    paths = warc.write_pages(_table(spark, folder, "pages"), fresh_folder(spark, "archives"))
+    read = warc.read_archives(paths, with_payload=False)
+    number = lambda c: F.substring_index(c, ":", -1).cast("long")
+    return read.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"), "problem")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 512 tokens."""
+    docs = _table(spark, folder, "documents").withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    return tokens.count_tokens(docs, keep=["doc_id", "n_bytes"]).withColumn("over_limit", F.col("n_tokens") > 512)

@@ -79,8 +79,8 @@ def _hash_windows(length: int, parts: int):
     return run
 
 
-def _later_places(parts: int):
-    """Of one part of the hashes, the places whose window starts in a smaller document too, dealt by document."""
+def _later_places(groups: int):
+    """Of one part of the hashes, the places whose window starts in a smaller document too, by group of documents."""
 
     def run(table: pa.Table) -> pa.Table:
         found, hashes, docs, places = [], [], [], []
@@ -103,7 +103,7 @@ def _later_places(parts: int):
         docs, places = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((places, docs))
         docs, places = docs[order], places[order]
-        rows = [(p, _pack(docs[k], places[k])) for p, k in _slices(docs % parts)]
+        rows = [(p, _pack(docs[k], places[k])) for p, k in _slices(docs % groups)]
         return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "places": pa.array([r[1] for r in rows], pa.binary())})
 
     return run
@@ -151,14 +151,14 @@ def remove_repeats(docs: DataFrame, length: int = 13, id_col: str = "doc_id", te
     id are returned unchanged.  Ids are integers and unique; repeated rows get
     equal results.  An empty table gives an empty table.
     """
-    parts = parts_for(docs.sparkSession)
+    parts, groups = parts_for(docs.sparkSession), parts_for(docs.sparkSession, 1)
     id_at, text_at = docs.columns.index(id_col), docs.columns.index(text_col)
     stay, schema = widened(docs, {"n_words": T.LongType(), "n_removed": T.LongType()})
     plain = plain_names(docs)
     ids = F.col(f"c{id_at}").cast("long")
     windows = plain.select(ids.alias("id"), f"c{text_at}").where("id is not null").mapInArrow(
         _hash_windows(length, parts), "part int, hashes binary, places binary")
-    found = windows.groupBy("part").applyInArrow(_later_places(parts), "part int, places binary")
-    dealt = plain.withColumn("part", F.coalesce(F.pmod(ids, F.lit(parts)), F.lit(-1)).cast("int"))
+    found = windows.groupBy("part").applyInArrow(_later_places(groups), "part int, places binary")
+    dealt = plain.withColumn("part", F.coalesce(F.pmod(ids, F.lit(groups)), F.lit(-1)).cast("int"))
     cut = dealt.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(_cut(length, id_at, text_at, stay, schema.names), schema)
     return cut.toDF(*[docs.columns[i] for i in stay], "n_words", "n_removed")

@@ -14,7 +14,7 @@ def parts_for(spark: SparkSession, each: int = 4) -> int:
 
     The number is prime, so that ids with a common factor still spread.
     """
-    n = each * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    n = each * int(spark.conf.get("spark.sql.shuffle.partitions")) | 1
     while any(n % k == 0 for k in range(2, int(n**0.5) + 1)):
         n += 2
     return n

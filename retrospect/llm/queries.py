@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retrospect.llm import contamination, language, mixing, substrings, tokens, warc
+from retrospect.llm import contamination, language, mixing, near_copies, near_vectors, substrings, tokens, toxicity, warc
 from retrospect.sources.sinks import fresh_folder
 
 
@@ -57,3 +57,30 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 512 tokens."""
     docs = _table(spark, folder, "documents").withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
     return tokens.count_tokens(docs, keep=["doc_id", "n_bytes"]).withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of each document, named by its smallest id, which is the one to keep."""
+    found = near_copies.group_near_copies(_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def near_vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.98 or more."""
+    found = near_vectors.link_near_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Adds the probabilities ``low_quality`` and ``toxic``, learned from the labelled documents."""
+    chain = toxicity.train(docs, labels, {"low_quality": F.col("quality") == 0, "toxic": F.col("toxic") == 1})
+    if chain is None:
+        none = F.lit(0.0)
+        return docs.select(*(docs.columns if keep is None else keep)).withColumns({"low_quality": none, "toxic": none})
+    return toxicity.score(docs, chain, keep=keep)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document and whether a corpus should reject it."""
+    scores = toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ["doc_id"])
+    return scores.withColumn("rejected", F.col("toxic") >= 0.5)

@@ -50,18 +50,22 @@ class Chain:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, categories: dict[str, Column], id_col: str = "doc_id", text_col: str = "text", sample: int = 8000, folds: int = 3,
+    docs: DataFrame, labels: DataFrame, categories: dict[str, Column], id_col: str = "doc_id", text_col: str = "text", sample: int = 6000, folds: int = 2,
 ) -> Chain | None:
     """Fit one model per category, in order, on about ``sample`` labelled documents.
 
+    Half of the sample, where there are enough, has the last category, so that
+    rare words of it are learned; probabilities are those among such documents.
     ``categories`` names booleans over the columns of ``labels``; rows where one is null
     are left out.  Returns None when nothing is labelled.
     """
     known = labels.select(F.col(id_col).alias("of"), *[c.alias(f"c{i}") for i, c in enumerate(categories.values())]).dropna()
-    count = known.count()
-    if not count:
+    last = f"c{len(categories) - 1}"
+    counts = {r[last]: r["count"] for r in known.groupBy(last).count().collect()}
+    if not counts:
         return None
-    picked = known.where(F.pmod(F.xxhash64("of"), F.lit(1_000_000)) < 1_000_000 * sample / count + 1)
+    share = {k: 1_000_000 * sample / 2 / n + 1 for k, n in counts.items()}
+    picked = known.where(F.pmod(F.xxhash64("of"), F.lit(1_000_000)) < F.when(F.col(last), share.get(True, 0.0)).otherwise(share.get(False, 0.0)))
     # The sample is bounded, so sending it to all tasks is safe however many labels there are.
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(picked), F.col("id") == F.col("of")).drop("of").toArrow().sort_by("id")
     if not len(rows):

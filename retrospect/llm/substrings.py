@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retrospect.llm.frames import parts_for, plain_names, widened
-from retrospect.llm.text import PLAIN_WORD, blocks, column_bytes, covered, cut_words, find_words, window_hashes
+from retrospect.llm.text import PLAIN_WORD, blocks, covered, cut_words, find_words, window_hashes
 
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 
 
 def _pack(docs: np.ndarray, places: np.ndarray) -> bytes:
@@ -119,7 +119,7 @@ def _cut(length: int, id_at: int, text_at: int, stay: list[int], names: list[str
         order = np.argsort(gone_docs, kind="stable")
         gone_docs, places = gone_docs[order], places[order]
         counts, removed, kept = [], [], []
-        for first, last, data, offsets in blocks(texts, BLOCK):
+        for first, last, data, offsets in blocks(texts):
             words = find_words(data, offsets, PLAIN_WORD)
             row_starts = np.searchsorted(words.rows, np.arange(last - first))
             a, b = (np.searchsorted(gone_docs, keys[first:last], side) for side in ("left", "right"))

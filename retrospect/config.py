@@ -40,15 +40,10 @@ class ReportConfig:
     """
 
     as_of: dt.date = DEFAULT_AS_OF
-    eligible_terms: tuple[str, ...] = ELIGIBLE_TERMS
-    eligible_class_types: tuple[str, ...] = ELIGIBLE_CLASS_TYPES
     mode_codes: dict[int, str] = field(default_factory=lambda: dict(MODE_CODES))
     student_handouts: int = STUDENT_HANDOUTS_PER_SESSION
     staff_handouts: int = STAFF_HANDOUTS_PER_SESSION
     hours_per_session: float = HOURS_PER_SESSION
-    # Largest group (branch) a single task may sort for a rank; larger groups
-    # are ranked in buckets spread over many tasks.
-    max_rank_task_rows: int = 4_000_000
 
     @property
     def as_of_year(self) -> int:

@@ -1,6 +1,6 @@
 """Schema-neutral DataFrame operators the reports are composed from."""
 
-from retrospect.operators.grouping import bag_union, distinct_union, first_per_group, ordered_struct, scaled_count
+from retrospect.operators.grouping import bag_union, distinct_union, ordered_struct
 from retrospect.operators.joins import interval_join, keys_equal
 from retrospect.operators.ranking import (
     SortKey,
@@ -8,11 +8,10 @@ from retrospect.operators.ranking import (
     desc,
     population_percent,
     rank_by_window,
-    rank_checked,
     rank_within,
 )
 
 __all__ = [
-    "SortKey", "asc", "bag_union", "desc", "distinct_union", "first_per_group", "interval_join",
-    "keys_equal", "ordered_struct", "population_percent", "rank_by_window", "rank_checked", "rank_within", "scaled_count",
+    "SortKey", "asc", "bag_union", "desc", "distinct_union", "interval_join",
+    "keys_equal", "ordered_struct", "population_percent", "rank_by_window", "rank_within",
 ]

@@ -19,43 +19,6 @@ def ordered_struct(order: Sequence[Column], carried: Sequence[Column] = ()) -> C
     return F.struct(*order, *carried)
 
 
-def first_per_group(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carried: Sequence[str],
-    where: Column | None = None,
-    alias: str = "first",
-) -> DataFrame:
-    """Whole earliest row per key (ascending, nulls first) as columns.
-
-    A hash aggregate with partial aggregation, so hot keys are combined before
-    the shuffle instead of being sorted in one task.
-    """
-    rows = df if where is None else df.filter(where)
-    s = ordered_struct([F.col(c) for c in order], [F.col(c) for c in carried if c not in order])
-    agg = rows.groupBy(*keys).agg(F.min(s).alias(alias))
-    return agg.select(*keys, *[F.col(f"{alias}.{c}").alias(c) for c in [*order, *[c for c in carried if c not in order]]])
-
-
-def scaled_count(df: DataFrame, keys: Sequence[str], count_col: str, scaled: dict[str, tuple[str, float]]) -> DataFrame:
-    """Rows per key plus several measures derived from that count.
-
-    ``scaled`` maps an output name to ``("int", factor)`` for an exact integer
-    multiple or ``("round2", rate)`` for ``round(n * rate, 2)``.
-    """
-    from retrospect.functions.expressions import rounded_product
-
-    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-    cols = []
-    for name, (kind, factor) in scaled.items():
-        if kind == "int":
-            cols.append((F.col(count_col) * F.lit(int(factor))).cast("bigint").alias(name))
-        else:
-            cols.append(rounded_product(count_col, factor).alias(name))
-    return out.select("*", *cols)
-
-
 def bag_union(*frames: DataFrame) -> DataFrame:
     """UNION ALL by column name."""
     out = frames[0]

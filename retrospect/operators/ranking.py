@@ -50,7 +50,6 @@ def rank_within(
     order: Sequence[SortKey],
     buckets: Sequence[SortKey],
     rank_col: str,
-    materialize: bool = False,
 ) -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... within ``group`` in ``order``.
 
@@ -62,9 +61,7 @@ def rank_within(
 
     The rows are hash-partitioned once on (group, bucket) through non-null
     surrogate keys, so the size aggregation, the offset join and the final
-    numbering all reuse that partitioning.  With ``materialize`` the
-    partitioned input is checkpointed to the session's reliable checkpoint
-    folder, so an expensive input is computed once rather than once per use.
+    numbering all reuse that partitioning.
     """
     names = [f"__bucket{i}" for i in range(len(buckets))]
     keys = [*group, *names]
@@ -77,8 +74,6 @@ def rank_within(
         })
         surrogates += [f"__kn{i}", f"__kv{i}"]
     keyed = keyed.repartition(*surrogates)
-    if materialize:
-        keyed = keyed.checkpoint(eager=True)
     sizes = keyed.groupBy(*surrogates, *keys).agg(F.count(F.lit(1)).alias("__size"))
     preceding = (
         Window.partitionBy(*group)
@@ -102,31 +97,6 @@ def rank_by_window(df: DataFrame, group: Sequence[str], order: Sequence[SortKey]
     return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def rank_checked(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[SortKey],
-    buckets: Sequence[SortKey],
-    rank_col: str,
-    group_bound: DataFrame,
-    max_task_rows: int,
-    materialize: bool = False,
-) -> DataFrame:
-    """``row_number`` within groups, choosing the plan from a checked group size.
-
-    ``group_bound`` holds an upper bound ``n`` on the rows of each group,
-    computed cheaply from the sources (a scan of a key column with partial
-    aggregation).  Only its maximum reaches the driver.  When the largest
-    group fits ``max_task_rows``, a plain window sorts each group in one task;
-    beyond that the bucketed ``rank_within`` splits every group across tasks.
-    Both give the same numbers.
-    """
-    biggest = group_bound.agg(F.max("n").alias("m")).collect()[0]["m"] or 0
-    if biggest <= max_task_rows:
-        return rank_by_window(df, group, order, rank_col)
-    return rank_within(df, group, order, buckets, rank_col, materialize)
-
-
 def population_percent(rank: str | Column, population: str | Column) -> Column:
     """Share of a population that a rank outranks, as published percentage text.
 

@@ -86,15 +86,3 @@ def held_sessions(src: Sources, as_of: dt.date) -> DataFrame:
         "class_time", session_time("cuc_date", "cuc_s_time")
     )
 
-
-def rows_per_branch(*frames: DataFrame, keys: tuple[str, ...] = ("city_id",)) -> DataFrame:
-    """Rows per branch summed over source tables: (keys..., n).
-
-    An upper bound on any per-branch set derived from those rows; it reads
-    only the key columns and aggregates map-side, so it is cheap at any scale.
-    """
-    parts = [f.select(*keys) for f in frames]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))

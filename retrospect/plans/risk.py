@@ -12,7 +12,7 @@ aggregations whatever the data size, and scoring joins one small rate table
 per feature.
 
 Current enrolments are paid registrations by the cutoff in started eligible
-classes with no after-start withdrawal by the cutoff.
+classes that have sessions left, with no after-start withdrawal by the cutoff.
 """
 
 from __future__ import annotations
@@ -50,6 +50,18 @@ def _withdrawn_keys(src: Sources, as_of: dt.date) -> DataFrame:
     ).distinct()
 
 
+def _running_classes(src: Sources, as_of: dt.date) -> DataFrame:
+    """Classes with a session after ``as_of``; nobody can withdraw from the others."""
+    return src.sessions.filter(F.col("cuc_date") > F.lit(as_of)).select("city_id", F.col("cla_id").alias("cur_cla_id")).distinct()
+
+
+def current_enrolments(src: Sources, as_of: dt.date) -> DataFrame:
+    """Paid enrolments in running classes without an after-start withdrawal so far."""
+    key = ["city_id", "stu_id", "cur_cla_id"]
+    paid = paid_registrations(src, as_of).join(_running_classes(src, as_of), key[::2], "left_semi")
+    return _enrolment_features(src, paid, as_of).join(_withdrawn_keys(src, as_of), key, "left_anti")
+
+
 def training_examples(src: Sources, as_of: dt.date, horizon: dt.timedelta) -> DataFrame:
     """Labelled past paid enrolments (label 1 = withdrew after start, by the cutoff)."""
     old = paid_registrations(src, as_of - horizon)
@@ -81,9 +93,7 @@ def score(src: Sources, as_of: dt.date, horizon: dt.timedelta = dt.timedelta(day
     """Risk per current paid enrolment: (city_id, stu_id, cla_id, reg_time, risk)."""
     examples = training_examples(src, as_of, horizon)
     base = base_rate(examples)
-    current = _enrolment_features(src, paid_registrations(src, as_of), as_of).join(
-        _withdrawn_keys(src, as_of), ["city_id", "stu_id", "cur_cla_id"], "left_anti"
-    )
+    current = current_enrolments(src, as_of)
     base_logit = F.lit(float(_py_logit(base)))
     total = base_logit
     scored = current

@@ -24,8 +24,8 @@ from retrospect.functions import (
     row_id,
     years_between,
 )
-from retrospect.operators import asc, desc, rank_checked
-from retrospect.plans.enrolments import enrolment_rows, held_sessions, rows_per_branch, started_eligible_classes
+from retrospect.operators import asc, desc, rank_within
+from retrospect.plans.enrolments import enrolment_rows, held_sessions, started_eligible_classes
 from retrospect.sources import Sources
 
 KT = ["city_id", "tea_id"]
@@ -63,14 +63,12 @@ def active_staff(src: Sources, as_of: dt.date) -> DataFrame:
 
 def _ranked_staff(src: Sources, c: ReportConfig) -> DataFrame:
     staff = active_staff(src, c.as_of).withColumn("hire_day", F.to_date("create_time"))
-    return rank_checked(
+    return rank_within(
         staff,
         group=["city_id"],
         order=[asc("hire_day"), asc("emp_no"), asc("tea_id")],
         buckets=[asc("hire_day")],
         rank_col="tea_city_rank",
-        group_bound=rows_per_branch(src.teachers, src.tutors),
-        max_task_rows=c.max_rank_task_rows,
     ).select("city_id", "tea_id", "tea_city_rank", "role")
 
 
@@ -219,17 +217,14 @@ def staff_student_count(src: Sources, cfg: ReportConfig | None = None, ranked: D
 
 
 def _ranked_staff_effort(
-    activity: DataFrame, src: Sources, c: ReportConfig, materialize: bool = True, staff: DataFrame | None = None
+    activity: DataFrame, src: Sources, c: ReportConfig, staff: DataFrame | None = None
 ) -> DataFrame:
-    ranked = rank_checked(
+    ranked = rank_within(
         activity,
         group=["city_id"],
         order=[desc("sessions"), asc("tea_id")],
         buckets=[desc("sessions"), asc(F.substring("tea_id", 1, 2))],
         rank_col="effort_rank",
-        group_bound=rows_per_branch(src.teachers, src.tutors),
-        max_task_rows=c.max_rank_task_rows,
-        materialize=materialize,
     )
     staff = _ranked_staff(src, c) if staff is None else staff
     pop = staff.filter(F.col("role") == TEACHER).groupBy("city_id").agg(F.count(F.lit(1)).alias("population"))
@@ -256,7 +251,7 @@ def staff_profile(src: Sources, cfg: ReportConfig | None = None, stages: "StageW
     ranked = keep("staff_seniority", _ranked_staff(src, c))
     seniority = ranked.select("city_id", "tea_id", "tea_city_rank")
     activity = keep("staff_activity", staff_activity(src, c, ranked))
-    effort = keep("staff_effort", _ranked_staff_effort(activity, src, c, stages is None, ranked))
+    effort = keep("staff_effort", _ranked_staff_effort(activity, src, c, ranked))
     students = keep("staff_student_count", staff_student_count(src, c, ranked))
     directory = staff_directory(src).select(
         "city_id", "tea_id", F.col("city_name").alias("dir_city_name"), clean_name("tea_name").alias("dir_tea_name")

@@ -33,7 +33,7 @@ from retrospect.functions import (
     span_ordinal,
     years_between,
 )
-from retrospect.operators import asc, desc, distinct_union, interval_join, rank_checked
+from retrospect.operators import asc, desc, distinct_union, interval_join, rank_within
 from retrospect.plans.enrolments import (
     after_start_withdrawals,
     eligible_classes_any_start,
@@ -41,7 +41,6 @@ from retrospect.plans.enrolments import (
     held_sessions,
     live_students,
     paid_registrations,
-    rows_per_branch,
     started_eligible_classes,
 )
 from retrospect.sources import Sources
@@ -102,14 +101,12 @@ def student_seniority(src: Sources, cfg: ReportConfig | None = None) -> DataFram
     """
     c = _cfg(cfg)
     live = live_students(src, c.as_of)
-    ranked = rank_checked(
+    ranked = rank_within(
         live,
         group=["city_id", "city_name"],
         order=[asc("create_time"), asc("stu_id")],
         buckets=[asc(F.date_trunc("hour", F.col("create_time")))],
         rank_col="stu_city_rank",
-        group_bound=rows_per_branch(src.students, keys=("city_id", "city_name")),
-        max_task_rows=c.max_rank_task_rows,
     )
     return ranked.select(
         "city_id",
@@ -394,7 +391,7 @@ def student_statistics(src: Sources, cfg: ReportConfig | None = None) -> DataFra
 
 
 def _ranked_effort(
-    activity: DataFrame, src: Sources, c: ReportConfig, materialize: bool = True, population: DataFrame | None = None
+    activity: DataFrame, src: Sources, c: ReportConfig, population: DataFrame | None = None
 ) -> DataFrame:
     """Activity rows with rank by sessions (desc, ties by id) and effort text.
 
@@ -404,15 +401,12 @@ def _ranked_effort(
     characters of the id) buckets, which refine the order, so a hot branch is
     numbered by many tasks.
     """
-    ranked = rank_checked(
+    ranked = rank_within(
         activity,
         group=["city_id"],
         order=[desc("sessions"), asc("stu_id")],
         buckets=[desc("sessions"), asc(F.substring("stu_id", 1, 2))],
         rank_col="effort_rank",
-        group_bound=rows_per_branch(src.registrations, src.refunds),
-        max_task_rows=c.max_rank_task_rows,
-        materialize=materialize,
     )
     pop = branch_population(src, c.as_of) if population is None else population
     return ranked.join(pop, "city_id", "inner").withColumn(
@@ -480,7 +474,7 @@ def student_profile(src: Sources, cfg: ReportConfig | None = None, stages: "Stag
     population = seniority.groupBy("city_id").agg(F.count(F.lit(1)).alias("population"))
     effort = keep(
         "student_effort",
-        _ranked_effort(activity.drop("untimed", "timed_first"), src, c, stages is None, population),
+        _ranked_effort(activity.drop("untimed", "timed_first"), src, c, population),
     )
     modes = keep("student_mode_code", modes_df)
     teachers = src.teachers.select(

@@ -17,10 +17,11 @@ from retrospect.config import DEFAULT_AS_OF, ReportConfig, as_date, yearly_cutof
 from retrospect.plans import analytics as A
 from retrospect.plans import audits as Q
 from retrospect.plans import publishing as P
+from retrospect.plans import recaps as K
 from retrospect.plans import staff as E
 from retrospect.plans import students as S
 from retrospect.sources import Sources
-from retrospect.sources.schemas import STAFF_PROFILE_COLUMNS, STUDENT_PROFILE_COLUMNS
+from retrospect.sources.schemas import CLASS_SEATS, STAFF_PROFILE_COLUMNS, STUDENT_PROFILE_COLUMNS
 
 DEFAULT_SEARCH_TEXT = "浩宇"  # a common given name, the default lookup text
 
@@ -420,3 +421,29 @@ def profile_branch_refresh(
 ) -> DataFrame:
     """Upsert the published student profile of ``branches``; other branches stay untouched."""
     return P.refresh_branches(spark, _src(spark, source_dir), branches, _c(as_of), target)
+
+
+def class_fill_rate(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Students with a paid enrolment against the seats of each eligible class; needs the table ``class_seats``."""
+    seats = spark.read.schema(CLASS_SEATS).parquet(f"{source_dir}/class_seats.parquet")
+    return K.class_fill_rate(_src(spark, source_dir), seats, _c(as_of))
+
+
+def refund_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each withdrawal with the enrolment it ended and whether the two agree."""
+    return K.refund_reconciliation(_src(spark, source_dir))
+
+
+def student_retention_cohorts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many students of each starting quarter attend in each later one."""
+    return K.student_retention_cohorts(_src(spark, source_dir), _c(as_of))
+
+
+def staff_timetable_clashes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Overlapping sessions of one teacher."""
+    return K.staff_timetable_clashes(_src(spark, source_dir), _c(as_of))
+
+
+def student_year_recap(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each student's lessons, subjects and teachers by calendar year."""
+    return K.student_year_recap(_src(spark, source_dir), _c(as_of))

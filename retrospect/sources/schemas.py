@@ -41,6 +41,11 @@ SESSIONS = _schema(
     ("city_id", S), ("cla_id", S), ("cuc_id", S), ("cuc_no", I), ("cuc_date", D),
     ("cuc_s_time", S), ("tea_id", S),
 )
+CLASS_SEATS = _schema(("city_id", S), ("cla_id", S), ("seat_cnt", I))
+REGISTRATION_FEED = _schema(
+    ("msg_id", S), ("arrive_time", TS), ("city_id", S), ("stu_id", S), ("cur_cla_id", S),
+    ("pay_flag", S), ("reg_time", TS), ("reg_cuc_cnt", I),
+)
 TEACHERS = _schema(
     ("city_id", S), ("city_name", S), ("tea_id", S), ("tea_name", S), ("tea_real_name", S),
     ("emp_no", S), ("create_time", TS), ("tea_state", S),

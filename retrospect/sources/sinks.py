@@ -1,9 +1,8 @@
 """Work folders, stored stages and published tables.
 
 Stage tables and published tables live under a shared work folder, taken from
-the session's ``spark.checkpoint.dir`` so every executor sees it.  Only when a
-session has no such setting (a local test session) does the library pick a
-fresh local folder and set it.
+the session's ``spark.checkpoint.dir`` so every executor sees it.  A session
+without such a folder cannot store anything and is told so.
 
 Nothing here deletes files itself.  Each run of a staged job writes its stage
 tables into a new run folder (so a rerun rebuilds every stage and can never
@@ -15,7 +14,6 @@ done by Spark's own ``INSERT OVERWRITE``.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -27,10 +25,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for stage tables, published tables and stream progress."""
-    path = spark.conf.get(CHECKPOINT_SETTING, None)
+    path = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="retrospect-")
-        spark.conf.set(CHECKPOINT_SETTING, path)
+        raise ValueError(f"start the session with {CHECKPOINT_SETTING} set to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
@@ -125,7 +122,3 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-
-
-def row_count(spark: SparkSession, table: str) -> int:
-    return spark.table(table).count()

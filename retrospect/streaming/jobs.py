@@ -24,7 +24,7 @@ from retrospect.plans import publishing as P
 from retrospect.plans import students as S
 from retrospect.plans.enrolments import held_sessions, started_eligible_classes
 from retrospect.sources import SOURCE_SCHEMAS, Sources, read_table
-from retrospect.sources.schemas import STUDENT_PROFILE_COLUMNS
+from retrospect.sources.schemas import REGISTRATION_FEED, STUDENT_PROFILE_COLUMNS
 from retrospect.sources.sinks import fresh_folder, overwrite_partitions, work_dir
 from retrospect.streaming.batchlog import BatchLog
 
@@ -32,11 +32,15 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A source table as a file stream (new files in ``source_dir`` named ``<name>*.parquet`` arrive as batches)."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A source table as a file stream.
+
+    New files named ``<name>*.parquet`` in ``source_dir``, or new part files in folders of such names, arrive as batches.
+    """
+    schema = REGISTRATION_FEED if name == "registration_feed" else SOURCE_SCHEMAS[name]
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{name}*.parquet")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
@@ -177,37 +181,22 @@ def student_statistics_stream(
 
 # ---------------------------------------------------------------- late arrivals
 
-LATE_SCHEMA = T.StructType(SOURCE_SCHEMAS["registrations"].fields + [T.StructField("late", T.BooleanType())])
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_reg_time", T.TimestampNTZType())])
-
-
 def flag_late_registrations(
-    spark: SparkSession, registrations: DataFrame, folder: str, delay: dt.timedelta = dt.timedelta(days=30)
+    spark: SparkSession, messages: DataFrame, folder: str, delay: dt.timedelta = dt.timedelta(days=30)
 ) -> DataFrame:
-    """Every registration with ``late`` = it arrived more than ``delay`` behind newer ones.
+    """Every registration message with ``late`` = it arrived more than ``delay`` after it was made.
 
-    The watermark of a batch is the latest registration time of all earlier
-    batches minus ``delay`` (the same rule Spark's event-time watermark uses);
-    rows older than it are flagged, never dropped.  Rows with no time are not
-    late.  The watermark history is itself a batch log, so a re-executed batch
-    sees the same watermark.
+    By then newer registrations have long been processed.  Lateness is judged by
+    the message's own arrival time, so it does not depend on how the feed is cut
+    into batches, and rows are flagged, never dropped.  Messages without a
+    registration time are not late.
     """
-    out = BatchLog(spark, os.path.join(folder, "out"), LATE_SCHEMA)
-    progress = BatchLog(spark, os.path.join(folder, "progress"), PROGRESS_SCHEMA)
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        earlier = progress.committed().filter(F.col("batch_id") < batch_id).agg(F.max("max_reg_time").alias("m")).collect()
-        seen = earlier[0]["m"] if earlier else None
-        if seen is None:
-            flagged = df.withColumn("late", F.lit(False))
-        else:
-            mark = seen - delay
-            flagged = df.withColumn("late", F.coalesce(F.col("reg_time") < F.lit(mark).cast("timestamp_ntz"), F.lit(False)))
-        out.append(flagged, batch_id)
-        progress.append(df.agg(F.max("reg_time").alias("max_reg_time")), batch_id)
-
-    run_until_caught_up(registrations.writeStream.foreachBatch(handle), os.path.join(folder, "checkpoint"))
-    return out.committed().select(*[f.name for f in LATE_SCHEMA.fields])
+    out = os.path.join(folder, "out")
+    behind = F.col("reg_time") < F.col("arrive_time") - F.lit(delay)
+    flagged = messages.withColumn("late", F.coalesce(behind, F.lit(False)))
+    writer = flagged.writeStream.format("parquet").outputMode("append").option("path", out)
+    run_until_caught_up(writer, os.path.join(folder, "checkpoint"))
+    return spark.read.schema(flagged.schema).parquet(out)
 
 
 # ---------------------------------------------------------------- profile refresh
@@ -287,44 +276,48 @@ def profile_refresh(
 # ---------------------------------------------------------------- entry points
 
 
-def _job(spark: SparkSession, source_dir: str, name: str, run: Callable[[str], DataFrame]) -> DataFrame:
+# Each takes the ``folder`` of an earlier run to go on from where that run
+# stopped; without one it starts afresh in a new folder.
+
+
+def _job(spark: SparkSession, folder: str | None, name: str, run: Callable[[str], DataFrame]) -> DataFrame:
     work_dir(spark)
-    return run(job_folder(spark, name))
+    return run(folder or job_folder(spark, name))
 
 
-def stream_paid_enrolment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _job(spark, source_dir, "paid_enrolment_counts",
+def stream_paid_enrolment_counts(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    return _job(spark, folder, "paid_enrolment_counts",
                 lambda f: paid_enrolment_counts(spark, stream_table(spark, source_dir, "registrations"), f))
 
 
-def stream_withdrawal_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _job(spark, source_dir, "withdrawal_daily",
+def stream_withdrawal_daily(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    return _job(spark, folder, "withdrawal_daily",
                 lambda f: withdrawal_daily(spark, stream_table(spark, source_dir, "refunds"), f))
 
 
-def stream_branch_signups(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _job(spark, source_dir, "branch_signups",
+def stream_branch_signups(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    return _job(spark, folder, "branch_signups",
                 lambda f: branch_signups(spark, stream_table(spark, source_dir, "students"), f))
 
 
-def stream_registration_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _job(spark, source_dir, "registration_dedup",
+def stream_registration_dedup(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    return _job(spark, folder, "registration_dedup",
                 lambda f: registration_dedup(spark, stream_table(spark, source_dir, "registrations"), f))
 
 
-def stream_student_statistics(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def stream_student_statistics(spark: SparkSession, source_dir: str, as_of=None, folder: str | None = None) -> DataFrame:
     cfg = ReportConfig() if as_of is None else ReportConfig(as_of=as_of)
     src = Sources.load(spark, source_dir)
-    return _job(spark, source_dir, "student_statistics", lambda f: student_statistics_stream(
+    return _job(spark, folder, "student_statistics", lambda f: student_statistics_stream(
         spark, stream_table(spark, source_dir, "registrations"), stream_table(spark, source_dir, "refunds"), src, cfg, f))
 
 
-def stream_late_registration_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _job(spark, source_dir, "late_registrations",
-                lambda f: flag_late_registrations(spark, stream_table(spark, source_dir, "registrations"), f))
+def stream_late_registration_watermark(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    return _job(spark, folder, "late_registrations",
+                lambda f: flag_late_registrations(spark, stream_table(spark, source_dir, "registration_feed"), f))
 
 
-def stream_profile_refresh(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def stream_profile_refresh(spark: SparkSession, source_dir: str, as_of=None, folder: str | None = None) -> DataFrame:
     cfg = ReportConfig() if as_of is None else ReportConfig(as_of=as_of)
     static = Sources(**{n: read_table(spark, source_dir, n) for n in SOURCE_SCHEMAS})
     feeds = {n: stream_table(spark, source_dir, n) for n in FEED_TABLES}
@@ -333,4 +326,4 @@ def stream_profile_refresh(spark: SparkSession, source_dir: str, as_of=None) ->
         target = "retrospect_published.student_profile_live_" + os.path.basename(folder).replace("-", "_")
         return profile_refresh(spark, feeds, static, cfg, folder, target)
 
-    return _job(spark, source_dir, "profile_refresh", run)
+    return _job(spark, folder, "profile_refresh", run)

@@ -72,10 +72,10 @@ def test_risk_scores_cover_current_enrolments_and_rank_segments(spark, source_di
     scores = risk.score(src, as_of)
     rows = scores.collect()
     assert rows and all(0.0 < r["risk"] < 1.0 for r in rows)
-    current = risk._enrolment_features(src, risk.paid_registrations(src, as_of), as_of).join(
-        risk._withdrawn_keys(src, as_of), ["city_id", "stu_id", "cur_cla_id"], "left_anti"
-    )
+    current = risk.current_enrolments(src, as_of)
     assert len(rows) == current.count()
+    going = {(r.city_id, r.cla_id) for r in src.sessions.where("cuc_date > '2018-01-08'").select("city_id", "cla_id").distinct().collect()}
+    assert all((r["city_id"], r["cla_id"]) in going for r in rows)
     # Smoothed segment rates are proper probabilities.
     examples = risk.training_examples(src, as_of, dt.timedelta(days=365))
     base = risk.base_rate(examples)
@@ -90,9 +90,7 @@ def test_risk_scores_equal_brute_force(spark, data_dir):
     src = Sources.load(spark, os.path.join(data_dir, "sf0.001"))
     as_of, horizon, weight = dt.date(2018, 1, 8), dt.timedelta(days=365), 20.0
     examples = risk.training_examples(src, as_of, horizon).toPandas()
-    current = risk._enrolment_features(src, risk.paid_registrations(src, as_of), as_of).join(
-        risk._withdrawn_keys(src, as_of), ["city_id", "stu_id", "cur_cla_id"], "left_anti"
-    ).toPandas()
+    current = risk.current_enrolments(src, as_of).toPandas()
     base = (examples["label"].sum() + 1.0) / (len(examples) + 2.0)
     logit = lambda p: math.log(p / (1.0 - p))
     rates = {}

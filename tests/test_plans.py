@@ -6,7 +6,6 @@ import os
 
 import pytest
 
-from retrospect.config import ReportConfig
 from retrospect.plans import analytics as A
 from retrospect.plans import staff as E
 from retrospect.plans import students as S
@@ -24,9 +23,8 @@ def src(spark, data_dir):
     return Sources.load(spark, os.path.join(data_dir, "sf0.001"))
 
 
-@pytest.mark.parametrize("config", [ReportConfig(), ReportConfig(max_rank_task_rows=0)], ids=["window", "bucketed"])
-def test_profiles_have_no_slow_or_serial_operators(src, config):
-    for df in (S.student_profile(src, config), E.staff_profile(src, config)):
+def test_profiles_have_no_slow_or_serial_operators(src):
+    for df in (S.student_profile(src), E.staff_profile(src)):
         plan = _plan(df)
         assert not [f for f in FORBIDDEN if f in plan], plan
 

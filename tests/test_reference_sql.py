@@ -8,6 +8,7 @@ import pytest
 
 from retrospect import reports as R
 from retrospect.plans import analytics_sql as AQ
+from retrospect.plans import recaps_sql as KQ
 from retrospect.plans import staff_sql as EQ
 from retrospect.plans import students_sql as SQ
 from tests.oracle import assert_same_bag
@@ -69,6 +70,11 @@ CASES = [
     ("registration_quarantine", R.registration_quarantine, AQ.REGISTRATION_QUARANTINE_SQL),
     ("refund_quarantine", R.refund_quarantine, AQ.REFUND_QUARANTINE_SQL),
     ("profile_name_search", R.profile_name_search, AQ.PROFILE_NAME_SEARCH_SQL),
+    ("class_fill_rate", R.class_fill_rate, KQ.CLASS_FILL_RATE_SQL),
+    ("refund_reconciliation", R.refund_reconciliation, KQ.REFUND_RECONCILIATION_SQL),
+    ("student_retention_cohorts", R.student_retention_cohorts, KQ.STUDENT_RETENTION_COHORTS_SQL),
+    ("staff_timetable_clashes", R.staff_timetable_clashes, KQ.STAFF_TIMETABLE_CLASHES_SQL),
+    ("student_year_recap", R.student_year_recap, KQ.STUDENT_YEAR_RECAP_SQL),
 ]
 
 

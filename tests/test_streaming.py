@@ -90,26 +90,39 @@ def test_profile_refresh_stream_matches_batch(spark, data_dir, feed_dir):
     assert bag(out.collect()) == bag(S.student_profile(src).collect())
 
 
-def test_late_flags_follow_previous_batches(spark, data_dir, feed_dir):
+def test_late_flags_do_not_depend_on_batches(spark, data_dir, feed_dir):
     import datetime as dt
 
     source = os.path.join(data_dir, "sf0.001")
-    _split(source, "registrations", 3, feed_dir, 3)
-    out = J.flag_late_registrations(spark, J.stream_table(spark, feed_dir, "registrations", 1), _folder())
-    # Brute force: one file per batch, in name order; a row is late when its
-    # time is older than the latest time of all earlier files minus 30 days.
-    delay = dt.timedelta(days=30)
-    want = []
-    seen = None
-    for i in range(3):
-        rows = pq.read_table(os.path.join(feed_dir, f"registrations-{i}.parquet")).to_pylist()
-        for r in rows:
-            late = seen is not None and r["reg_time"] is not None and r["reg_time"] < seen - delay
-            want.append(tuple(r.values()) + (late,))
-        times = [r["reg_time"] for r in rows if r["reg_time"] is not None]
-        if times:
-            seen = max(times) if seen is None else max(seen, max(times))
-    assert bag(out.collect()) == bag(want)
+    _split(source, "registration_feed", 3, feed_dir, 3)
+    rows = pq.read_table(os.path.join(source, "registration_feed.parquet")).to_pylist()
+    want = [(*r.values(), r["reg_time"] is not None and r["arrive_time"] - r["reg_time"] > dt.timedelta(days=30)) for r in rows]
+    assert 0 < sum(r[-1] for r in want) < len(want)
+    split = J.flag_late_registrations(spark, J.stream_table(spark, feed_dir, "registration_feed", 1), _folder())
+    assert bag(split.collect()) == bag(want)
+    assert bag(J.stream_late_registration_watermark(spark, source).collect()) == bag(want)
+
+
+def test_entry_points_read_part_files_and_resume(spark, data_dir, feed_dir):
+    source, folder = os.path.join(data_dir, "sf0.001"), _folder()
+    for name in ("registrations", "refunds", "students"):
+        os.mkdir(os.path.join(feed_dir, f"{name}.parquet"))
+    land = lambda name, n: _split(source, name, 3, os.path.join(feed_dir, f"{name}.parquet"), n)
+    jobs = {
+        "registrations": [(J.stream_paid_enrolment_counts, AQ.STREAM_PAID_ENROLMENT_COUNTS_SQL), (J.stream_registration_dedup, AQ.STREAM_REGISTRATION_DEDUP_SQL)],
+        "refunds": [(J.stream_withdrawal_daily, AQ.STREAM_WITHDRAWAL_DAILY_SQL)],
+        "students": [(J.stream_branch_signups, AQ.STREAM_BRANCH_SIGNUPS_SQL)],
+    }
+    for name, streams in jobs.items():
+        land(name, 1)
+        for k, (stream, _) in enumerate(streams):
+            assert stream(spark, feed_dir, folder=f"{folder}/{name}{k}").count() > 0
+        for i in (1, 2):  # more files arrive while the job is stopped
+            table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+            n = table.num_rows
+            pq.write_table(table.slice(n * i // 3, n * (i + 1) // 3 - n * i // 3), os.path.join(feed_dir, f"{name}.parquet", f"{name}-{i}.parquet"))
+        for k, (stream, sql) in enumerate(streams):
+            assert_same_bag(stream(spark, feed_dir, folder=f"{folder}/{name}{k}"), source, sql)
 
 
 def test_batch_log_compaction_keeps_latest_rows(spark):

@@ -22,7 +22,7 @@ from retrospect.config import LIVE, PAID, WITHDRAWN_AFTER_START, ReportConfig
 from retrospect.functions import rounded_product
 from retrospect.plans import publishing as P
 from retrospect.plans import students as S
-from retrospect.plans.enrolments import held_sessions, started_eligible_classes
+from retrospect.plans.enrolments import held_sessions
 from retrospect.sources import SOURCE_SCHEMAS, Sources, read_table
 from retrospect.sources.schemas import REGISTRATION_FEED, STUDENT_PROFILE_COLUMNS
 from retrospect.sources.sinks import fresh_folder, overwrite_partitions, work_dir

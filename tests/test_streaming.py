@@ -7,7 +7,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from retrospect.config import ReportConfig
 from retrospect.plans import students as S

@@ -75,8 +75,8 @@ def rounded_product(n: str | Column, rate: float) -> Column:
     return F.round(col(n).cast("double") * F.lit(float(rate)), 2)
 
 
-def years_between(as_of: dt.date, year: str | Column) -> Column:
-    return (F.lit(as_of.year) - col(year)).cast("int")
+def years_between(as_of: dt.date | Column, year: str | Column) -> Column:
+    return ((F.year(as_of) if isinstance(as_of, Column) else F.lit(as_of.year)) - col(year)).cast("int")
 
 
 def shortest_decimal_text(x: str | Column) -> Column:

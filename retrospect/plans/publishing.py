@@ -5,15 +5,13 @@
   reconcile row counts.  A rerun after a stop rebuilds every stage in a new
   run folder, so no stale or half-written stage is ever read, and publishes
   only after all stages are complete.
-* ``backfill`` builds a profile for several cutoffs and writes them
-  partitioned by ``as_of``.
+* ``profile_changes`` lists what publishing a new build would change.
 * ``refresh_branches`` replaces the published student rows of selected
   branches only; other branches' partitions are not rewritten.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -21,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retrospect.config import ReportConfig, as_date
+from retrospect.config import ReportConfig
 from retrospect.plans import staff as E
 from retrospect.plans import students as S
 from retrospect.sources import Sources
@@ -35,7 +33,6 @@ from retrospect.sources.sinks import (
     StageWriter,
     overwrite_partitions,
     ensure_table,
-    fresh_folder,
     publish_overwrite,
     quote,
     work_dir,
@@ -125,28 +122,24 @@ def reconcile_frame(spark: SparkSession, results: Iterable[PublishResult]) -> Da
     )
 
 
-def backfill(
-    spark: SparkSession,
-    build: Callable[[ReportConfig], DataFrame],
-    cutoffs: Sequence[dt.date | str],
-    columns: Sequence[str],
-    name: str,
-) -> DataFrame:
-    """One profile per cutoff with an ``as_of`` column, written partitioned by ``as_of``.
+def profile_changes(published: DataFrame, fresh: DataFrame, keys: Sequence[str] = ("city_id", "stu_id")) -> DataFrame:
+    """Rows that ``fresh`` adds to, removes from or changes in ``published``, matched on ``keys``.
 
-    The cutoffs become one union plan; each branch of it is an independent
-    profile build, so Spark schedules them side by side.
+    ``changed_columns`` names the columns that differ, in the order of ``fresh``;
+    it is empty for added and removed rows.  Nulls equal nulls, text is compared exactly.
+    Both sides have each key once.  Equal rows are left out.
     """
-    parts = []
-    for cutoff in cutoffs:
-        d = as_date(cutoff)
-        parts.append(build(ReportConfig(as_of=d)).select(F.lit(d).alias("as_of"), *columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    path = fresh_folder(spark, "backfill", name)
-    out.write.mode("errorifexists").partitionBy("as_of").parquet(path)
-    return spark.read.parquet(path).select("as_of", *columns)
+    old = published.select(*[F.col(k).alias(f"old_{k}") for k in keys], F.struct(*fresh.columns).alias("old"))
+    new = fresh.select(*keys, F.struct(*fresh.columns).alias("new"))
+    match = [F.col(k) == F.col(f"old_{k}") for k in keys]
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in fresh.columns if c not in keys]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    none = F.array().cast("array<string>")
+    return old.join(new, match, "full").select(
+        *[F.coalesce(k, f"old_{k}").alias(k) for k in keys], change.alias("change"),
+        F.when(change == "changed", differing).otherwise(none).alias("changed_columns"),
+    ).where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
 
 
 def restrict_to_branches(src: Sources, branches: Iterable[str]) -> Sources:

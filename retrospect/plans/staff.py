@@ -10,8 +10,9 @@ collision; such keys are left out of every staff stage and reported by
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retrospect.config import ACTIVE_TEACHER, ACTIVE_TUTOR, ReportConfig
@@ -62,14 +63,18 @@ def active_staff(src: Sources, as_of: dt.date) -> DataFrame:
 
 
 def _ranked_staff(src: Sources, c: ReportConfig) -> DataFrame:
-    staff = active_staff(src, c.as_of).withColumn("hire_day", F.to_date("create_time"))
+    return seniority_of(active_staff(src, c.as_of))
+
+
+def seniority_of(staff: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Joint rank and role of the given staff, separately for each value of the columns ``by``."""
     return rank_within(
-        staff,
-        group=["city_id"],
+        staff.withColumn("hire_day", F.to_date("create_time")),
+        group=[*by, "city_id"],
         order=[asc("hire_day"), asc("emp_no"), asc("tea_id")],
         buckets=[asc("hire_day")],
         rank_col="tea_city_rank",
-    ).select("city_id", "tea_id", "tea_city_rank", "role")
+    ).select(*by, "city_id", "tea_id", "tea_city_rank", "role")
 
 
 def staff_seniority(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
@@ -101,20 +106,21 @@ def _assignments(src: Sources, c: ReportConfig, roles: tuple[str, ...], ranked:
     Each class is unpivoted into (lead teacher, 'teacher') and (tutor,
     'tutor'), so one join serves both roles.
     """
-    cls = eligible_classes(src, c)
+    staff = _ranked_staff(src, c) if ranked is None else ranked
+    return assign(eligible_classes(src, c), staff, roles).select(*ASSIGNMENT_COLUMNS)
+
+
+def assign(classes: DataFrame, staff: DataFrame, roles: Sequence[str] = (TEACHER, TUTOR)) -> DataFrame:
+    """``classes`` joined to their lead teachers and tutors among ``staff``, with the columns of both."""
     slots = []
     if TEACHER in roles:
         slots.append(F.struct(F.col("tea_id").alias("staff_id"), F.lit(TEACHER).alias("role")))
     if TUTOR in roles:
         slots.append(F.struct(F.col("tutor_id").alias("staff_id"), F.lit(TUTOR).alias("role")))
-    unpivoted = cls.select(
-        "city_id", "cla_id", "venue_id", "venue_name", "lvl_id", "lvl_name", F.explode(F.array(*slots)).alias("slot")
-    ).select(
-        "city_id", "cla_id", "venue_id", "venue_name", "lvl_id", "lvl_name",
-        F.col("slot.staff_id").alias("tea_id"), F.col("slot.role").alias("role"),
-    ).filter(F.col("tea_id").isNotNull())
-    staff = _ranked_staff(src, c) if ranked is None else ranked
-    return unpivoted.join(staff, ["city_id", "tea_id", "role"], "inner").select(*ASSIGNMENT_COLUMNS)
+    unpivoted = classes.withColumn("slot", F.explode(F.array(*slots))).drop("tea_id", "tutor_id").select(
+        "*", F.col("slot.staff_id").alias("tea_id"), F.col("slot.role").alias("role")
+    ).drop("slot").filter(F.col("tea_id").isNotNull())
+    return unpivoted.join(staff, ["city_id", "tea_id", "role"], "inner")
 
 
 def teacher_classes(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
@@ -142,10 +148,9 @@ def staff_sessions(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     )
 
 
-def _class_session_summary(src: Sources, c: ReportConfig) -> DataFrame:
-    """Per class: held sessions and the first of them by (time nulls first, ordinal)."""
-    s = held_sessions(src, c.as_of)
-    return s.groupBy("city_id", "cla_id").agg(
+def class_session_summary(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per class and columns ``by``: sessions and the first of them by (time nulls first, ordinal)."""
+    return sessions.groupBy("city_id", "cla_id", *by).agg(
         F.count(F.lit(1)).alias("class_sessions"),
         F.min(F.struct("class_time", "cuc_no")).alias("class_first"),
     )
@@ -160,30 +165,33 @@ def staff_activity(src: Sources, cfg: ReportConfig | None = None, ranked: DataFr
     """
     c = _cfg(cfg)
     a = staff_classes(src, c, ranked)
-    per_class = _class_session_summary(src, c)
-    j = a.join(per_class, ["city_id", "cla_id"], "inner")
+    return activity_totals(a.join(class_session_summary(held_sessions(src, c.as_of)), ["city_id", "cla_id"], "inner"), KT)
+
+
+def activity_totals(taught: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sessions taught and the first session per ``keys``, from assigned classes with their session summaries."""
     first = F.struct(
         F.col("class_first.class_time").alias("class_time"), F.col("cla_id"), F.col("class_first.cuc_no").alias("cuc_no"),
         "venue_id", "venue_name", "lvl_id", "lvl_name",
     )
-    return j.groupBy(*KT).agg(F.sum("class_sessions").alias("sessions"), F.min(first).alias("first"))
+    return taught.groupBy(*keys).agg(F.sum("class_sessions").alias("sessions"), F.min(first).alias("first"))
 
 
-def _first_class_columns(c: ReportConfig) -> list:
+def _first_class_columns(as_of: dt.date | Column) -> list:
     return [
         F.col("first.class_time").alias("tea_first_class_time"),
         F.col("first.venue_id").alias("tea_first_class_venue_id"),
         F.col("first.venue_name").alias("tea_first_class_venue_name"),
         F.col("first.lvl_id").alias("tea_first_class_cuc_id"),
         F.col("first.lvl_name").alias("tea_first_class_cuc_name"),
-        years_between(c.as_of, leading_year(F.col("first.class_time"))).alias("tea_teach_years"),
+        years_between(as_of, leading_year(F.col("first.class_time"))).alias("tea_teach_years"),
     ]
 
 
 def staff_first_class(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     """First session of each staff member, its venue and class level, and years since."""
     c = _cfg(cfg)
-    return staff_activity(src, c).select(*KT, *_first_class_columns(c))
+    return staff_activity(src, c).select(*KT, *_first_class_columns(c.as_of))
 
 
 def _staff_statistics_columns(c: ReportConfig) -> list:
@@ -207,34 +215,36 @@ def staff_student_count(src: Sources, cfg: ReportConfig | None = None, ranked: D
     class rather than one per enrolment.
     """
     c = _cfg(cfg)
+    return enrolments_taught(staff_classes(src, c, ranked), src, KT)
+
+
+def enrolments_taught(assigned: DataFrame, src: Sources, keys: Sequence[str]) -> DataFrame:
+    """Enrolment rows of the assigned classes per ``keys``."""
     per_class = enrolment_rows(src, None).groupBy("city_id", "cla_id").agg(F.count(F.lit(1)).alias("enrolments"))
-    a = staff_classes(src, c, ranked)
     return (
-        a.join(per_class, ["city_id", "cla_id"], "inner")
-        .groupBy(*KT)
+        assigned.join(per_class, ["city_id", "cla_id"], "inner")
+        .groupBy(*keys)
         .agg(F.sum("enrolments").cast("bigint").alias("tea_stu_nums"))
     )
 
 
-def _ranked_staff_effort(
-    activity: DataFrame, src: Sources, c: ReportConfig, staff: DataFrame | None = None
-) -> DataFrame:
+def ranked_effort(activity: DataFrame, staff: DataFrame, branch: Sequence[str] = ("city_id",)) -> DataFrame:
+    """Activity rows with rank by sessions and effort text, against the lead teachers among ``staff``."""
     ranked = rank_within(
         activity,
-        group=["city_id"],
+        group=branch,
         order=[desc("sessions"), asc("tea_id")],
         buckets=[desc("sessions"), asc(F.substring("tea_id", 1, 2))],
         rank_col="effort_rank",
     )
-    staff = _ranked_staff(src, c) if staff is None else staff
-    pop = staff.filter(F.col("role") == TEACHER).groupBy("city_id").agg(F.count(F.lit(1)).alias("population"))
-    return ranked.join(pop, "city_id", "inner").withColumn("tea_strive_ratio", percent_text("effort_rank", "population"))
+    pop = staff.filter(F.col("role") == TEACHER).groupBy(*branch).agg(F.count(F.lit(1)).alias("population"))
+    return ranked.join(pop, list(branch), "inner").withColumn("tea_strive_ratio", percent_text("effort_rank", "population"))
 
 
 def staff_effort(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     """Teachers and tutors ranked by sessions, divided by the branch's active lead teachers."""
     c = _cfg(cfg)
-    return _ranked_staff_effort(staff_activity(src, c), src, c).select(*KT, "tea_strive_ratio")
+    return ranked_effort(staff_activity(src, c), _ranked_staff(src, c)).select(*KT, "tea_strive_ratio")
 
 
 def staff_directory(src: Sources) -> DataFrame:
@@ -249,26 +259,35 @@ def staff_profile(src: Sources, cfg: ReportConfig | None = None, stages: "StageW
     c = _cfg(cfg)
     keep = stages.store if stages is not None else (lambda _name, df: df)
     ranked = keep("staff_seniority", _ranked_staff(src, c))
-    seniority = ranked.select("city_id", "tea_id", "tea_city_rank")
     activity = keep("staff_activity", staff_activity(src, c, ranked))
-    effort = keep("staff_effort", _ranked_staff_effort(activity, src, c, ranked))
+    effort = keep("staff_effort", ranked_effort(activity, ranked))
     students = keep("staff_student_count", staff_student_count(src, c, ranked))
+    return assemble_profile(ranked, effort, students, src, c, c.as_of)
+
+
+def assemble_profile(
+    ranked: DataFrame, effort: DataFrame, students: DataFrame, src: Sources, c: ReportConfig, as_of: dt.date | Column,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The published columns from the finished stages, which match on the columns ``by`` too."""
+    keys = [*by, *KT]
     directory = staff_directory(src).select(
         "city_id", "tea_id", F.col("city_name").alias("dir_city_name"), clean_name("tea_name").alias("dir_tea_name")
     )
     j = (
-        seniority.join(effort, KT, "inner")
-        .join(students, KT, "inner")
+        ranked.drop("role").join(effort, keys, "inner")
+        .join(students, keys, "inner")
         .join(directory, KT, "left")
     )
     return j.select(
+        *by,
         row_id("city_id", "tea_id").alias("id"),
         "tea_id",
         F.col("dir_tea_name").alias("tea_name"),
         F.col("city_id").alias("tea_city_id"),
         F.col("dir_city_name").alias("tea_city_name"),
         "tea_city_rank",
-        *_first_class_columns(c),
+        *_first_class_columns(as_of),
         F.col("tea_stu_nums").alias("tea_teach_student_amounts"),
         *_staff_statistics_columns(c),
         "tea_strive_ratio",

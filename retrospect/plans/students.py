@@ -17,15 +17,14 @@ results equal aggregating the full attendance table row for row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retrospect.config import ONLINE, ReportConfig
 from retrospect.functions import (
     clean_name,
-    date_on_or_before,
-    on_or_before_day,
     mode_code,
     percent_text,
     rounded_product,
@@ -100,22 +99,27 @@ def student_seniority(src: Sources, cfg: ReportConfig | None = None) -> DataFram
     tasks.
     """
     c = _cfg(cfg)
-    live = live_students(src, c.as_of)
+    return seniority_of(live_students(src, c.as_of), c.as_of)
+
+
+def seniority_of(live: DataFrame, as_of: dt.date | Column, by: Sequence[str] = ()) -> DataFrame:
+    """``student_seniority`` of the given live students, separately for each value of the columns ``by``."""
     ranked = rank_within(
         live,
-        group=["city_id", "city_name"],
+        group=[*by, "city_id", "city_name"],
         order=[asc("create_time"), asc("stu_id")],
         buckets=[asc(F.date_trunc("hour", F.col("create_time")))],
         rank_col="stu_city_rank",
     )
     return ranked.select(
+        *by,
         "city_id",
         "city_name",
         "stu_id",
         clean_name("stu_real_name").alias("stu_name"),
         F.col("create_time").alias("stu_register_time"),
         "stu_city_rank",
-        years_between(c.as_of, F.year("create_time")).alias("stu_study_years"),
+        years_between(as_of, F.year("create_time")).alias("stu_study_years"),
     )
 
 
@@ -222,15 +226,17 @@ def _all_spans(src: Sources, c: ReportConfig) -> DataFrame:
 SPAN_KEY = ["city_id", "cla_id", "cuc_start_no", "cuc_end_no", "bounded"]
 
 
-def _span_summaries(spans: DataFrame, sessions: DataFrame) -> DataFrame:
+def span_summaries(spans: DataFrame, sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per distinct (class, span): sessions covered and the first of them.
 
+    Columns ``by`` of the sessions split the summaries further.
+
     Distinct spans are at most the sessions of a class squared, so this join
     is small however many students share a class.  ``spans`` may already be
     aggregated per student; only its span and class columns are read.
     """
     keys = spans.select(*SPAN_KEY, *SPAN_ATTRS).distinct()
-    s = sessions.select("city_id", "cla_id", "cuc_no", "class_time", "tea_id")
+    s = sessions.select("city_id", "cla_id", "cuc_no", "class_time", "tea_id", *by)
     cond = (
         (keys["city_id"] == s["city_id"])
         & (keys["cla_id"] == s["cla_id"])
@@ -238,10 +244,11 @@ def _span_summaries(spans: DataFrame, sessions: DataFrame) -> DataFrame:
         & (~keys["bounded"] | (s["cuc_no"] <= keys["cuc_end_no"]))
     )
     hit = keys.join(s, cond, "inner").select(
-        *[keys[k] for k in SPAN_KEY], *[keys[a] for a in SPAN_ATTRS], s["class_time"], s["cuc_no"], s["tea_id"]
+        *[keys[k] for k in SPAN_KEY], *[keys[a] for a in SPAN_ATTRS], s["class_time"], s["cuc_no"], s["tea_id"],
+        *[s[b] for b in by],
     )
     first = F.struct(*[F.col(x) for x in FIRST_ORDER], *[F.col(x) for x in FIRST_CARRIED])
-    return hit.groupBy(*SPAN_KEY).agg(
+    return hit.groupBy(*SPAN_KEY, *by).agg(
         F.count(F.lit(1)).alias("span_sessions"),
         F.min(first).alias("span_first"),
         F.count(F.when(F.col("class_time").isNull(), F.lit(1))).alias("span_untimed"),
@@ -256,28 +263,38 @@ def _span_counts(src: Sources, c: ReportConfig) -> DataFrame:
     return _all_spans(src, c).groupBy(*KS, *SPAN_KEY, *SPAN_ATTRS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def enrolment_spans(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
+def first_cutoff(cutoffs: Sequence[dt.date], day: Column) -> Column:
+    """The earliest cutoff on or after ``day``; null if there is none."""
+    return F.array_min(cutoffs_from(cutoffs, day))
+
+
+def cutoffs_from(cutoffs: Sequence[dt.date], day: Column) -> Column:
+    """All cutoffs on or after ``day``."""
+    return F.filter(F.array(*[F.lit(d) for d in cutoffs]), lambda d: d >= day)
+
+
+def enrolment_spans(src: Sources, cutoffs: Sequence[dt.date]) -> DataFrame:
     """Every paid or after-start-withdrawal row in an eligible class, counted per span.
 
-    One row per (student, class, class type, span, in_cutoff) with ``copies``
-    rows behind it, over all times.  ``in_cutoff`` marks rows dated by the
-    cutoff in a class started by then.  Both the attended spans (in-cutoff
-    rows) and the delivery modes (all rows) derive from it, so a staged job
-    scans the enrolment tables once.
+    One row per (student, class, class type, span, since) with ``copies``
+    rows behind it, over all times.  ``since`` is the first cutoff by which
+    the row is dated and its class has started, null if no cutoff is late enough.
+    Both the attended spans (rows with ``since``) and the delivery modes (all
+    rows) derive from it, so a job scans the enrolment tables once, whatever
+    the number of cutoffs.
     """
-    c = _cfg(cfg)
     cls = eligible_classes_any_start(src).select(
         "city_id", "cla_id", "total_cuc_cnt", "class_type",
-        date_on_or_before("cla_s_date", c.as_of).alias("started"),
+        "cla_s_date",
     )
     paid = paid_registrations(src, None).select(
         "city_id", "stu_id", F.col("cur_cla_id").alias("cla_id"), "reg_cuc_cnt",
-        F.lit(None).cast("int").alias("ret_cuc_cnt"), on_or_before_day("reg_time", c.as_of).alias("dated"),
+        F.lit(None).cast("int").alias("ret_cuc_cnt"), F.to_date("reg_time").alias("day"),
         F.lit(False).alias("bounded"),
     )
     gone = after_start_withdrawals(src, None).select(
         "city_id", "stu_id", F.col("rc_cla_id").alias("cla_id"), "reg_cuc_cnt", "ret_cuc_cnt",
-        on_or_before_day("refund_time", c.as_of).alias("dated"), F.lit(True).alias("bounded"),
+        F.to_date("refund_time").alias("day"), F.lit(True).alias("bounded"),
     )
     j = paid.unionByName(gone).join(cls, ["city_id", "cla_id"], "inner")
     rows = j.select(
@@ -286,27 +303,32 @@ def enrolment_spans(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
         F.when(F.col("bounded"), span_ordinal("total_cuc_cnt", "ret_cuc_cnt").cast("int"))
         .otherwise(F.lit(0)).alias("cuc_end_no"),
         "bounded",
-        F.coalesce(F.col("dated") & F.col("started"), F.lit(False)).alias("in_cutoff"),
+        F.when(F.col("day").isNotNull() & F.col("cla_s_date").isNotNull(), first_cutoff(cutoffs, F.greatest("day", "cla_s_date")))
+        .alias("since"),
     )
-    return rows.groupBy(*KS, "cla_id", "class_type", "cuc_start_no", "cuc_end_no", "bounded", "in_cutoff").agg(
+    return rows.groupBy(*KS, "cla_id", "class_type", "cuc_start_no", "cuc_end_no", "bounded", "since").agg(
         F.count(F.lit(1)).alias("copies")
     )
 
 
-def _counts_from_enrolment_spans(enrolled: DataFrame) -> DataFrame:
-    """The in-cutoff spans that can cover a session, as span counts."""
+def counts_from_enrolment_spans(enrolled: DataFrame) -> DataFrame:
+    """The spans dated by a cutoff that can cover a session, as span counts."""
     return enrolled.filter(
-        F.col("in_cutoff") & F.col("cuc_start_no").isNotNull() & (~F.col("bounded") | F.col("cuc_end_no").isNotNull())
-    ).select(*KS, *SPAN_KEY, *SPAN_ATTRS, "copies")
+        F.col("since").isNotNull() & F.col("cuc_start_no").isNotNull() & (~F.col("bounded") | F.col("cuc_end_no").isNotNull())
+    ).select(*KS, *SPAN_KEY, *SPAN_ATTRS, "since", "copies")
 
 
-def _modes_from_enrolment_spans(enrolled: DataFrame, c: ReportConfig) -> DataFrame:
+def modes_from_enrolment_spans(enrolled: DataFrame, c: ReportConfig) -> DataFrame:
     mask = enrolled.groupBy(*KS).agg(F.bit_or(F.col("class_type").cast("int")).cast("int").alias("mask"))
     return mask.select(*KS, mode_code("mask", c.mode_codes).alias("class_type"))
 
 
 def _activity_from_counts(counts: DataFrame, src: Sources, c: ReportConfig) -> DataFrame:
-    summaries = _span_summaries(counts, held_sessions(src, c.as_of))
+    return activity_totals(attended_spans(counts, span_summaries(counts, held_sessions(src, c.as_of))), KS)
+
+
+def attended_spans(counts: DataFrame, summaries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Each student's spans with the sessions they cover; ``extra`` names more columns to carry."""
     a, b = counts.alias("enrolled"), summaries.alias("summary")
     cond = (
         (F.col("enrolled.city_id") == F.col("summary.city_id"))
@@ -315,12 +337,16 @@ def _activity_from_counts(counts: DataFrame, src: Sources, c: ReportConfig) -> D
         & (F.col("enrolled.cuc_end_no") == F.col("summary.cuc_end_no"))
         & (F.col("enrolled.bounded") == F.col("summary.bounded"))
     )
-    j = a.join(b, cond, "inner").select(
+    return a.join(b, cond, "inner").select(
         F.col("enrolled.city_id").alias("city_id"), F.col("enrolled.stu_id").alias("stu_id"),
         F.col("enrolled.copies").alias("copies"), "summary.span_sessions", "summary.span_first",
-        "summary.span_untimed", "summary.span_timed_first",
+        "summary.span_untimed", "summary.span_timed_first", *extra,
     )
-    return j.groupBy(*KS).agg(
+
+
+def activity_totals(attended: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sessions attended, first session and first online session per ``keys``."""
+    return attended.groupBy(*keys).agg(
         F.sum(F.col("copies") * F.col("span_sessions")).alias("sessions"),
         F.min("span_first").alias("first"),
         F.min(F.when(F.col("span_first.class_type") == ONLINE, F.col("span_first"))).alias("first_online"),
@@ -390,26 +416,21 @@ def student_statistics(src: Sources, cfg: ReportConfig | None = None) -> DataFra
     return student_activity(src, c).select(*KS, *_statistics_columns(c))
 
 
-def _ranked_effort(
-    activity: DataFrame, src: Sources, c: ReportConfig, population: DataFrame | None = None
-) -> DataFrame:
+def ranked_effort(activity: DataFrame, population: DataFrame, branch: Sequence[str] = ("city_id",)) -> DataFrame:
     """Activity rows with rank by sessions (desc, ties by id) and effort text.
 
     Everyone attending is ranked; branches without a live population drop out.
-    A branch's attending students are at most its enrolment rows; when that
-    bound exceeds one task's share, ranks are computed in (sessions, first two
-    characters of the id) buckets, which refine the order, so a hot branch is
-    numbered by many tasks.
+    Ranks are computed in (sessions, first two characters of the id) buckets,
+    which refine the order, so a hot branch is numbered by many tasks.
     """
     ranked = rank_within(
         activity,
-        group=["city_id"],
+        group=branch,
         order=[desc("sessions"), asc("stu_id")],
         buckets=[desc("sessions"), asc(F.substring("stu_id", 1, 2))],
         rank_col="effort_rank",
     )
-    pop = branch_population(src, c.as_of) if population is None else population
-    return ranked.join(pop, "city_id", "inner").withColumn(
+    return ranked.join(population, list(branch), "inner").withColumn(
         "stu_strive_ratio", percent_text("effort_rank", "population")
     )
 
@@ -417,7 +438,7 @@ def _ranked_effort(
 def student_effort(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     """Share of the branch's live students that each attending student outranks."""
     c = _cfg(cfg)
-    return _ranked_effort(student_activity(src, c), src, c).select(*KS, "stu_strive_ratio")
+    return ranked_effort(student_activity(src, c), branch_population(src, c.as_of)).select(*KS, "stu_strive_ratio")
 
 
 # ---------------------------------------------------------------- delivery modes
@@ -463,9 +484,9 @@ def student_profile(src: Sources, cfg: ReportConfig | None = None, stages: "Stag
     if stages is not None:
         # Stored once, the enrolment aggregate feeds both the attended spans
         # and the delivery modes, so the enrolment tables are scanned once.
-        enrolled = keep("student_enrolment_spans", enrolment_spans(src, c))
-        counts = _counts_from_enrolment_spans(enrolled)
-        modes_df = _modes_from_enrolment_spans(enrolled, c)
+        enrolled = keep("student_enrolment_spans", enrolment_spans(src, [c.as_of]))
+        counts = counts_from_enrolment_spans(enrolled)
+        modes_df = modes_from_enrolment_spans(enrolled, c)
     else:
         counts = _span_counts(src, c)
         modes_df = student_mode_code(src, c)
@@ -474,17 +495,25 @@ def student_profile(src: Sources, cfg: ReportConfig | None = None, stages: "Stag
     population = seniority.groupBy("city_id").agg(F.count(F.lit(1)).alias("population"))
     effort = keep(
         "student_effort",
-        _ranked_effort(activity.drop("untimed", "timed_first"), src, c, population),
+        ranked_effort(activity.drop("untimed", "timed_first"), population),
     )
     modes = keep("student_mode_code", modes_df)
+    return assemble_profile(seniority, effort, modes, src, c)
+
+
+def assemble_profile(
+    seniority: DataFrame, effort: DataFrame, modes: DataFrame, src: Sources, c: ReportConfig, by: Sequence[str] = ()
+) -> DataFrame:
+    """The published columns from the finished stages, which match on the columns ``by`` too."""
     teachers = src.teachers.select(
         "city_id", F.col("tea_id").alias("first_tea_id"), clean_name("tea_real_name").alias("first_teacher_name")
     )
     base = with_class_attrs(
-        seniority.join(effort, KS, "inner").join(modes, KS, "inner"), src, "first"
+        seniority.join(effort, [*by, *KS], "inner").join(modes, KS, "inner"), src, "first"
     ).withColumn("first_tea_id", F.col("first.tea_id"))
     with_teacher = base.join(teachers, ["city_id", "first_tea_id"], "left")
     return with_teacher.select(
+        *by,
         row_id("city_id", "stu_id").alias("id"),
         "stu_id",
         "stu_name",

@@ -12,16 +12,19 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retrospect.config import DEFAULT_AS_OF, ReportConfig, as_date, yearly_cutoffs
 from retrospect.plans import analytics as A
 from retrospect.plans import audits as Q
+from retrospect.plans import backfill as B
 from retrospect.plans import publishing as P
 from retrospect.plans import recaps as K
 from retrospect.plans import staff as E
 from retrospect.plans import students as S
 from retrospect.sources import Sources
 from retrospect.sources.schemas import CLASS_SEATS, STAFF_PROFILE_COLUMNS, STUDENT_PROFILE_COLUMNS
+from retrospect.sources.sinks import StageWriter
 
 DEFAULT_SEARCH_TEXT = "浩宇"  # a common given name, the default lookup text
 
@@ -337,8 +340,6 @@ def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _quarantine(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write set-aside rows to their own table ``retrospect_quarantine.<name>`` and return it."""
-    from retrospect.sources.sinks import StageWriter
-
     return StageWriter(spark, "retrospect_quarantine").store(name, df)
 
 
@@ -387,32 +388,51 @@ def profile_stage_rerun(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     return spark.table(P.STUDENT_TARGET).select(*STUDENT_PROFILE_COLUMNS)
 
 
-def profile_name_search(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, text: str = DEFAULT_SEARCH_TEXT) -> DataFrame:
-    """Profiles whose cleaned name contains ``text`` literally (no wildcards, exact code points)."""
+def _profile(spark: SparkSession, source_dir: str, as_of, published: str | None) -> DataFrame:
+    return spark.table(published).select(*STUDENT_PROFILE_COLUMNS) if published else student_profile(spark, source_dir, as_of)
+
+
+def profile_name_search(
+    spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, text: str = DEFAULT_SEARCH_TEXT, published: str | None = None
+) -> DataFrame:
+    """Profiles whose cleaned name contains ``text`` literally (no wildcards, exact code points).
+
+    Reads the table ``published`` if named, else builds the profile as of ``as_of``.
+    """
     if not text:
         raise ValueError("search text must be non-empty")
-    from pyspark.sql import functions as F
+    return _profile(spark, source_dir, as_of, published).filter(F.col("stu_name").contains(text))
 
-    return student_profile(spark, source_dir, as_of).filter(F.col("stu_name").contains(text))
 
+def profile_preview(
+    spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int = 100, published: str | None = None
+) -> DataFrame:
+    """A sample of at most ``n`` profile rows for inspection, from the table ``published`` if named."""
+    return _profile(spark, source_dir, as_of, published).limit(n)
 
-def profile_preview(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int = 100) -> DataFrame:
-    """A sample of at most ``n`` profile rows for inspection."""
-    return student_profile(spark, source_dir, as_of).limit(n)
+
+def profile_change_report(
+    spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, published: str = P.STUDENT_TARGET
+) -> DataFrame:
+    """Students whose row in the table ``published`` would be added, removed or changed by a new build."""
+    fresh = student_profile(spark, source_dir, as_of)
+    return P.profile_changes(spark.table(published), fresh)
+
+
+def _days(cutoffs: Sequence | None) -> list[dt.date]:
+    return sorted({as_date(d) for d in cutoffs or yearly_cutoffs()})
 
 
 def student_profile_by_year(spark: SparkSession, source_dir: str, cutoffs: Sequence | None = None) -> DataFrame:
     """The student profile for each cutoff (default 8 January 2014-2018) with ``as_of``, written partitioned by it."""
-    src = _src(spark, source_dir)
-    return P.backfill(spark, lambda c: S.student_profile(src, c), cutoffs or yearly_cutoffs(),
-                      STUDENT_PROFILE_COLUMNS, "student_profile")
+    profiles = B.student_profiles(_src(spark, source_dir), _days(cutoffs), StageWriter(spark, "retrospect_student_backfill"))
+    return B.store_by_cutoff(spark, profiles, "student_profile")
 
 
 def staff_profile_by_year(spark: SparkSession, source_dir: str, cutoffs: Sequence | None = None) -> DataFrame:
     """The staff profile for each cutoff (default 8 January 2014-2018) with ``as_of``, written partitioned by it."""
-    src = _src(spark, source_dir)
-    return P.backfill(spark, lambda c: E.staff_profile(src, c), cutoffs or yearly_cutoffs(),
-                      STAFF_PROFILE_COLUMNS, "staff_profile")
+    profiles = B.staff_profiles(_src(spark, source_dir), _days(cutoffs), StageWriter(spark, "retrospect_staff_backfill"))
+    return B.store_by_cutoff(spark, profiles, "staff_profile")
 
 
 def profile_branch_refresh(

@@ -29,7 +29,7 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
+    if isinstance(v, list) or hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
 

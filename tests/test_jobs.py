@@ -10,7 +10,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from retrospect.config import ReportConfig
+from retrospect import reports as R
+from retrospect.config import ReportConfig, yearly_cutoffs
+from retrospect.plans import backfill as B
 from retrospect.plans import publishing as P
 from retrospect.plans import students as S
 from retrospect.sources import Sources
@@ -94,15 +96,36 @@ def test_branch_refresh_only_touches_selected_branches(spark, src):
 
 
 def test_backfill_is_partitioned_by_cutoff(spark, src):
-    from retrospect.sources.schemas import STUDENT_PROFILE_COLUMNS
-    from retrospect.config import yearly_cutoffs
-
-    out = P.backfill(spark, lambda c: S.student_profile(src, c), yearly_cutoffs(2016, 2018),
-                     STUDENT_PROFILE_COLUMNS, "test_backfill")
-    per_year = {r["as_of"].year: r["n"] for r in out.groupBy("as_of").agg(F.count(F.lit(1)).alias("n")).collect()}
+    built = B.student_profiles(src, yearly_cutoffs(2016, 2018), StageWriter(spark, "retrospect_test_backfill"))
+    out = B.store_by_cutoff(spark, built, "test_backfill")
+    assert {os.path.basename(os.path.dirname(f)) for f in out.inputFiles()} == {f"as_of={y}-01-08" for y in (2016, 2017, 2018)}
     for y in (2016, 2017, 2018):
         c = ReportConfig(as_of=ReportConfig().as_of.replace(year=y))
-        assert per_year.get(y, 0) == S.student_profile(src, c).count()
+        assert bag(out.where(F.year("as_of") == y).drop("as_of").collect()) == bag(S.student_profile(src, c).collect())
+
+
+def test_changes_name_added_removed_and_differing_rows(spark):
+    schema = "city_id string, stu_id string, name string, lessons int"
+    old = spark.createDataFrame([("1", "a", "x", 1), ("1", "b", None, 2), ("1", "c", "x", 3), ("2", "a", "x ", None)], schema)
+    new = spark.createDataFrame([("1", "a", "x", 1), ("1", "b", "y", 3), ("2", "a", "x", None), ("2", "c", None, 3)], schema)
+    want = [("1", "b", "changed", ["name", "lessons"]), ("1", "c", "removed", []), ("2", "a", "changed", ["name"]), ("2", "c", "added", [])]
+    assert bag(P.profile_changes(old, new).collect()) == bag(want)
+    assert P.profile_changes(new, new).count() == P.profile_changes(old.limit(0), new.limit(0)).count() == 0
+
+
+def test_preview_and_search_read_built_and_published_profiles(spark, src, data_dir):
+    source, target = os.path.join(data_dir, "sf0.001"), _name("preview")
+    P.run_student_job(spark, src, ReportConfig(), target=target, stage_db="retrospect_test_preview")
+    rows = bag(S.student_profile(src).collect())
+    for published in (None, target):
+        shown = bag(R.profile_preview(spark, source, n=20, published=published).collect())
+        assert sum(shown.values()) == 20 and shown <= rows
+    assert bag(R.profile_preview(spark, source, n=10**6, published=target).collect()) == rows
+    # A text that some name has, and one that is no wildcard.
+    part = next(r.stu_name for r in spark.table(target).where("length(stu_name) > 1").take(1))[:2]
+    found = bag(R.profile_name_search(spark, source, text=part, published=target).collect())
+    assert found and found == bag(R.profile_name_search(spark, source, text=part).collect())
+    assert R.profile_name_search(spark, source, text="%", published=target).count() == 0
 
 
 def test_staff_job_quarantines_collisions_and_publishes(spark, src):

@@ -27,11 +27,11 @@ SCALE = 30.0
 
 def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of each row, pairs and triples in turn at each character, and where rows start in them."""
-    points = np.frombuffer(data.tobytes().decode("utf-8", "replace").lower().encode("utf-32-le", "replace"), np.uint32)
+    # The dotted capital I is the one letter whose lower case has two characters.
+    text = data.tobytes().decode("utf-8", "replace").replace("\u0130", "i").lower()
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     heads = np.cumsum((data & 0xC0) != 0x80)
     at = np.concatenate([[0], heads])[offsets]
-    if len(points) != at[-1]:  # lower case may change the number of characters
-        points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
     last = np.append(points, [0, 0]).astype(np.uint32)
     pairs = last[:-2] * np.uint32(0x9E3779B1) + last[1:-1] * np.uint32(0x85EBCA77)
     triples = pairs * np.uint32(0xC2B2AE3D) + last[2:] * np.uint32(0x27D4EB2F)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from retrospect.llm import language
 
 SYLLABLES = {"aa": "ka lo mi tu", "bb": "sch ein keit ü", "cc": "ция про ста не"}
@@ -31,3 +33,14 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert language.train(docs) is None
     assert [(r.lang_pred, r.score) for r in language.identify(docs, None).collect()] == [("und", 0.0)]
+
+
+def test_features_do_not_depend_on_neighbouring_rows():
+    def features(texts):
+        parts = [t.encode() for t in texts]
+        found, at = language.ngrams(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]))
+        return [found[a:b].tolist() for a, b in zip(at[:-1], at[1:])]
+
+    # A dotted capital I, whose lower case is longer, after a text in capitals.
+    assert features(["ABC.", "İX."])[0][:4] == features(["abc."])[0][:4]
+    assert [len(f) for f in features(["ABC.", "İX."])] == [8, 6]

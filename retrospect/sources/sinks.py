@@ -88,15 +88,23 @@ def ensure_table(
     location: str,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Create an external Parquet table at ``location`` unless the name exists."""
+    """Create an external Parquet table at ``location`` unless the name exists.
+
+    Partitions that an earlier session wrote there are found again.
+    """
     database = table.split(".")[0] if "." in table else None
     if database:
         ensure_database(spark, database)
     if spark.catalog.tableExists(table):
         return
+    if partition_by:
+        # Partitions can only be looked for in a folder that exists; writing no rows makes it.
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {quote(table)} ({cols}) USING parquet{part} LOCATION {_literal(location)}")
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
 
 
 def publish_overwrite(df: DataFrame, table: str) -> None:

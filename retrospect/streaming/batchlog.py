@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -34,10 +34,13 @@ SNAPSHOT_SCHEMA = T.StructType([
 
 
 class BatchLog:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    """A log under ``root``; with ``split_by``, reads that filter on this column skip the files of other values."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, split_by: str | None = None):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.split_by = [split_by] if split_by else []
 
     @property
     def data_root(self) -> str:
@@ -50,9 +53,11 @@ class BatchLog:
     def append(self, df: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         folder = os.path.join(self.data_root, f"batch_id={batch_id}", f"attempt={attempt}")
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumns(
-            {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
-        ).write.mode("errorifexists").parquet(folder)
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if self.split_by:
+            # One file per value and task; large values are split by adaptive execution.
+            rows = rows.hint("rebalance", *self.split_by)
+        rows.write.mode("errorifexists").partitionBy(*self.split_by).parquet(folder)
         marker = self.spark.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self.commit_root)
 
@@ -69,7 +74,7 @@ class BatchLog:
         full = T.StructType(self.schema.fields + COMMIT_SCHEMA.fields)
         if commits is None:
             return self.spark.createDataFrame([], full)
-        data = self.spark.read.schema(full).option("recursiveFileLookup", "true").parquet(self.data_root)
+        data = self.spark.read.schema(full).parquet(self.data_root)
         return data.join(commits, ["batch_id", "attempt"], "left_semi")
 
     @property
@@ -96,35 +101,35 @@ class BatchLog:
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         return self.spark.read.schema(full).parquet(folder), upto
 
-    def _latest_rows(self, keys: list[str]) -> DataFrame:
+    def _latest_rows(self, keys: list[str], upto_batch: int | None = None) -> DataFrame:
         base, upto = self._newest_snapshot()
         newer = self.committed().filter(F.col("batch_id") > upto).select(
             *[f.name for f in self.schema.fields], "batch_id"
         )
+        if upto_batch is not None:
+            newer = newer.filter(F.col("batch_id") <= upto_batch)
         rows = newer if base is None else base.unionByName(newer)
         w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
         return rows.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n")
 
-    def latest(self, keys: list[str]) -> DataFrame:
-        """The last committed row of each key (update-mode outputs carry full values)."""
-        return self._latest_rows(keys).select(*[f.name for f in self.schema.fields])
+    def latest(self, keys: list[str], only: Column | None = None) -> DataFrame:
+        """The last committed row of each key (update-mode outputs carry full values).
+
+        ``only`` restricts the keys to be read.
+        """
+        rows = self._latest_rows(keys).select(*[f.name for f in self.schema.fields])
+        return rows if only is None else rows.filter(only)
 
     def last_snapshot_batch(self) -> int:
         return self._newest_snapshot()[1]
 
     def compact(self, keys: list[str], upto_batch: int) -> None:
         """Write the latest row of every key as of ``upto_batch`` as a new snapshot."""
-        base, upto = self._newest_snapshot()
-        if upto >= upto_batch:
+        if self.last_snapshot_batch() >= upto_batch:
             return
-        newer = self.committed().filter((F.col("batch_id") > upto) & (F.col("batch_id") <= upto_batch)).select(
-            *[f.name for f in self.schema.fields], "batch_id"
-        )
-        rows = newer if base is None else base.unionByName(newer)
-        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-        snap = rows.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") == 1).drop("__n")
+        snap = self._latest_rows(keys, upto_batch)
         attempt = uuid.uuid4().hex
         folder = os.path.join(self.snapshot_root, f"upto_batch={upto_batch}", f"attempt={attempt}")
-        snap.write.mode("errorifexists").parquet(folder)
+        snap.write.mode("errorifexists").partitionBy(*self.split_by).parquet(folder)
         marker = self.spark.createDataFrame([(int(upto_batch), attempt)], SNAPSHOT_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self.snapshot_commit_root)

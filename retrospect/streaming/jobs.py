@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from retrospect.plans import students as S
 from retrospect.plans.enrolments import held_sessions
 from retrospect.sources import SOURCE_SCHEMAS, Sources, read_table
 from retrospect.sources.schemas import REGISTRATION_FEED, STUDENT_PROFILE_COLUMNS
-from retrospect.sources.sinks import fresh_folder, overwrite_partitions, work_dir
+from retrospect.sources.sinks import ensure_table, fresh_folder, overwrite_partitions, work_dir
 from retrospect.streaming.batchlog import BatchLog
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,9 +60,22 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
 COMPACT_EVERY = 50  # micro-batches between snapshots of an update log
 
 
-def _update_into_log(agg: DataFrame, log: BatchLog, checkpoint: str, keys: list[str]) -> None:
+def _branches(batch: DataFrame) -> list[str]:
+    """The branches a batch has rows of; a school system has few."""
+    return [r.city_id for r in batch.select("city_id").where("city_id is not null").distinct().collect()]
+
+
+def _update_into_log(
+    agg: DataFrame, log: BatchLog, checkpoint: str, keys: list[str], upsert: Callable[[list[str]], None] | None = None
+) -> None:
+    """Run ``agg`` into ``log``; ``upsert`` is called with the branches that each batch has changed."""
+
     def handle(df: DataFrame, batch_id: int) -> None:
         log.append(df, batch_id)
+        if upsert is not None:
+            changed = _branches(log.committed().where(F.col("batch_id") == batch_id))
+            if changed:
+                upsert(changed)
         if batch_id - log.last_snapshot_batch() >= COMPACT_EVERY:
             log.compact(keys, batch_id)
 
@@ -143,13 +157,14 @@ STUDENT_STATS_SCHEMA = T.StructType([
 
 
 def student_statistics_stream(
-    spark: SparkSession, registrations: DataFrame, refunds: DataFrame, src: Sources, cfg: ReportConfig, folder: str
+    spark: SparkSession, registrations: DataFrame, refunds: DataFrame, src: Sources, cfg: ReportConfig, folder: str, target: str
 ) -> DataFrame:
     """Per-student attended sessions kept current as enrolments and withdrawals arrive.
 
-    Incoming rows meet the class and session tables as stream-static joins;
-    only per-student counts are kept as state, and each batch's changed
-    students are upserted into the output log.
+    Incoming rows meet one row per class, which lists its held sessions, so the
+    stream never multiplies enrolments by sessions.  Only per-student counts are
+    kept as state.  Each batch's changed students go to a log and from there
+    into the table ``target``, whose partitions of their branches are replaced.
     """
     c = cfg
     reg_src = src.replace(registrations=registrations, refunds=refunds)
@@ -161,17 +176,21 @@ def student_statistics_stream(
         "city_id", "stu_id", F.col("rc_cla_id").alias("cla_id"), "cuc_start_no", "cuc_end_no", F.lit(True).alias("bounded")
     )
     spans = paid.unionByName(gone)
-    s = held_sessions(src, c.as_of).select(F.col("city_id").alias("s_city"), F.col("cla_id").alias("s_cla"), "cuc_no")
-    cond = (
-        (spans["city_id"] == s["s_city"]) & (spans["cla_id"] == s["s_cla"])
-        & (s["cuc_no"] >= spans["cuc_start_no"])
-        & (~spans["bounded"] | (s["cuc_no"] <= spans["cuc_end_no"]))
-    )
-    att = spans.join(s, cond, "inner")
-    agg = att.groupBy("city_id", "stu_id").agg(F.count(F.lit(1)).alias("sessions"))
-    log = BatchLog(spark, os.path.join(folder, "out"), STUDENT_STATS_SCHEMA)
-    _update_into_log(agg, log, os.path.join(folder, "checkpoint"), ["city_id", "stu_id"])
-    return log.latest(["city_id", "stu_id"]).select(
+    # A class has few sessions, so the list of their ordinals is short.
+    held = held_sessions(src, c.as_of).groupBy("city_id", "cla_id").agg(F.collect_list("cuc_no").alias("held"))
+    within = lambda no: (no >= F.col("cuc_start_no")) & (~F.col("bounded") | (no <= F.col("cuc_end_no")))
+    attended = spans.join(held, ["city_id", "cla_id"]).withColumn("attended", F.size(F.filter("held", within))).where("attended > 0")
+    agg = attended.groupBy(*S.KS).agg(F.sum("attended").alias("sessions"))
+    log = BatchLog(spark, os.path.join(folder, "out"), STUDENT_STATS_SCHEMA, split_by="city_id")
+    ensure_table(spark, target, T.StructType(STUDENT_STATS_SCHEMA.fields[1:] + STUDENT_STATS_SCHEMA.fields[:1]),
+                 os.path.join(folder, "table"), ["city_id"])
+
+    def upsert(branches: list[str]) -> None:
+        rows = log.latest(S.KS, F.col("city_id").isin(branches))
+        overwrite_partitions(rows.select("stu_id", "sessions", "city_id"), target)
+
+    _update_into_log(agg, log, os.path.join(folder, "checkpoint"), S.KS, upsert)
+    return spark.table(target).select(
         "city_id", "stu_id",
         F.col("sessions").alias("stu_curriculum_amounts"),
         (F.col("sessions") * F.lit(c.student_handouts)).cast("bigint").alias("stu_handout_numbers"),
@@ -250,19 +269,18 @@ def profile_refresh(
     overwrites only those branches' partitions of the published table.  Ranks
     and effort are branch-wide, so a branch is always rebuilt whole.
     """
-    landing = BatchLog(spark, os.path.join(folder, "landing"), LANDING_SCHEMA)
+    landing = BatchLog(spark, os.path.join(folder, "landing"), LANDING_SCHEMA, split_by="city_id")
     P.ensure_student_target(spark, target, partitioned=True)
     ordered = [c for c in STUDENT_PROFILE_COLUMNS if c != "city_id"] + ["city_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landing.append(batch, batch_id)
         landed = landing.committed().filter(F.col("batch_id") <= batch_id)
-        changed = batch.select("city_id").distinct()
-        scoped = {n: _from_landing(landed, n).join(changed, "city_id", "left_semi") for n in FEED_TABLES}
-        for n in ("classes", "sessions", "teachers", "tutors"):
-            scoped[n] = getattr(static, n).join(changed, "city_id", "left_semi")
-        profile = S.student_profile(Sources(**scoped), cfg).select(*ordered)
-        overwrite_partitions(profile, target)
+        changed = _branches(landed.filter(F.col("batch_id") == batch_id))
+        if changed:
+            # Listed by value, the branches prune the landed files and reach the scans of the other tables.
+            src = P.restrict_to_branches(static.replace(**{n: _from_landing(landed, n) for n in FEED_TABLES}), changed)
+            overwrite_partitions(S.student_profile(src, cfg).select(*ordered), target)
 
     union = None
     for name in FEED_TABLES:
@@ -285,6 +303,11 @@ def _job(spark: SparkSession, folder: str | None, name: str, run: Callable[[str]
     return run(folder or job_folder(spark, name))
 
 
+def _live_table(name: str, folder: str) -> str:
+    """The table that a job keeps current, named by the job's folder so that a resumed job finds it."""
+    return f"retrospect_published.{name}_live_" + re.sub(r"\W", "_", os.path.basename(os.path.normpath(folder)))
+
+
 def stream_paid_enrolment_counts(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     return _job(spark, folder, "paid_enrolment_counts",
                 lambda f: paid_enrolment_counts(spark, stream_table(spark, source_dir, "registrations"), f))
@@ -309,7 +332,8 @@ def stream_student_statistics(spark: SparkSession, source_dir: str, as_of=None,
     cfg = ReportConfig() if as_of is None else ReportConfig(as_of=as_of)
     src = Sources.load(spark, source_dir)
     return _job(spark, folder, "student_statistics", lambda f: student_statistics_stream(
-        spark, stream_table(spark, source_dir, "registrations"), stream_table(spark, source_dir, "refunds"), src, cfg, f))
+        spark, stream_table(spark, source_dir, "registrations"), stream_table(spark, source_dir, "refunds"), src, cfg, f,
+        _live_table("student_statistics", f)))
 
 
 def stream_late_registration_watermark(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
@@ -323,7 +347,6 @@ def stream_profile_refresh(spark: SparkSession, source_dir: str, as_of=None, fol
     feeds = {n: stream_table(spark, source_dir, n) for n in FEED_TABLES}
 
     def run(folder: str) -> DataFrame:
-        target = "retrospect_published.student_profile_live_" + os.path.basename(folder).replace("-", "_")
-        return profile_refresh(spark, feeds, static, cfg, folder, target)
+        return profile_refresh(spark, feeds, static, cfg, folder, _live_table("student_profile", folder))
 
     return _job(spark, folder, "profile_refresh", run)

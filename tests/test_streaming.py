@@ -7,11 +7,13 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from retrospect.config import ReportConfig
 from retrospect.plans import students as S
 from retrospect.sources import Sources
 from retrospect.streaming import jobs as J
+from retrospect.streaming.batchlog import BatchLog
 from tests.oracle import assert_same_bag, bag
 from retrospect.plans import analytics_sql as AQ
 
@@ -65,27 +67,32 @@ def test_registration_dedup_across_batches(spark, data_dir, feed_dir):
     assert_same_bag(out, source, AQ.STREAM_REGISTRATION_DEDUP_SQL)
 
 
-def test_student_statistics_stream_matches_batch(spark, data_dir, feed_dir):
-    source = os.path.join(data_dir, "sf0.001")
-    _split(source, "registrations", 2, feed_dir, 2)
-    _split(source, "refunds", 2, feed_dir, 2)
+def test_student_statistics_stream_resumes_and_matches_batch(spark, data_dir, feed_dir):
+    source, folder = os.path.join(data_dir, "sf0.001"), _folder()
     src = Sources.load(spark, source)
-    out = J.student_statistics_stream(
-        spark, J.stream_table(spark, feed_dir, "registrations", 1), J.stream_table(spark, feed_dir, "refunds", 1),
-        src, ReportConfig(), _folder(),
-    )
+    target = "retrospect_test.live_statistics_" + os.path.basename(folder).replace("-", "_")
+    for files in (1, 2):  # the second half arrives while the job is stopped
+        _split(source, "registrations", 2, feed_dir, files)
+        _split(source, "refunds", 2, feed_dir, files)
+        out = J.student_statistics_stream(
+            spark, J.stream_table(spark, feed_dir, "registrations", 1), J.stream_table(spark, feed_dir, "refunds", 1),
+            src, ReportConfig(), folder, target,
+        )
+        # A new session knows no tables and finds what earlier ones wrote.
+        if files == 1:
+            spark.sql(f"DROP TABLE {target}")
     assert bag(out.collect()) == bag(S.student_statistics(src).collect())
 
 
 def test_profile_refresh_stream_matches_batch(spark, data_dir, feed_dir):
-    source = os.path.join(data_dir, "sf0.001")
-    for name in J.FEED_TABLES:
-        _split(source, name, 2, feed_dir, 2)
+    source, folder = os.path.join(data_dir, "sf0.001"), _folder()
     src = Sources.load(spark, source)
-    feeds = {n: J.stream_table(spark, feed_dir, n, 1) for n in J.FEED_TABLES}
-    folder = _folder()
     target = "retrospect_test.live_profile_" + os.path.basename(folder).replace("-", "_")
-    out = J.profile_refresh(spark, feeds, src, ReportConfig(), folder, target)
+    for files in (1, 2):
+        for name in J.FEED_TABLES:
+            _split(source, name, 2, feed_dir, files)
+        feeds = {n: J.stream_table(spark, feed_dir, n, 1) for n in J.FEED_TABLES}
+        out = J.profile_refresh(spark, feeds, src, ReportConfig(), folder, target)
     assert bag(out.collect()) == bag(S.student_profile(src).collect())
 
 
@@ -124,11 +131,18 @@ def test_entry_points_read_part_files_and_resume(spark, data_dir, feed_dir):
             assert_same_bag(stream(spark, feed_dir, folder=f"{folder}/{name}{k}"), source, sql)
 
 
-def test_batch_log_compaction_keeps_latest_rows(spark):
-    from pyspark.sql import types as T
+def test_batch_log_reads_only_the_files_of_wanted_values(spark):
+    log = BatchLog(spark, _folder(), T.StructType.fromDDL("city string, v long"), split_by="city")
+    log.append(spark.createDataFrame([("01", 1), ("2", 2), ("2", 3)], "city string, v long"), 0)
+    log.append(spark.createDataFrame([("3", 4)], "city string, v long"), 1)
+    log.append(spark.createDataFrame([], "city string, v long"), 2)
+    wanted = log.committed().where("city = '01'")
+    assert [(r.city, r.v, r.batch_id) for r in wanted.collect()] == [("01", 1, 0)]
+    plan = wanted._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(city" in plan
 
-    from retrospect.streaming.batchlog import BatchLog
 
+def test_batch_log_compaction_keeps_latest_rows(spark):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
     log = BatchLog(spark, _folder(), schema)
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), (None, 7)], [("b", 3), (None, 8)]]

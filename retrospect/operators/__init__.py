@@ -1,17 +1,16 @@
 """Schema-neutral DataFrame operators the reports are composed from."""
 
-from retrospect.operators.grouping import bag_union, distinct_union, ordered_struct
-from retrospect.operators.joins import interval_join, keys_equal
+from retrospect.operators.grouping import bag_union, distinct_union
+from retrospect.operators.joins import interval_join
 from retrospect.operators.ranking import (
     SortKey,
     asc,
     desc,
-    population_percent,
     rank_by_window,
     rank_within,
 )
 
 __all__ = [
     "SortKey", "asc", "bag_union", "desc", "distinct_union", "interval_join",
-    "keys_equal", "ordered_struct", "population_percent", "rank_by_window", "rank_within",
+    "rank_by_window", "rank_within",
 ]

@@ -1,22 +1,8 @@
-"""Grouped aggregates: earliest row per key, scaled counts, distinct unions."""
+"""Unions with and without repeated rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def ordered_struct(order: Sequence[Column], carried: Sequence[Column] = ()) -> Column:
-    """A struct whose ordering is the lexicographic order of ``order``.
-
-    Spark orders structs field by field with nulls first, so ``min`` of this
-    struct picks the row that sorts first under ascending, nulls-first keys;
-    ``carried`` fields ride along.  Used as a map-side-combinable replacement
-    for "row_number() = 1" over a sort.
-    """
-    return F.struct(*order, *carried)
+from pyspark.sql import DataFrame
 
 
 def bag_union(*frames: DataFrame) -> DataFrame:

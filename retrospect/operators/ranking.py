@@ -95,14 +95,3 @@ def rank_by_window(df: DataFrame, group: Sequence[str], order: Sequence[SortKey]
     """The plain window form of ``rank_within``; one task per group."""
     w = Window.partitionBy(*group).orderBy(*[o.order() for o in order])
     return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-
-
-def population_percent(rank: str | Column, population: str | Column) -> Column:
-    """Share of a population that a rank outranks, as published percentage text.
-
-    It is ``1 - rank / population`` (not ``percent_rank`` or ``cume_dist``), so a
-    rank beyond the population gives a negative share.
-    """
-    from retrospect.functions.expressions import percent_text
-
-    return percent_text(rank, population)

@@ -7,8 +7,8 @@ same student withdrew from the same class after it began, by the cutoff.
 The model is naive-Bayes log-odds over smoothed segment rates: for each
 feature value the withdrawal rate is shrunk toward the overall rate with
 ``prior_weight`` pseudo-examples, and a score adds each feature's log-odds lift
-to the overall log-odds.  Every rate is a grouped count, so training is a few
-aggregations whatever the data size, and scoring joins one small rate table
+to the overall log-odds.  Every rate is a grouped count, so training is one
+aggregation whatever the data size, and scoring joins one small rate table
 per feature.
 
 Current enrolments are paid registrations by the cutoff in started eligible
@@ -18,6 +18,7 @@ classes that have sessions left, with no after-start withdrawal by the cutoff.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from retrospect.config import DEFAULT_AS_OF, as_date
 from retrospect.plans.enrolments import after_start_withdrawals, live_students, paid_registrations, started_eligible_classes
 from retrospect.sources import Sources
+from retrospect.sources.sinks import work_dir
 
 FEATURES = ("city_id", "class_type", "term_id", "subj_id", "late_joiner", "tenure_band")
 
@@ -75,30 +77,36 @@ def _logit(p):
     return F.log(p / (F.lit(1.0) - p))
 
 
-def base_rate(examples: DataFrame) -> float:
+def feature_counts(examples: DataFrame) -> DataFrame:
+    """Examples (``n``) and withdrawals (``pos``) per value of each feature, in one aggregation."""
+    values = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])
+    return examples.select("label", F.inline(values)).groupBy("feature", "value").agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n"))
+
+
+def base_rate(counts: DataFrame) -> float:
     """Overall withdrawal rate with add-one smoothing (a single aggregated number)."""
-    row = examples.agg(((F.sum("label") + F.lit(1.0)) / (F.count(F.lit(1)) + F.lit(2.0))).alias("r")).collect()[0]
-    return float(row["r"])
+    # Every example has one value of the first feature.
+    row = counts.where(F.col("feature") == FEATURES[0]).agg(F.sum("pos").alias("pos"), F.sum("n").alias("n")).first()
+    return ((row.pos or 0) + 1.0) / ((row.n or 0) + 2.0)
 
 
-def feature_rates(examples: DataFrame, feature: str, base: float, prior_weight: float) -> DataFrame:
+def feature_rates(counts: DataFrame, feature: str, base: float, prior_weight: float) -> DataFrame:
     """Smoothed withdrawal rate per value of one feature: (value, rate)."""
-    per = examples.groupBy(feature).agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n"))
-    return per.select(
-        feature, ((F.col("pos") + F.lit(prior_weight * base)) / (F.col("n") + F.lit(prior_weight))).alias(f"rate_{feature}")
+    return counts.where(F.col("feature") == feature).select(
+        F.col("value").alias(feature), ((F.col("pos") + F.lit(prior_weight * base)) / (F.col("n") + F.lit(prior_weight))).alias(f"rate_{feature}")
     )
 
 
 def score(src: Sources, as_of: dt.date, horizon: dt.timedelta = dt.timedelta(days=365), prior_weight: float = 20.0) -> DataFrame:
     """Risk per current paid enrolment: (city_id, stu_id, cla_id, reg_time, risk)."""
-    examples = training_examples(src, as_of, horizon)
-    base = base_rate(examples)
-    current = current_enrolments(src, as_of)
+    work_dir(src.registrations.sparkSession)
+    counts = feature_counts(training_examples(src, as_of, horizon)).checkpoint()
+    base = base_rate(counts)
     base_logit = F.lit(float(_py_logit(base)))
     total = base_logit
-    scored = current
+    scored = current_enrolments(src, as_of)
     for f in FEATURES:
-        scored = scored.join(feature_rates(examples, f, base, prior_weight), [f], "left")
+        scored = scored.join(feature_rates(counts, f, base, prior_weight), [f], "left")
         rate = F.coalesce(F.col(f"rate_{f}"), F.lit(base))
         total = total + (_logit(rate) - base_logit)
     return scored.select(
@@ -108,8 +116,6 @@ def score(src: Sources, as_of: dt.date, horizon: dt.timedelta = dt.timedelta(day
 
 
 def _py_logit(p: float) -> float:
-    import math
-
     return math.log(p / (1.0 - p))
 
 

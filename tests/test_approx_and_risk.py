@@ -77,9 +77,9 @@ def test_risk_scores_cover_current_enrolments_and_rank_segments(spark, source_di
     going = {(r.city_id, r.cla_id) for r in src.sessions.where("cuc_date > '2018-01-08'").select("city_id", "cla_id").distinct().collect()}
     assert all((r["city_id"], r["cla_id"]) in going for r in rows)
     # Smoothed segment rates are proper probabilities.
-    examples = risk.training_examples(src, as_of, dt.timedelta(days=365))
-    base = risk.base_rate(examples)
-    rates = {r["class_type"]: r["rate_class_type"] for r in risk.feature_rates(examples, "class_type", base, 20.0).collect()}
+    counts = risk.feature_counts(risk.training_examples(src, as_of, dt.timedelta(days=365)))
+    base = risk.base_rate(counts)
+    rates = {r["class_type"]: r["rate_class_type"] for r in risk.feature_rates(counts, "class_type", base, 20.0).collect()}
     assert all(0.0 < v < 1.0 for v in rates.values())
 
 

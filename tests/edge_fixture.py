@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from retrospect.sources import SOURCE_SCHEMAS
+from retrospect.sources.schemas import CLASS_SEATS
 
 ARROW = {"string": pa.string(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us"), "date": pa.date32()}
 
@@ -129,13 +130,14 @@ def edge_rows() -> dict[str, list[tuple]]:
         ("2", "South", "u2", "Jo", None, ts("2016-01-01 00:00:00"), "0"),
         ("3", "West", "u3", "Kit", "011", ts("2017-01-01 00:00:00"), "0"),
     ]
-    return dict(students=students, registrations=registrations, refunds=refunds, classes=classes,
+    class_seats = [("1", "c1", 2), ("1", "c2", 0), ("1", "c3", None), ("2", "c1", 20), ("9", "never", 5)]
+    return dict(class_seats=class_seats, students=students, registrations=registrations, refunds=refunds, classes=classes,
                 sessions=sessions, teachers=teachers, tutors=tutors)
 
 
 def write_tables(folder: str, rows: dict[str, list[tuple]]) -> str:
     os.makedirs(folder, exist_ok=True)
-    for name, schema in SOURCE_SCHEMAS.items():
+    for name, schema in {**SOURCE_SCHEMAS, "class_seats": CLASS_SEATS}.items():
         fields = [(f.name, ARROW[f.dataType.simpleString()]) for f in schema.fields]
         arrow_schema = pa.schema(fields)
         cols = list(zip(*rows.get(name, []))) if rows.get(name) else [[] for _ in fields]

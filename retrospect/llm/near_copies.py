@@ -5,6 +5,8 @@
    Arrivals of a shingle form a Poisson process whose rate is its weight, so two
    signatures agree in a register with the probability Jaccard similarity.  A
    shingle is dropped once its next arrival comes after all registers are taken.
+   With equal weights that similarity is the Jaccard similarity of the sets, which step 4
+   verifies.  Texts that repeat shingles get a second signature, weighted by their counts.
 3. Documents that agree in a whole band of registers are candidates.  Each links to
    the smallest document of its band, which keeps the number of links
    linear, and connected candidates form a cluster.
@@ -62,6 +64,13 @@ def signatures(rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n: i
     return owner.reshape(n, registers)
 
 
+def _bands(rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the bands of each of ``n`` rows."""
+    found = signatures(rows, shingles, weights, n, BANDS * BAND)
+    ends = np.arange(BAND, found.size + 1, BAND)
+    return mix(span_hashes(found.ravel(), ends - BAND, ends) + np.tile(np.arange(BANDS, dtype=np.uint64), n)).reshape(n, BANDS)
+
+
 def _prints(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,12 +82,17 @@ def _prints(length: int):
                 starts = np.searchsorted(words.rows, kept)
                 whole = [span_hashes(h, starts, starts + counts[kept]).view(np.int64) for h in (hashes, mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))]
                 rows, shingles, times = _shingles(words, length)
-                found = signatures(rows, shingles, 1 + np.log(times), last - first, BANDS * BAND)[kept]
-                ends = np.arange(BAND, found.size + 1, BAND)
-                bands = span_hashes(found.ravel(), ends - BAND, ends) + np.tile(np.arange(BANDS, dtype=np.uint64), len(kept))
+                # Where nothing repeats, both signatures are the same.
+                repeating = np.unique(rows[times > 1])
+                again = np.isin(rows, repeating)
+                weighted = _bands(np.searchsorted(repeating, rows[again]), shingles[again], 1 + np.log(times[again]), len(repeating))
+                owners = np.concatenate([kept, repeating])
+                order = np.argsort(owners, kind="stable")
+                bands = np.concatenate([_bands(rows, shingles, np.ones(len(rows)), last - first)[kept], weighted])[order]
+                ends = BANDS * np.append(np.searchsorted(owners[order], kept), len(owners))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, last - first).take(pa.array(kept)), *map(pa.array, whole),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, BANDS * len(kept) + 1, BANDS), pa.int32()), pa.array(mix(bands).view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.ravel().view(np.int64))),
                 ], names=["id", "low", "high", "bands"])
 
     return run
@@ -143,7 +157,7 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, length: int = 5,
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     prints = texts.mapInArrow(_prints(length), "id long, low long, high long, bands array<long>").checkpoint()
     folded = prints.groupBy("low", "high").agg(F.min("id").alias("first"), F.any_value("bands").alias("bands"))
-    banded = folded.select("first", F.explode("bands").alias("band"))
+    banded = folded.select("first", F.explode(F.array_distinct("bands")).alias("band"))
     hubs = banded.groupBy("band").agg(F.min("first").alias("hub"), F.count("*").alias("n")).where("n > 1").select(F.col("band").alias("of"), "hub")
     clusters = components(banded.join(hubs, F.col("band") == F.col("of")).select("first", "hub")).checkpoint()
     # Blocks grow with the square root of the cluster, up to a size that one task can hold.

@@ -63,5 +63,15 @@ def test_groups_equal_direct_search(spark):
         assert {r.doc_id: r.class_id for r in group_near_copies(docs, block=block).collect()} == direct(sets, links)
 
 
+def test_copies_with_a_repeated_footer(spark):
+    # 66 runs of five words are shared, the footer adds 16: a similarity of 0.805.
+    rows = []
+    for i in range(60):
+        text, footer = " ".join(f"w{i}x{k}" for k in range(70)), " ".join(f"f{i}x{k}" for k in range(12))
+        rows += [(2 * i, text), (2 * i + 1, text + f" {footer}" * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in group_near_copies(docs).collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_empty_table(spark):
     assert group_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -17,21 +17,35 @@ from retrospect.llm.queries import toxicity_scores
 from retrospect.llm.substrings import remove_repeats
 from retrospect.sources.sinks import fresh_folder
 
+#: A number for each row between the first stage and the last, as ids may be missing or repeated.
+ROW = "corpus row"
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity is below one half."""
-    return toxicity_scores(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("toxic < 0.5").select(*docs.columns)
+    """Documents whose toxicity is below one half, numbered by ``ROW``."""
+    clean = toxicity_scores(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("toxic < 0.5").select(*docs.columns)
+    return clean.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each class of near copies."""
-    kept = group_near_copies(docs).where("doc_id = class_id").select(F.col("doc_id").alias("kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("kept"), "left_semi")
+    """The document with the smallest id of each class of near copies.
+
+    Repeated rows are near copies too, so one of them stays; texts without words are in no class and all stay.
+    ``ROW`` becomes the order of documents: the id, or for further texts with the same id a number above 2**62.
+    """
+    classes = group_near_copies(docs, id_col=ROW).withColumnRenamed(ROW, "member")
+    named = docs.select(F.col("doc_id").cast("long").alias("id"), F.col(ROW).alias("row")).join(classes, F.col("row") == F.col("member"))
+    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row")).alias("first")
+    kept = named.groupBy("class_id").agg(first).select("first.id", "first.row").checkpoint()
+    owners = kept.where("id is not null").groupBy("id").agg(F.min("row").alias("owner")).select(F.col("id").alias("place"), "owner")
+    placed = kept.join(owners, F.col("row") == F.col("owner"), "left").select(
+        F.col("row").alias("kept row"), F.coalesce("place", F.col("row") + F.lit(1 << 62)).alias("kept place"))
+    return docs.join(placed, F.col(ROW) == F.col("kept row")).withColumn(ROW, F.col("kept place")).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without passages of 13 words or more that an earlier one has."""
-    return remove_repeats(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return remove_repeats(docs, id_col=ROW).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def reject_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +55,8 @@ def reject_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix of sources takes, with the number of ``copies`` of each."""
-    taken = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken"), "copies")
-    return docs.join(taken, F.col("doc_id") == F.col("taken")).drop("taken")
+    taken = mix_sources(docs, id_col=ROW).where("copies > 0").select(F.col(ROW).alias("taken"), "copies")
+    return docs.join(taken, F.col(ROW) == F.col("taken")).drop("taken", ROW)
 
 
 STAGES = [

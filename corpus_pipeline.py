@@ -28,10 +28,10 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each class of near copies.
+    """The document with the smallest id of each class of near copies; one without an id stays if no other has one.
 
     Repeated rows are near copies too, so one of them stays; texts without words are in no class and all stay.
-    ``ROW`` becomes the order of documents: the id, or for further texts with the same id a number above 2**62.
+    ``ROW`` becomes the order of documents: the id, or where it is missing or taken a number above 2**62.
     """
     classes = group_near_copies(docs, id_col=ROW).withColumnRenamed(ROW, "member")
     named = docs.select(F.col("doc_id").cast("long").alias("id"), F.col(ROW).alias("row")).join(classes, F.col("row") == F.col("member"))

@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline on tables with repeated rows."""
+"""The stages of the corpus pipeline on tables with repeated rows and missing ids."""
 
 from __future__ import annotations
 
@@ -25,3 +25,10 @@ def test_repeated_rows_count_once(spark, tmp_path):
     # Id 1 has two texts, and 2 repeats one of them.
     rows = [(1, a)] * 4 + [(1, b), (2, a), (3, c), (3, c)]
     assert prepare(spark, tmp_path, rows) == [(1, a, 1), (1, b, 1), (3, c, 1)]
+
+
+def test_rows_without_an_id_stay(spark, tmp_path):
+    a, b, c, d, e = map(words, "abcde")
+    # The last one ends in a passage of a document that has an id.
+    rows = [(None, a), (None, a), (None, b), (None, c), (5, c), (7, d), (None, f"{e} {words('d', 15)}")]
+    assert prepare(spark, tmp_path, rows) == [(5, c, 1), (7, d, 1), (None, a, 1), (None, b, 1), (None, e, 1)]

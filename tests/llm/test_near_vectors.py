@@ -32,6 +32,23 @@ def test_equals_brute_force(spark):
         assert {r.vec_id: (r.n_links, r.component_id) for r in link_near_vectors(frame, **settings).collect()} == wanted
 
 
+def test_vectors_of_several_lengths(spark):
+    # Lengths 2, 3 and 5; those of one length and label link, whichever length is the most common.
+    rng = np.random.default_rng(6)
+    rows, wanted = [], {}
+    for width, groups in ((3, 1), (5, 40), (2, 1)):
+        for _ in range(groups):
+            first, centre = len(rows), rng.normal(size=width)
+            for k in range(3):
+                rows.append((first + k, (centre * (k + 1) + 1e-4 * k).tolist(), first))
+                wanted[first + k] = (2, first)
+    rows += [(1000, [1.0, 0.0], 7), (1001, [1.0, 0.0, 0.0], 7)]
+    wanted |= {1000: (0, 1000), 1001: (0, 1001)}
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(3)
+    for settings in ({}, {"sample": 1}, {"list_rows": 20, "block": 2}):
+        assert {r.vec_id: (r.n_links, r.component_id) for r in link_near_vectors(frame, **settings).collect()} == wanted
+
+
 def test_nothing_to_link(spark):
     frame = spark.createDataFrame([(1, None, 2)], "vec_id long, embedding array<float>, label int")
     assert [tuple(r) for r in link_near_vectors(frame).collect()] == [(1, 0, 1)]

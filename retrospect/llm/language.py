@@ -26,15 +26,21 @@ SCALE = 30.0
 
 
 def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed features of each row, pairs and triples in turn at each character, and where rows start in them."""
-    # The dotted capital I is the one letter whose lower case has two characters.
-    text = data.tobytes().decode("utf-8", "replace").replace("\u0130", "i").lower()
+    """Hashed features of each row, pairs and triples in turn at each character, and where rows start in them.
+
+    Beyond the end of its row a pair or triple has zeros.
+    """
+    # The dotted capital I is the one letter whose lower case has two characters, and that of sigma depends on what follows.
+    text = data.tobytes().decode("utf-8", "replace").replace("\u0130", "i").replace("\u03a3", "\u03c3").lower()
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     heads = np.cumsum((data & 0xC0) != 0x80)
     at = np.concatenate([[0], heads])[offsets]
-    last = np.append(points, [0, 0]).astype(np.uint32)
-    pairs = last[:-2] * np.uint32(0x9E3779B1) + last[1:-1] * np.uint32(0x85EBCA77)
-    triples = pairs * np.uint32(0xC2B2AE3D) + last[2:] * np.uint32(0x27D4EB2F)
+    second, third = (np.append(points[k:], np.zeros(min(k, len(points)), np.uint32)) for k in (1, 2))
+    ends = at[1:][at[1:] > 0]
+    second[ends - 1] = third[ends - 1] = 0
+    third[np.maximum(ends - 2, 0)] = 0
+    pairs = points * np.uint32(0x9E3779B1) + second * np.uint32(0x85EBCA77)
+    triples = pairs * np.uint32(0xC2B2AE3D) + third * np.uint32(0x27D4EB2F)
     both = np.empty((len(points), 2), np.uint32)
     both[:, 0] = (pairs ^ (pairs >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - BITS)
     both[:, 1] = (triples ^ (triples >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - BITS)

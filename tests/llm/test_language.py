@@ -42,5 +42,7 @@ def test_features_do_not_depend_on_neighbouring_rows():
         return [found[a:b].tolist() for a, b in zip(at[:-1], at[1:])]
 
     # A dotted capital I, whose lower case is longer, after a text in capitals.
-    assert features(["ABC.", "İX."])[0][:4] == features(["abc."])[0][:4]
+    assert features(["ABC.", "İX."])[0] == features(["abc."])[0]
+    texts = ["", "a", "", "bc", "ΟΔΟΣ", "x", "Def", ""]
+    assert features(texts) == [features([t])[0] for t in texts]
     assert [len(f) for f in features(["ABC.", "İX."])] == [8, 6]

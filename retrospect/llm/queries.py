@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retrospect.llm import contamination, language, mixing, near_copies, near_vectors, substrings, tokens, toxicity, warc
+from retrospect.llm import contamination, encoding, hard_negatives, language, mixing, near_copies, near_vectors, substrings, tokens, toxicity, vector_codes, warc
 from retrospect.sources.sinks import fresh_folder
 
 
@@ -84,3 +84,29 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document and whether a corpus should reject it."""
     scores = toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ["doc_id"])
     return scores.withColumn("rejected", F.col("toxic") >= 0.5)
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """The four-byte code of each embedding and the error that it leaves, also summed over the embeddings of a label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    coded = coded.checkpoint()
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of each document and the text that they decode to."""
+    encoder = encoding.read_encoder()
+    encoded = encoding.encode_texts(_table(spark, folder, "documents"), encoder, keep=["doc_id"])
+    decoded = encoding.decode_ids(encoded, encoder)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh has its label moved on by one, as if it were mislabelled."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -25,42 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from retrospect.llm.frames import add_columns
+from retrospect.llm.pieces import Splitter, token_bytes
 from retrospect.llm.text import blocks, span_hashes_of_bytes
 
-OTHER, LETTER, NUMBER, SPACE = range(4)
 MOST_STATES, MOST_PIECES = 250_000, 500_000
 
 
-def _byte_letters() -> dict[str, int]:
-    """Byte-level tokenizer files write visible Latin-1 bytes as themselves and the other bytes as U+0100 onwards."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-
-
-def _character_kinds(path: str) -> np.ndarray:
-    """Which characters the tokenizer takes for letters, numbers and white space, asked of its own splitter."""
-    from tokenizers import Tokenizer
-
-    split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
-    kinds = np.zeros(0x110000, np.uint8)
-    groups: dict[str, list[int]] = {}
-    for c in range(0x110000):
-        groups.setdefault(unicodedata.category(chr(c))[0], []).append(c)
-    for kind, neighbour, major in ((LETTER, "a", "LM"), (NUMBER, "1", "N"), (SPACE, None, "ZC")):
-        for c in (c for m in major for c in groups.get(m, ()) if not 0xD800 <= c < 0xF900 and unicodedata.category(chr(c)) != "Cn"):
-            # A letter stays with a letter; white space before a full stop and after one is cut off.
-            if len(split(neighbour + chr(c))) == 1 if neighbour else len(split("." + chr(c))) == 2 and len(split("a" + chr(c))) == 2:
-                kinds[c] = kind
-    return kinds
-
-
 class Transducer:
     """Token counts of pieces under a byte-pair vocabulary.  Memory is bounded: full tables are emptied and grow anew."""
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], tokens: list[bytes], kinds: np.ndarray, special: list[str]):
+    def __init__(self, merges: list[tuple[bytes, bytes]], tokens: list[bytes], splitter: Splitter):
         self.rank = {pair: i for i, pair in enumerate(merges)}
-        self.tokens, self.kinds, self.special = tokens, kinds, [s.encode() for s in special]
+        self.tokens, self.splitter = tokens, splitter
         self.tree: list[dict[int, int]] | None = None
 
     def __getstate__(self) -> dict:
@@ -78,10 +53,17 @@ class Transducer:
                         self.ends.append(None)
                     at = self.tree[at][b]
                 self.ends[at] = token
-            self.known: dict[int, int] = {}
+            self._forget()
         start = ((0, None, 0),)
         self.states, self.numbers, self.steps, self.apart = [start], {start: 0}, {}, {}
 
+    def _forget(self) -> None:
+        """Remember no pieces but the special strings, which are one token each."""
+        self.known = {}
+        for special in self.splitter.special:
+            text = np.frombuffer(special, np.uint8)
+            self.known[int(span_hashes_of_bytes(text, np.array([0]), np.array([len(text)]))[0])] = 1
+
     def _merged(self, piece: bytes) -> list[bytes]:
         parts = [piece[i : i + 1] for i in range(len(piece))]
         while len(parts) > 1:
@@ -127,47 +109,6 @@ class Transducer:
             total += added
         return total
 
-    def _segments(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row offsets with a cut before and after every special string, and which of these cuts start one."""
-        text, found, at = data.tobytes(), [], 0
-        for special in self.special:
-            at = text.find(special)
-            while at >= 0:
-                if np.searchsorted(offsets, at, "right") == np.searchsorted(offsets, at + len(special), "left"):
-                    found.append((at, at + len(special)))
-                at = text.find(special, at + len(special))
-        cuts = np.union1d(offsets, np.array(found, np.int64).ravel()).astype(np.int64)
-        return cuts, np.array(sorted(a for a, _ in found), np.int64)
-
-    def _piece_starts(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """Bytes at which the splitter begins a piece; ``cuts`` always do."""
-        points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-        places = np.flatnonzero((data & 0xC0) != 0x80)
-        first = np.zeros(len(points) + 1, bool)
-        first[np.searchsorted(places, cuts)] = True
-        kind = self.kinds[points]
-        space, blank = kind == SPACE, points == 0x20
-        change = first[:-1].copy()
-        change[1:] |= kind[1:] != kind[:-1]
-        # Of white space before other text, the last character stands alone or, if a blank, joins that text.
-        before_text = np.zeros(len(points), bool)
-        before_text[:-1] = space[:-1] & ~space[1:] & ~first[1:-1]
-        joined = np.zeros(len(points), bool)
-        joined[1:] = before_text[:-1] & blank[:-1]
-        starts = (change & ~joined) | before_text
-        # 's 't 'm 'd 're 've 'll at the start of a piece are pieces.
-        near = np.append(points, [0, 0, 0])
-        quotes = np.flatnonzero(starts & (points == 0x27))
-        one, two = near[quotes + 1], near[quotes + 2]
-        short = np.isin(one, [ord(c) for c in "stmd"]) & ~first[np.minimum(quotes + 1, len(points))]
-        long = ((one == ord("r")) | (one == ord("v"))) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
-        long &= ~first[np.minimum(quotes + 1, len(points))] & ~first[np.minimum(quotes + 2, len(points))]
-        for which, n in ((short, 2), (long, 3)):
-            starts[quotes[which] + 1] = False
-            after = quotes[which] + n
-            starts[after[after < len(points)]] = True
-        return places[starts]
-
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text."""
         if self.tree is None:
@@ -177,21 +118,16 @@ class Transducer:
             if not len(data):
                 out.append(np.zeros(len(offsets) - 1, np.int64))
                 continue
-            cuts, special = self._segments(data, offsets)
-            starts = self._piece_starts(data, cuts)
+            starts = self.splitter.starts(data, offsets)
             ends = np.append(starts[1:], len(data))
             ids, first, which = np.unique(span_hashes_of_bytes(data, starts, ends), return_index=True, return_inverse=True)
             if len(self.known) > MOST_PIECES:
-                self.known = {}
+                self._forget()
             numbers = [self.known.get(h) for h in ids.tolist()]
             for i, n in enumerate(numbers):
                 if n is None:
                     numbers[i] = self.known[int(ids[i])] = self.count(data[starts[first[i]] : ends[first[i]]].tobytes())
             tokens = np.array(numbers, np.int64)[which]
-            for a in special:  # one token, whatever its pieces
-                a, b = np.searchsorted(starts, [a, cuts[np.searchsorted(cuts, a) + 1]])
-                tokens[a:b] = 0
-                tokens[a] = 1
             running = np.concatenate([[0], np.cumsum(tokens)])
             out.append(np.diff(running[np.searchsorted(starts, offsets)]))
         return np.concatenate([np.zeros(0, np.int64), *out])
@@ -200,15 +136,11 @@ class Transducer:
 def compile_tokenizer(path: str) -> Transducer:
     """Read a byte-level byte-pair tokenizer file (JSON)."""
     with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    split, model = spec.get("pre_tokenizer") or {}, spec["model"]
-    if model["type"] != "BPE" or split.get("type") != "ByteLevel" or not split.get("use_regex", True) or split.get("add_prefix_space") or spec.get("normalizer"):
-        raise ValueError(f"{path} is not a plain byte-level byte-pair tokenizer")
-    letters = _byte_letters()
-    special = [t["content"] for t in spec.get("added_tokens", ())]
-    to_bytes = lambda s: bytes(letters[c] for c in s)
-    merges = [tuple(map(to_bytes, m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
-    return Transducer(merges, [to_bytes(t) for t in model["vocab"] if t not in special], _character_kinds(path), special)
+        text = f.read()
+    splitter, model = Splitter(text), json.loads(text)["model"]
+    special = {s.decode() for s in splitter.special}
+    merges = [tuple(map(token_bytes, m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
+    return Transducer(merges, [token_bytes(t) for t in model["vocab"] if t not in special], splitter)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

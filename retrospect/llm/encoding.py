@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -25,8 +26,10 @@ from retrospect.llm.text import blocks, span_hashes_of_bytes
 
 #: Bytes that the rolling hash covers, mean bytes from cut to cut, and the least.
 HASHED, MEAN_CHUNK, LEAST_CHUNK = 24, 1024, 256
-#: Bytes of chunks to remember in a task.
-REMEMBERED = 48 << 20
+#: Bytes of chunks and number of pieces to remember in a task.
+REMEMBERED, MOST_PIECES = 12 << 20, 250_000
+#: Bytes of texts to encode at a time.
+BLOCK = 512 << 10
 #: Characters after a piece that can decide where it ends: an apostrophe with two letters, or what follows white space.
 LOOKED_AHEAD = 4
 
@@ -61,16 +64,16 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known: dict[bytes, Encoded] = {}
-        self.pieces: dict[int, np.ndarray] = {}
+        self.pieces: dict[int, bytes] = {}  # 32-bit ids
         self.size = 0
 
-    def _encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         if self.library is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
             from tokenizers import Tokenizer
 
             self.library = Tokenizer.from_str(self.spec)
-        return [np.array(e.ids, np.int32) for e in self.library.encode_batch(pieces, add_special_tokens=False)]
+        return [array("i", e.ids).tobytes() for e in self.library.encode_batch(pieces, add_special_tokens=False)]
 
     def _learn(self, texts: Iterable[bytes]) -> None:
         """Encode texts that are not known yet, each different piece of them once."""
@@ -84,16 +87,17 @@ class Encoder:
         hashes, first, which = np.unique(span_hashes_of_bytes(data, starts, ends), return_index=True, return_inverse=True)
         hashes = hashes.tolist()
         new = [i for i, h in enumerate(hashes) if h not in self.pieces]
-        self.pieces.update(zip([hashes[i] for i in new], self._encode_pieces([data[starts[first[i]] : ends[first[i]]].tobytes().decode() for i in new])))
+        whole, begin, end = data.tobytes(), starts[first[new]].tolist(), ends[first[new]].tolist()
+        self.pieces.update(zip([hashes[i] for i in new], self._encode_pieces([whole[a:b].decode() for a, b in zip(begin, end)])))
         pieces = [self.pieces[h] for h in hashes]
-        sizes = np.array([len(p) for p in pieces])
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         begins = np.cumsum(sizes) - sizes
         counts = sizes[which]
         at = np.concatenate([[0], np.cumsum(counts)])
-        ids = np.concatenate(pieces)[np.repeat(begins[which] - at[:-1], counts) + np.arange(at[-1])]
+        ids = np.frombuffer(b"".join(pieces), np.int32)[np.repeat(begins[which] - at[:-1], counts) + np.arange(at[-1])]
         bounds = np.searchsorted(starts, offsets)
         for text, offset, a, b in zip(texts, offsets.tolist(), bounds.tolist(), bounds[1:].tolist()):
-            self.known[text] = Encoded(ids[at[a] : at[b]].copy(), starts[a:b] - offset, at[a:b] - at[a])
+            self.known[text] = Encoded(ids[at[a] : at[b]].copy(), (starts[a:b] - offset).astype(np.int32), (at[a:b] - at[a]).astype(np.int32))
         self.size += len(data)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
@@ -165,8 +169,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; null is empty."""
         rows = []
-        for _, _, block, offsets in blocks(texts):
-            if self.size > REMEMBERED:
+        for _, _, block, offsets in blocks(texts, BLOCK):
+            if self.size > REMEMBERED or len(self.pieces) > MOST_PIECES:
                 self._forget()
             texts = [block[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
             cuts = self._cuts(block, offsets)
@@ -200,14 +204,23 @@ def read_encoder(path: str | None = None) -> Encoder:
         return Encoder(f.read())
 
 
-def encode_texts(docs: DataFrame, encoder: Encoder, text_col: str = "text", ids_col: str = "ids", keep: list[str] | None = None) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, encoder: Encoder, text_col: str = "text", ids_col: str = "ids", keep: list[str] | None = None, decoded_col: str | None = None
+) -> DataFrame:
     """Appends ``ids_col`` (array of ints, replacing a column of that name) to the columns ``keep``, by default all.
 
     The ids are those that the tokenizer gives for each whole text without any added ones; strings of special tokens in a text become these tokens.
-    Null and empty texts have no ids.  Repeated rows each get their ids.
+    Null and empty texts have no ids.  Repeated rows each get their ids.  ``decoded_col``, if given, is what the ids decode to, for
+    checks in the same pass.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    return add_columns(docs, [text_col], {ids_col: T.ArrayType(T.IntegerType())}, lambda texts: [shared.value.encode(texts)], keep)
+    added = {ids_col: T.ArrayType(T.IntegerType())} | ({decoded_col: T.StringType()} if decoded_col else {})
+
+    def work(texts: pa.Array) -> list[pa.Array]:
+        ids = shared.value.encode(texts)
+        return [ids, shared.value.decode(ids)] if decoded_col else [ids]
+
+    return add_columns(docs, [text_col], added, work, keep)
 
 
 def decode_ids(rows: DataFrame, encoder: Encoder, ids_col: str = "ids", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

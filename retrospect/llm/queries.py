@@ -98,11 +98,9 @@ def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of each document and the text that they decode to."""
-    encoder = encoding.read_encoder()
-    encoded = encoding.encode_texts(_table(spark, folder, "documents"), encoder, keep=["doc_id"])
-    decoded = encoding.decode_ids(encoded, encoder)
+    encoded = encoding.encode_texts(_table(spark, folder, "documents"), encoding.read_encoder(), keep=["doc_id"], decoded_col="decoded")
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:

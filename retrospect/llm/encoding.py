@@ -27,9 +27,9 @@ from retrospect.llm.text import blocks, span_hashes_of_bytes
 #: Bytes that the rolling hash covers, mean bytes from cut to cut, and the least.
 HASHED, MEAN_CHUNK, LEAST_CHUNK = 24, 1024, 256
 #: Bytes of chunks and number of pieces to remember in a task.
-REMEMBERED, MOST_PIECES = 12 << 20, 250_000
+REMEMBERED, MOST_PIECES = 16 << 20, 600_000
 #: Bytes of texts to encode at a time.
-BLOCK = 512 << 10
+BLOCK = 1 << 20
 #: Characters after a piece that can decide where it ends: an apostrophe with two letters, or what follows white space.
 LOOKED_AHEAD = 4
 
@@ -56,17 +56,13 @@ class Encoder:
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.data = np.frombuffer(b"".join(tokens), np.uint8)
         self.margin = 4 * LOOKED_AHEAD + max(map(len, self.splitter.special), default=0)
-        self._forget()
-        self.library = None
+        self.known: dict[bytes, Encoded] = {}
+        self.pieces: dict[int, bytes] = {}  # 32-bit ids
+        self.size, self.library = 0, None
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"library": None, "known": {}, "pieces": {}, "size": 0}
 
-    def _forget(self) -> None:
-        self.known: dict[bytes, Encoded] = {}
-        self.pieces: dict[int, bytes] = {}  # 32-bit ids
-        self.size = 0
-
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         if self.library is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -170,8 +166,10 @@ class Encoder:
         """A list of ids for each text; null is empty."""
         rows = []
         for _, _, block, offsets in blocks(texts, BLOCK):
-            if self.size > REMEMBERED or len(self.pieces) > MOST_PIECES:
-                self._forget()
+            if self.size > REMEMBERED:
+                self.known, self.size = {}, 0
+            if len(self.pieces) > MOST_PIECES:
+                self.pieces = {}
             texts = [block[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
             cuts = self._cuts(block, offsets)
             keys = [[t[a:b] for a, b in zip(c, c[1:]) if b > a] for t, c in zip(texts, cuts)]

@@ -1,7 +1,7 @@
 """Jobs that store stages and publish the profiles.
 
 * ``run_student_job`` / ``run_staff_job`` build a profile with every stage
-  stored as a table, then overwrite the published table by position and
+  stored as a table, then publish it as a new version of the published table and
   reconcile row counts.  A rerun after a stop rebuilds every stage in a new
   run folder, so no stale or half-written stage is ever read, and publishes
   only after all stages are complete.
@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -25,7 +26,6 @@ from retrospect.plans import students as S
 from retrospect.sources import Sources
 from retrospect.sources.schemas import (
     STAFF_PROFILE_COLUMNS,
-    STAFF_PROFILE_SCHEMA,
     STUDENT_PROFILE_COLUMNS,
     STUDENT_PROFILE_SCHEMA,
 )
@@ -33,10 +33,10 @@ from retrospect.sources.sinks import (
     StageWriter,
     overwrite_partitions,
     ensure_table,
-    publish_overwrite,
     quote,
     work_dir,
 )
+from retrospect.sources.versions import VersionedTable
 
 STUDENT_TARGET = "retrospect_published.student_profile"
 STAFF_TARGET = "retrospect_published.staff_profile"
@@ -67,10 +67,6 @@ def ensure_student_target(spark: SparkSession, table: str = STUDENT_TARGET, part
         ensure_table(spark, table, STUDENT_PROFILE_SCHEMA, published_location(spark, table))
 
 
-def ensure_staff_target(spark: SparkSession, table: str = STAFF_TARGET) -> None:
-    ensure_table(spark, table, STAFF_PROFILE_SCHEMA, published_location(spark, table))
-
-
 def _run_job(
     spark: SparkSession,
     build: Callable[[StageWriter], DataFrame],
@@ -78,6 +74,7 @@ def _run_job(
     target: str,
     columns: Sequence[str],
     profile: str,
+    as_of: dt.date,
     checks: dict[str, DataFrame] | None = None,
 ) -> PublishResult:
     stages = StageWriter(spark, stage_db)
@@ -85,7 +82,7 @@ def _run_job(
         stages.store(name, df)
     built = stages.store(f"{profile}_profile", build(stages).select(*columns))
     built_rows = built.count()
-    publish_overwrite(built, target)
+    VersionedTable(spark, target).publish(built, label=as_of.isoformat())
     published_rows = spark.table(target).count()
     return PublishResult(profile, built_rows, published_rows)
 
@@ -95,8 +92,8 @@ def run_student_job(
     stage_db: str = STUDENT_STAGE_DB,
 ) -> PublishResult:
     """Build the student profile with stored stages, publish it and reconcile counts."""
-    ensure_student_target(spark, target)
-    return _run_job(spark, lambda st: S.student_profile(src, cfg, st), stage_db, target, STUDENT_PROFILE_COLUMNS, "student")
+    c = cfg or ReportConfig()
+    return _run_job(spark, lambda st: S.student_profile(src, c, st), stage_db, target, STUDENT_PROFILE_COLUMNS, "student", c.as_of)
 
 
 def run_staff_job(
@@ -108,9 +105,9 @@ def run_staff_job(
     Staff keys used by both a teacher and a tutor are written to the
     ``staff_id_collisions`` quarantine table first; the profile leaves them out.
     """
-    ensure_staff_target(spark, target)
+    c = cfg or ReportConfig()
     return _run_job(
-        spark, lambda st: E.staff_profile(src, cfg, st), stage_db, target, STAFF_PROFILE_COLUMNS, "staff",
+        spark, lambda st: E.staff_profile(src, c, st), stage_db, target, STAFF_PROFILE_COLUMNS, "staff", c.as_of,
         checks={"staff_id_collisions": E.staff_id_collisions(src)},
     )
 

@@ -7,8 +7,8 @@ without such a folder cannot store anything and is told so.
 Nothing here deletes files itself.  Each run of a staged job writes its stage
 tables into a new run folder (so a rerun rebuilds every stage and can never
 read a stale or half-written stage from an earlier attempt); catalog entries
-are dropped and re-pointed.  Replacing the content of a published table is
-done by Spark's own ``INSERT OVERWRITE``.
+are dropped and re-pointed.  Published tables change by switching versions
+(``versions.py``), or partition by partition with Spark's ``INSERT OVERWRITE``.
 """
 
 from __future__ import annotations
@@ -42,14 +42,14 @@ def quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def _literal(path: str) -> str:
-    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
     """Create a catalog database whose default location is under the work folder."""
     location = os.path.join(work_dir(spark), "catalog", f"{database}.db")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION {text_literal(location)}")
 
 
 class StageWriter:
@@ -76,7 +76,7 @@ class StageWriter:
         df.write.mode("errorifexists").parquet(path)
         table = f"{self.database}.{name}"
         self.spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
-        self.spark.sql(f"CREATE TABLE {quote(table)} USING parquet LOCATION {_literal(path)}")
+        self.spark.sql(f"CREATE TABLE {quote(table)} USING parquet LOCATION {text_literal(path)}")
         self.written.append(name)
         return self.spark.read.parquet(path)
 
@@ -102,16 +102,11 @@ def ensure_table(
         spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {quote(table)} ({cols}) USING parquet{part} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE TABLE {quote(table)} ({cols}) USING parquet{part} LOCATION {text_literal(location)}")
     if partition_by:
         spark.catalog.recoverPartitions(table)
 
 
-def publish_overwrite(df: DataFrame, table: str) -> None:
-    """Replace all rows of an existing table with ``df``, matching columns by position."""
-    df.write.insertInto(table, overwrite=True)
-
-
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions of ``table`` that ``df`` has rows for.
 

@@ -256,7 +256,7 @@ def span_summaries(spans: DataFrame, sessions: DataFrame, by: Sequence[str] = ()
     )
 
 
-def _span_counts(src: Sources, c: ReportConfig) -> DataFrame:
+def span_counts(src: Sources, c: ReportConfig) -> DataFrame:
     """Enrolment rows per (student, class, span) by the cutoff, filtered before aggregating."""
     # The class type depends on the class alone, so grouping by it too does
     # not split groups.
@@ -363,7 +363,7 @@ def student_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame
     building it.
     """
     c = _cfg(cfg)
-    return _activity_from_counts(_span_counts(src, c), src, c)
+    return _activity_from_counts(span_counts(src, c), src, c)
 
 
 def with_class_attrs(activity: DataFrame, src: Sources, struct_col: str) -> DataFrame:
@@ -488,7 +488,7 @@ def student_profile(src: Sources, cfg: ReportConfig | None = None, stages: "Stag
         counts = counts_from_enrolment_spans(enrolled)
         modes_df = modes_from_enrolment_spans(enrolled, c)
     else:
-        counts = _span_counts(src, c)
+        counts = span_counts(src, c)
         modes_df = student_mode_code(src, c)
     activity = keep("student_activity", _activity_from_counts(counts, src, c))
     # Seniority has one row per live student, so it also gives the population.

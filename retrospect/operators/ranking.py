@@ -1,11 +1,12 @@
-"""Ordinals within large groups, without sorting a whole group in one task.
+"""Ordinals within groups of any size, without sorting a whole group in one task.
 
 A plain ``row_number().over(Window.partitionBy(branch))`` sends every row of a
 branch to one task; when one branch holds a third of the data that task is the
-whole job.  ``rank_within`` splits each group into ordered buckets (a coarse
-prefix of the sort order), counts the bucket sizes, turns them into running
-offsets on the small bucket table, and numbers rows inside each bucket.  The
-result equals the plain window's ``row_number`` for the same total order.
+whole job.  ``rank_within`` range-partitions the rows by group and full sort
+order instead, at borders that Spark samples, so every task gets about the same
+number of rows whatever the groups and however many rows share a key's
+first part.  A row's ordinal is its place in its range plus the rows
+of its group in earlier ranges.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retrospect.sources.sinks import work_dir
+
+#: Lower bits of ``monotonically_increasing_id`` that count the rows of a partition.
+PLACE_BITS = 33
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -44,51 +50,28 @@ def desc(c: str | Column, nulls_first: bool = False) -> SortKey:
     return SortKey(F.col(c) if isinstance(c, str) else c, True, nulls_first)
 
 
-def rank_within(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[SortKey],
-    buckets: Sequence[SortKey],
-    rank_col: str,
-) -> DataFrame:
-    """Add ``rank_col`` = 1, 2, ... within ``group`` in ``order``.
-
-    ``buckets`` must be a monotone coarsening of ``order``: sorting rows by the
-    bucket keys (same directions and null placement) never contradicts
-    sorting them by ``order``.  Typical buckets are the hour of a timestamp
-    key, or the leading key plus a short prefix of a text tie-breaker.
-    ``order`` should be a total order so that ranks are deterministic.
-
-    The rows are hash-partitioned once on (group, bucket) through non-null
-    surrogate keys, so the size aggregation, the offset join and the final
-    numbering all reuse that partitioning.
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[SortKey], rank_col: str) -> DataFrame:
+    """Add ``rank_col`` = 1, 2, ... within ``group`` in ``order``; nulls in ``group`` are a group of their own.
+
+    ``order`` should be a total order so that ranks are deterministic.  The
+    sorted rows are checkpointed in the session's shared work folder: ``df``
+    is computed once, and ranges cannot move between counting and numbering.
     """
-    names = [f"__bucket{i}" for i in range(len(buckets))]
-    keys = [*group, *names]
-    keyed = df.select("*", *[b.expr.alias(n) for b, n in zip(buckets, names)])
-    surrogates = []
-    for i, k in enumerate(keys):
-        keyed = keyed.withColumns({
-            f"__kn{i}": F.col(k).isNull(),
-            f"__kv{i}": F.coalesce(F.col(k).cast("string"), F.lit("")),
-        })
-        surrogates += [f"__kn{i}", f"__kv{i}"]
-    keyed = keyed.repartition(*surrogates)
-    sizes = keyed.groupBy(*surrogates, *keys).agg(F.count(F.lit(1)).alias("__size"))
-    preceding = (
-        Window.partitionBy(*group)
-        .orderBy(*[b.order(F.col(n)) for b, n in zip(buckets, names)])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = sizes.select(
-        *surrogates, F.coalesce(F.sum("__size").over(preceding), F.lit(0)).alias("__offset")
-    )
-    joined = keyed.join(offsets, surrogates, "inner")
-    within = Window.partitionBy(*surrogates).orderBy(*[o.order() for o in order])
-    ranked = joined.withColumn(
-        rank_col, (F.row_number().over(within) + F.col("__offset")).cast("int")
-    )
-    return ranked.drop(*names, *surrogates, "__offset")
+    work_dir(df.sparkSession)
+    keys = [F.col(g).asc_nulls_first() for g in group] + [o.order() for o in order]
+    # The number that Spark gives a row is its range, then its place in it.
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("__range", F.shiftright("__at", PLACE_BITS))
+    sizes = placed.groupBy("__range", *group).agg(F.count(F.lit(1)).alias("__size"), F.min("__at").alias("__first"))
+    before = Window.partitionBy(*group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("__size").over(before), F.lit(0)) - F.col("__first") + 1
+    names = [f"__group{i}" for i in range(len(group))]
+    offsets = sizes.select(F.col("__range").alias("__of"), *[F.col(g).alias(n) for g, n in zip(group, names)], offset.alias("__offset"))
+    same = F.col("__range") == F.col("__of")
+    for g, n in zip(group, names):
+        same = same & F.col(g).eqNullSafe(F.col(n))
+    ranked = placed.join(offsets, same).withColumn(rank_col, (F.col("__at") + F.col("__offset")).cast("int"))
+    return ranked.drop("__at", "__range", "__of", "__offset", *names)
 
 
 def rank_by_window(df: DataFrame, group: Sequence[str], order: Sequence[SortKey], rank_col: str) -> DataFrame:

@@ -253,14 +253,6 @@ def substitute_sessions(src: Sources, cfg: ReportConfig | None = None) -> DataFr
     ).select("city_id", "cla_id", "cuc_id", "cuc_no", "cuc_date", "session_tea_id", "class_tea_id")
 
 
-def session_headcount(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
-    """Derived attendance rows and distinct students per held session."""
-    att = S.student_attendance(src, _cfg(cfg))
-    return att.groupBy("city_id", "cla_id", "cuc_no").agg(
-        F.count(F.lit(1)).alias("headcount"), F.countDistinct("stu_id").alias("students")
-    )
-
-
 def class_enrolment_counts(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     """Per class: paid and after-start-withdrawal rows by the cutoff, and whether it is known and eligible."""
     c = _cfg(cfg)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retrospect.config import PAID, ReportConfig
 from retrospect.functions import clean_name, rounded_product
-from retrospect.operators import bag_union, interval_join
+from retrospect.plans import students as S
 from retrospect.plans.enrolments import eligible_classes_any_start, held_sessions, paid_registrations, started_eligible_classes
-from retrospect.plans.students import paid_session_span, refund_session_span
 from retrospect.sources import Sources
 
 LESSON_MINUTES = 156
@@ -50,19 +49,21 @@ def refund_reconciliation(src: Sources) -> DataFrame:
         status.alias("status"), F.coalesce(F.col("e.pay_flag") == PAID, F.lit(False)).alias("still_paid"))
 
 
-def _dated_attendance(src: Sources, c: ReportConfig) -> DataFrame:
-    """One row per attended session with its date, subject and teacher."""
-    held = held_sessions(src, c.as_of).select("city_id", "cla_id", "cuc_no", "cuc_date", "tea_id")
-    parts = []
-    for spans, cla, upper in ((paid_session_span(src, c), "cur_cla_id", None), (refund_session_span(src, c), "rc_cla_id", "cuc_end_no")):
-        met = interval_join(spans, held, [("city_id", "city_id"), (cla, "cla_id")], "cuc_no", "cuc_start_no", upper)
-        parts.append(met.select(spans["city_id"], spans["stu_id"], spans["subj_id"], held["tea_id"], held["cuc_date"]))
-    return bag_union(*parts)
+def _attended(src: Sources, c: ReportConfig, by: dict[str, Column]) -> DataFrame:
+    """The sessions that each student's spans cover, counted by class and by what ``by`` makes of a session.
+
+    Sessions are summed per span first, so no row is made for each student and session.
+    """
+    counts = S.span_counts(src, c)
+    held = held_sessions(src, c.as_of).withColumns(by)
+    covered = S.attended_spans(counts, S.span_summaries(counts, held, list(by)), ["enrolled.cla_id", *by])
+    return covered.select("city_id", "stu_id", "cla_id", *by, (F.col("copies") * F.col("span_sessions")).alias("n"))
 
 
 def student_retention_cohorts(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     """Students of each starting quarter who attend in each later quarter, per branch."""
-    quarters = _dated_attendance(src, cfg or ReportConfig()).select("city_id", "stu_id", F.trunc("cuc_date", "quarter").alias("quarter")).distinct()
+    attended = _attended(src, cfg or ReportConfig(), {"quarter": F.trunc("cuc_date", "quarter")})
+    quarters = attended.select("city_id", "stu_id", "quarter").distinct()
     # A student has few quarters, so they meet in one row.
     per = quarters.groupBy("city_id", "stu_id").agg(F.min("quarter").alias("cohort"), F.collect_list("quarter").alias("quarters"))
     later = per.select("city_id", "cohort", F.explode("quarters").alias("quarter"))
@@ -97,8 +98,9 @@ def student_year_recap(src: Sources, cfg: ReportConfig | None = None) -> DataFra
     """Lessons, hours, subjects and teachers of each student per calendar year, with the main subject and teacher."""
     c = cfg or ReportConfig()
     key = ["city_id", "stu_id", "year"]
-    rows = _dated_attendance(src, c).withColumn("year", F.year("cuc_date"))
-    per = rows.groupBy(*key, "subj_id", "tea_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = _attended(src, c, {"year": F.year("cuc_date"), "taught_by": F.col("tea_id")})
+    subjects = src.classes.select("city_id", "cla_id", "subj_id")
+    per = rows.join(subjects, ["city_id", "cla_id"]).groupBy(*key, "subj_id", F.col("taught_by").alias("tea_id")).agg(F.sum("n").alias("n"))
 
     def ranked(column: str) -> DataFrame:
         counts = per.filter(F.col(column).isNotNull()).groupBy(*key, column).agg(F.sum("n").alias("n"))

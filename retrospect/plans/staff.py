@@ -72,7 +72,6 @@ def seniority_of(staff: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         staff.withColumn("hire_day", F.to_date("create_time")),
         group=[*by, "city_id"],
         order=[asc("hire_day"), asc("emp_no"), asc("tea_id")],
-        buckets=[asc("hire_day")],
         rank_col="tea_city_rank",
     ).select(*by, "city_id", "tea_id", "tea_city_rank", "role")
 
@@ -234,7 +233,6 @@ def ranked_effort(activity: DataFrame, staff: DataFrame, branch: Sequence[str] =
         activity,
         group=branch,
         order=[desc("sessions"), asc("tea_id")],
-        buckets=[desc("sessions"), asc(F.substring("tea_id", 1, 2))],
         rank_col="effort_rank",
     )
     pop = staff.filter(F.col("role") == TEACHER).groupBy(*branch).agg(F.count(F.lit(1)).alias("population"))

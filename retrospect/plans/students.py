@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retrospect.config import ONLINE, ReportConfig
@@ -45,6 +45,8 @@ from retrospect.plans.enrolments import (
 from retrospect.sources import Sources
 
 KS = ["city_id", "stu_id"]
+# Beyond the ordinal of any session: the end of an enrolment that nobody broke off.
+LAST_ORDINAL = 2**31 - 2
 CLASS_ATTRS = ["venue_id", "venue_name", "subj_id", "subj_name", "class_type"]
 # Fields of an attended session in the order that decides "first": time (null
 # first), then class, ordinal and teacher; the rest are carried along.
@@ -94,9 +96,7 @@ def student_enrolments(src: Sources) -> DataFrame:
 def student_seniority(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     """Live students with cleaned name, sign-up order within (branch, branch name) and years since sign-up.
 
-    The order is sign-up time, then student id.  A branch larger than one
-    task's share is ranked in hourly sign-up buckets, so it is numbered by many
-    tasks.
+    The order is sign-up time, then student id.
     """
     c = _cfg(cfg)
     return seniority_of(live_students(src, c.as_of), c.as_of)
@@ -108,7 +108,6 @@ def seniority_of(live: DataFrame, as_of: dt.date | Column, by: Sequence[str] = (
         live,
         group=[*by, "city_id", "city_name"],
         order=[asc("create_time"), asc("stu_id")],
-        buckets=[asc(F.date_trunc("hour", F.col("create_time")))],
         rank_col="stu_city_rank",
     )
     return ranked.select(
@@ -199,6 +198,38 @@ def student_attendance(src: Sources, cfg: ReportConfig | None = None) -> DataFra
     return paid.unionByName(gone).select(*ATTENDANCE_COLUMNS)
 
 
+def covering_counts(spans: DataFrame, sessions: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """How much of ``counts`` covers each (city_id, cla_id, cuc_no) of ``sessions``; ordinals that nothing covers have no row.
+
+    ``spans`` has a class, its first and last covered ordinal (``start``, ``end``) and the amounts to count.  They are added where a
+    span starts and taken off after its end, and a running sum over the class gives what covers a session.  So the work
+    grows with spans plus sessions, not with their product.
+    """
+    key = ["city_id", "cla_id"]
+    step = lambda at, sign: F.struct(at.cast("long").alias("no"), *[(F.col(c) * sign).cast("long").alias(c) for c in counts])
+    steps = spans.select(*key, F.explode(F.array(step(F.col("start"), 1), step(F.col("end").cast("long") + 1, -1))).alias("s")).select(*key, "s.*", F.lit(0).alias("held"))
+    held = sessions.select(*key, F.col("cuc_no").cast("long").alias("no"), *[F.lit(0).cast("long").alias(c) for c in counts], F.lit(1).alias("held"))
+    # A class has few different ordinals, however many students it has.
+    points = steps.unionByName(held).groupBy(*key, "no").agg(*[F.sum(c).alias(c) for c in counts], F.sum("held").alias("held"))
+    so_far = Window.partitionBy(*key).orderBy("no").rowsBetween(Window.unboundedPreceding, 0)
+    covered = points.select(*key, F.col("no").cast("int").alias("cuc_no"), "held", *[F.sum(c).over(so_far).alias(c) for c in counts])
+    return covered.where((F.col("held") > 0) & (F.greatest(*counts, F.lit(0)) > 0))
+
+
+def session_headcount(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
+    """Attendance rows and distinct students of each held session, without building the attendance table."""
+    c = _cfg(cfg)
+    end = F.when(F.col("bounded"), F.col("cuc_end_no").cast("long")).otherwise(F.lit(LAST_ORDINAL))
+    spans = _all_spans(src, c).select(*KS, "cla_id", F.col("cuc_start_no").cast("long").alias("start"), end.alias("end")).where("start <= end")
+    # Of spans of one student in one class, each counts for what no earlier one covers, so a session meets a student once.
+    earlier = Window.partitionBy(*KS, "cla_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = spans.withColumn("start", F.greatest("start", F.max("end").over(earlier) + 1)).where("start <= end")
+    kinds = spans.withColumns({"enrolments": F.lit(1), "students": F.lit(0)}).unionByName(fresh.withColumns({"enrolments": F.lit(0), "students": F.lit(1)}))
+    summed = kinds.groupBy("city_id", "cla_id", "start", "end").agg(F.sum("enrolments").alias("enrolments"), F.sum("students").alias("students"))
+    counts = covering_counts(summed, held_sessions(src, c.as_of), ["enrolments", "students"])
+    return counts.select("city_id", "cla_id", "cuc_no", (F.col("enrolments") * F.col("held")).alias("headcount"), "students")
+
+
 # ---------------------------------------------------------------- span summaries
 
 
@@ -420,14 +451,11 @@ def ranked_effort(activity: DataFrame, population: DataFrame, branch: Sequence[s
     """Activity rows with rank by sessions (desc, ties by id) and effort text.
 
     Everyone attending is ranked; branches without a live population drop out.
-    Ranks are computed in (sessions, first two characters of the id) buckets,
-    which refine the order, so a hot branch is numbered by many tasks.
     """
     ranked = rank_within(
         activity,
         group=branch,
         order=[desc("sessions"), asc("stu_id")],
-        buckets=[desc("sessions"), asc(F.substring("stu_id", 1, 2))],
         rank_col="effort_rank",
     )
     return ranked.join(population, list(branch), "inner").withColumn(

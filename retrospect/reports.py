@@ -18,6 +18,7 @@ from retrospect.config import DEFAULT_AS_OF, ReportConfig, as_date, yearly_cutof
 from retrospect.plans import analytics as A
 from retrospect.plans import audits as Q
 from retrospect.plans import backfill as B
+from retrospect.plans import increments as N
 from retrospect.plans import publishing as P
 from retrospect.plans import recaps as K
 from retrospect.plans import staff as E
@@ -275,7 +276,7 @@ def substitute_sessions(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
 
 def session_headcount(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Derived attendance rows and distinct students per held session."""
-    return A.session_headcount(_src(spark, source_dir), _c(as_of))
+    return S.session_headcount(_src(spark, source_dir), _c(as_of))
 
 
 def class_enrolment_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -355,6 +356,13 @@ def refund_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing and inspection
 
+def student_profile_from_changes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
+    """The student profile by way of stored totals of an earlier cutoff ``since`` (a year before), and what came after them."""
+    src, day, stages = _src(spark, source_dir), _c(as_of).as_of, lambda: StageWriter(spark, "retrospect_student_totals")
+    earlier = N.student_totals(src, as_date(since) if since else day.replace(year=day.year - 1, day=min(day.day, 28))).stored(stages())
+    return N.student_profile_of(N.extend_totals(earlier, src, day).stored(stages()), src)
+
+
 def _published(spark: SparkSession, result: P.PublishResult, table: str, columns) -> DataFrame:
     if result.built_rows != result.published_rows:
         raise RuntimeError(

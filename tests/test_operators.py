@@ -20,17 +20,29 @@ def test_rank_within_equals_window_on_hot_group_with_ties(spark):
         rows.append((g, rng.randint(0, 12), f"{rng.randint(0, 99999):05d}-{i}"))
     df = spark.createDataFrame(rows, "g string, score int, id string")
     order = [desc("score"), asc("id")]
-    fast = rank_within(df, ["g"], order, [desc("score"), asc(F.substring("id", 1, 2))], "r")
+    fast = rank_within(df, ["g"], order, "r")
     plain = rank_by_window(df, ["g"], order, "r")
     assert bag(fast.collect()) == bag(plain.collect())
 
 
-def test_rank_within_timestamp_buckets(spark):
-    rows = [("1", f"2017-01-0{d} {h:02d}:{m:02d}:00", f"s{d}{h}{m}") for d in range(1, 4) for h in (0, 23) for m in (0, 5)]
-    df = spark.createDataFrame(rows, "city string, t string, id string").withColumn("t", F.to_timestamp("t"))
-    fast = rank_within(df, ["city"], [asc("t"), asc("id")], [asc(F.date_trunc("hour", F.col("t")))], "r")
-    plain = rank_by_window(df, ["city"], [asc("t"), asc("id")], "r")
-    assert bag(fast.collect()) == bag(plain.collect())
+def test_ranks_of_a_hot_group_with_one_score_and_one_prefix(spark):
+    # Neither the score nor the start of the id tells these rows apart.
+    n = 40_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 10 == 0, F.lit("small")).otherwise(F.lit("hot")).alias("g"), F.lit(3).alias("score"),
+        F.concat(F.lit("2017-same-prefix-"), F.lpad(F.xxhash64("id").cast("string"), 24, "0")).alias("id"))
+    ranked = rank_within(df, ["g"], [desc("score"), asc("id")], "r")
+    assert bag(ranked.collect()) == bag(rank_by_window(df, ["g"], [desc("score"), asc("id")], "r").collect())
+    keys = [F.col("g"), F.col("score").desc(), F.col("id")]
+    shares = sorted(r[1] for r in df.repartitionByRange(8, *keys).groupBy(F.spark_partition_id()).count().collect())
+    assert shares[-1] < 2 * shares[len(shares) // 2]
+    assert "SinglePartition" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ranks_of_few_rows_and_of_none(spark):
+    df = spark.createDataFrame([(None, 1), ("a", None), (None, None), ("a", 2)], "g string, x int")
+    assert bag(rank_within(df, ["g"], [asc("x")], "r").collect()) == bag([(None, None, 1), (None, 1, 2), ("a", None, 1), ("a", 2, 2)])
+    assert rank_within(df.limit(0), ["g"], [asc("x")], "r").count() == 0
 
 
 def test_percent_text_formats(spark):

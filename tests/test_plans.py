@@ -41,3 +41,17 @@ def test_cutoff_reaches_the_parquet_scan(src):
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "reg_time" in line]
     assert scans and all("LessThan(reg_time" in line for line in scans), plan
     assert all("stu_real_name" not in line for line in scans)
+
+
+def test_headcounts_and_recaps_never_join_enrolments_with_sessions(src):
+    plan = _plan(S.session_headcount(src))
+    # Classes are joined to enrolments; sessions only add points to running sums.
+    assert not [line for line in plan.splitlines() if "Join" in line and "cuc_no" in line], plan
+
+
+def test_headcounts_of_overlapping_spans(spark):
+    # Made-up spans of one class: (start, end, amount).
+    spans = spark.createDataFrame([("1", "c", 2, 3, 1), ("1", "c", 3, 2**31 - 2, 2), ("1", "d", 1, 1, 5)], "city_id string, cla_id string, start int, end int, n int")
+    sessions = spark.createDataFrame([("1", "c", k) for k in (1, 2, 3, 3, 9)] + [("1", "d", 2)], "city_id string, cla_id string, cuc_no int")
+    found = S.covering_counts(spans, sessions, ["n"]).select("cla_id", "cuc_no", "held", "n")
+    assert sorted(tuple(r) for r in found.collect()) == [("c", 2, 1, 1), ("c", 3, 2, 3), ("c", 9, 1, 2)]

@@ -59,6 +59,7 @@ CASES = [
     ("staff_distinct_students", R.staff_distinct_students, AQ.STAFF_DISTINCT_STUDENTS_SQL),
     ("substitute_sessions", R.substitute_sessions, AQ.SUBSTITUTE_SESSIONS_SQL),
     ("session_headcount", R.session_headcount, AQ.SESSION_HEADCOUNT_SQL),
+    ("student_profile_from_changes", R.student_profile_from_changes, SQ.STUDENT_PROFILE_SQL),
     ("class_enrolment_counts", R.class_enrolment_counts, AQ.CLASS_ENROLMENT_COUNTS_SQL),
     ("dangling_reference_audit", R.dangling_reference_audit, AQ.DANGLING_REFERENCE_AUDIT_SQL),
     ("duplicate_enrolment_audit", R.duplicate_enrolment_audit, AQ.DUPLICATE_ENROLMENT_AUDIT_SQL),

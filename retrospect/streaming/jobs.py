@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from retrospect.config import LIVE, PAID, WITHDRAWN_AFTER_START, ReportConfig
 from retrospect.functions import rounded_product
@@ -27,8 +28,9 @@ from retrospect.plans.enrolments import held_sessions
 from retrospect.sources import SOURCE_SCHEMAS, Sources, read_table
 from retrospect.sources.schemas import REGISTRATION_FEED, STUDENT_PROFILE_COLUMNS
 from retrospect.sources.sinks import ensure_table, fresh_folder, overwrite_partitions, work_dir
-from retrospect.streaming.batchlog import BatchLog
+from retrospect.streaming.batches import BatchTable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -49,37 +51,36 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return fresh_folder(spark, "streams", job)
 
 
-def run_until_caught_up(writer, checkpoint: str) -> None:
-    spark = SparkSession.getActiveSession()
-    if spark is not None:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything present, with state in RocksDB; the session's own state store setting is left as it was."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
-COMPACT_EVERY = 50  # micro-batches between snapshots of an update log
-
-
 def _branches(batch: DataFrame) -> list[str]:
     """The branches a batch has rows of; a school system has few."""
     return [r.city_id for r in batch.select("city_id").where("city_id is not null").distinct().collect()]
 
 
-def _update_into_log(
-    agg: DataFrame, log: BatchLog, checkpoint: str, keys: list[str], upsert: Callable[[list[str]], None] | None = None
-) -> None:
-    """Run ``agg`` into ``log``; ``upsert`` is called with the branches that each batch has changed."""
+def _keep_updates(agg: DataFrame, table: BatchTable, checkpoint: str, upsert: Callable[[list[str]], None] | None = None) -> None:
+    """Run ``agg`` into ``table``; ``upsert`` is called with the branches that each batch has changed."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        log.append(df, batch_id)
+        table.write(df, batch_id)
         if upsert is not None:
-            changed = _branches(log.committed().where(F.col("batch_id") == batch_id))
+            changed = _branches(table.rows().where(F.col("batch_id") == batch_id))
             if changed:
                 upsert(changed)
-        if batch_id - log.last_snapshot_batch() >= COMPACT_EVERY:
-            log.compact(keys, batch_id)
 
-    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    run_until_caught_up(table.spark, agg.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
 # ---------------------------------------------------------------- running counts
@@ -92,12 +93,12 @@ PAID_COUNTS_SCHEMA = T.StructType([
 
 def paid_enrolment_counts(spark: SparkSession, registrations: DataFrame, folder: str) -> DataFrame:
     """Running paid enrolments and latest paid registration time per student."""
-    log = BatchLog(spark, os.path.join(folder, "out"), PAID_COUNTS_SCHEMA)
+    updates = BatchTable(spark, os.path.join(folder, "out"), PAID_COUNTS_SCHEMA)
     agg = registrations.filter(F.col("pay_flag") == PAID).groupBy("city_id", "stu_id").agg(
         F.count(F.lit(1)).alias("paid"), F.max("reg_time").alias("last_reg_time")
     )
-    _update_into_log(agg, log, os.path.join(folder, "checkpoint"), ["city_id", "stu_id"])
-    return log.latest(["city_id", "stu_id"])
+    _keep_updates(agg, updates, os.path.join(folder, "checkpoint"))
+    return updates.latest(["city_id", "stu_id"])
 
 
 WITHDRAWAL_DAILY_SCHEMA = T.StructType([
@@ -108,14 +109,14 @@ WITHDRAWAL_DAILY_SCHEMA = T.StructType([
 
 def withdrawal_daily(spark: SparkSession, refunds: DataFrame, folder: str) -> DataFrame:
     """Daily after-start withdrawals and refunded lessons per branch; late rows still count."""
-    log = BatchLog(spark, os.path.join(folder, "out"), WITHDRAWAL_DAILY_SCHEMA)
+    updates = BatchTable(spark, os.path.join(folder, "out"), WITHDRAWAL_DAILY_SCHEMA)
     agg = (
         refunds.filter((F.col("ret_cla_type") == WITHDRAWN_AFTER_START) & F.col("refund_time").isNotNull())
         .groupBy("city_id", F.to_date("refund_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("withdrawals"), F.sum("ret_cuc_cnt").cast("bigint").alias("lessons_refunded"))
     )
-    _update_into_log(agg, log, os.path.join(folder, "checkpoint"), ["city_id", "day"])
-    return log.latest(["city_id", "day"])
+    _keep_updates(agg, updates, os.path.join(folder, "checkpoint"))
+    return updates.latest(["city_id", "day"])
 
 
 SIGNUPS_SCHEMA = T.StructType([
@@ -125,15 +126,15 @@ SIGNUPS_SCHEMA = T.StructType([
 
 def branch_signups(spark: SparkSession, students: DataFrame, folder: str) -> DataFrame:
     """Daily live sign-ups per branch; a re-sent copy of a student row counts once."""
-    log = BatchLog(spark, os.path.join(folder, "out"), SIGNUPS_SCHEMA)
+    updates = BatchTable(spark, os.path.join(folder, "out"), SIGNUPS_SCHEMA)
     agg = (
         students.filter((F.col("is_del") == LIVE) & F.col("create_time").isNotNull())
         .dropDuplicates()
         .groupBy("city_id", F.to_date("create_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("signups"))
     )
-    _update_into_log(agg, log, os.path.join(folder, "checkpoint"), ["city_id", "day"])
-    return log.latest(["city_id", "day"])
+    _keep_updates(agg, updates, os.path.join(folder, "checkpoint"))
+    return updates.latest(["city_id", "day"])
 
 
 def registration_dedup(spark: SparkSession, registrations: DataFrame, folder: str) -> DataFrame:
@@ -144,7 +145,7 @@ def registration_dedup(spark: SparkSession, registrations: DataFrame, folder: st
     """
     out = os.path.join(folder, "out")
     writer = registrations.dropDuplicates().writeStream.format("parquet").outputMode("append").option("path", out)
-    run_until_caught_up(writer, os.path.join(folder, "checkpoint"))
+    run_until_caught_up(spark, writer, os.path.join(folder, "checkpoint"))
     return spark.read.schema(SOURCE_SCHEMAS["registrations"]).parquet(out)
 
 
@@ -163,7 +164,7 @@ def student_statistics_stream(
 
     Incoming rows meet one row per class, which lists its held sessions, so the
     stream never multiplies enrolments by sessions.  Only per-student counts are
-    kept as state.  Each batch's changed students go to a log and from there
+    kept as state.  Each batch's changed students are stored and go from there
     into the table ``target``, whose partitions of their branches are replaced.
     """
     c = cfg
@@ -181,15 +182,15 @@ def student_statistics_stream(
     within = lambda no: (no >= F.col("cuc_start_no")) & (~F.col("bounded") | (no <= F.col("cuc_end_no")))
     attended = spans.join(held, ["city_id", "cla_id"]).withColumn("attended", F.size(F.filter("held", within))).where("attended > 0")
     agg = attended.groupBy(*S.KS).agg(F.sum("attended").alias("sessions"))
-    log = BatchLog(spark, os.path.join(folder, "out"), STUDENT_STATS_SCHEMA, split_by="city_id")
+    updates = BatchTable(spark, os.path.join(folder, "out"), STUDENT_STATS_SCHEMA, split_by="city_id")
     ensure_table(spark, target, T.StructType(STUDENT_STATS_SCHEMA.fields[1:] + STUDENT_STATS_SCHEMA.fields[:1]),
                  os.path.join(folder, "table"), ["city_id"])
 
     def upsert(branches: list[str]) -> None:
-        rows = log.latest(S.KS, F.col("city_id").isin(branches))
+        rows = updates.latest(S.KS).where(F.col("city_id").isin(branches))
         overwrite_partitions(rows.select("stu_id", "sessions", "city_id"), target)
 
-    _update_into_log(agg, log, os.path.join(folder, "checkpoint"), S.KS, upsert)
+    _keep_updates(agg, updates, os.path.join(folder, "checkpoint"), upsert)
     return spark.table(target).select(
         "city_id", "stu_id",
         F.col("sessions").alias("stu_curriculum_amounts"),
@@ -214,7 +215,7 @@ def flag_late_registrations(
     behind = F.col("reg_time") < F.col("arrive_time") - F.lit(delay)
     flagged = messages.withColumn("late", F.coalesce(behind, F.lit(False)))
     writer = flagged.writeStream.format("parquet").outputMode("append").option("path", out)
-    run_until_caught_up(writer, os.path.join(folder, "checkpoint"))
+    run_until_caught_up(spark, writer, os.path.join(folder, "checkpoint"))
     return spark.read.schema(flagged.schema).parquet(out)
 
 
@@ -269,13 +270,13 @@ def profile_refresh(
     overwrites only those branches' partitions of the published table.  Ranks
     and effort are branch-wide, so a branch is always rebuilt whole.
     """
-    landing = BatchLog(spark, os.path.join(folder, "landing"), LANDING_SCHEMA, split_by="city_id")
+    landing = BatchTable(spark, os.path.join(folder, "landing"), LANDING_SCHEMA, split_by="city_id")
     P.ensure_student_target(spark, target, partitioned=True)
     ordered = [c for c in STUDENT_PROFILE_COLUMNS if c != "city_id"] + ["city_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landing.append(batch, batch_id)
-        landed = landing.committed().filter(F.col("batch_id") <= batch_id)
+        landing.write(batch, batch_id)
+        landed = landing.rows().filter(F.col("batch_id") <= batch_id)
         changed = _branches(landed.filter(F.col("batch_id") == batch_id))
         if changed:
             # Listed by value, the branches prune the landed files and reach the scans of the other tables.
@@ -286,7 +287,7 @@ def profile_refresh(
     for name in FEED_TABLES:
         part = _to_landing(feeds[name], name)
         union = part if union is None else union.unionByName(part)
-    run_until_caught_up(union.writeStream.foreachBatch(handle), os.path.join(folder, "checkpoint"))
+    run_until_caught_up(spark, union.writeStream.foreachBatch(handle), os.path.join(folder, "checkpoint"))
     spark.catalog.refreshTable(target)
     return spark.table(target).select(*STUDENT_PROFILE_COLUMNS)
 

@@ -13,7 +13,7 @@ from retrospect.config import ReportConfig
 from retrospect.plans import students as S
 from retrospect.sources import Sources
 from retrospect.streaming import jobs as J
-from retrospect.streaming.batchlog import BatchLog
+from retrospect.streaming.batches import BatchTable
 from tests.oracle import assert_same_bag, bag
 from retrospect.plans import analytics_sql as AQ
 
@@ -131,27 +131,23 @@ def test_entry_points_read_part_files_and_resume(spark, data_dir, feed_dir):
             assert_same_bag(stream(spark, feed_dir, folder=f"{folder}/{name}{k}"), source, sql)
 
 
-def test_batch_log_reads_only_the_files_of_wanted_values(spark):
-    log = BatchLog(spark, _folder(), T.StructType.fromDDL("city string, v long"), split_by="city")
-    log.append(spark.createDataFrame([("01", 1), ("2", 2), ("2", 3)], "city string, v long"), 0)
-    log.append(spark.createDataFrame([("3", 4)], "city string, v long"), 1)
-    log.append(spark.createDataFrame([], "city string, v long"), 2)
-    wanted = log.committed().where("city = '01'")
+def test_only_the_files_of_wanted_values_are_read(spark):
+    table = BatchTable(spark, _folder(), T.StructType.fromDDL("city string, v long"), split_by="city")
+    assert table.rows().count() == 0
+    table.write(spark.createDataFrame([("01", 1), ("2", 2), ("2", 3)], "city string, v long"), 0)
+    table.write(spark.createDataFrame([("3", 4)], "city string, v long"), 1)
+    table.write(spark.createDataFrame([], "city string, v long"), 2)
+    wanted = table.rows().where("city = '01'")
     assert [(r.city, r.v, r.batch_id) for r in wanted.collect()] == [("01", 1, 0)]
     plan = wanted._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(city" in plan
 
 
-def test_batch_log_compaction_keeps_latest_rows(spark):
+def test_a_repeated_batch_replaces_itself(spark):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    log = BatchLog(spark, _folder(), schema)
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), (None, 7)], [("b", 3), (None, 8)]]
-    for i, rows in enumerate(batches[:3]):
-        log.append(spark.createDataFrame(rows, schema), i)
-    before = bag(log.latest(["k"]).collect())
-    log.compact(["k"], 2)
-    assert log.last_snapshot_batch() == 2
-    assert bag(log.latest(["k"]).collect()) == before
-    log.append(spark.createDataFrame(batches[3], schema), 3)
-    log.append(spark.createDataFrame(batches[3], schema), 3)  # a re-executed batch
-    assert bag(log.latest(["k"]).collect()) == bag([("a", 2), ("b", 3), ("c", 5), (None, 8)])
+    table = BatchTable(spark, _folder(), schema)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5), (None, 7)], [("b", None), (None, 8)]]
+    for i in (0, 1, 2, 3, 3):
+        table.write(spark.createDataFrame(batches[i], schema), i)
+    assert table.rows().count() == 7
+    assert bag(table.latest(["k"]).collect()) == bag([("a", 2), ("b", None), ("c", 5), (None, 8)])

@@ -71,6 +71,12 @@ def _add_slices(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["slice", "counts"])
 
 
+def _sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sum of the values of each row, added up by themselves so that other rows leave no rounding error."""
+    sums = np.add.reduceat(np.append(values, np.float32(0)).astype(np.float64), at[:-1])
+    return np.where(np.diff(at) > 0, sums, 0.0)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -82,7 +88,7 @@ class LanguageModel:
         for _, _, data, offsets in blocks(texts):
             features, at = ngrams(data, offsets)
             # One language at a time keeps the arrays small.
-            sums = np.stack([np.diff(np.concatenate([[0.0], np.cumsum(w[features], dtype=np.float64)])[at]) for w in self.weights], axis=1)
+            sums = np.stack([_sums(w[features], at) for w in self.weights], axis=1)
             scores = self.linear.offsets + sums / np.maximum(np.diff(at), 1)[:, None]
             p = self.linear.probabilities(scores)
             best.append(p.argmax(axis=1))
@@ -108,7 +114,9 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     inverse = np.log((1 + found[1 << BITS]) / (1 + found[: 1 << BITS])) + 1
     limit = 1_000_000
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, int(limit * sample / len(languages) / counts[lang]) + 1)])
-    picked = rows.where(F.pmod(F.xxhash64("id", "lang"), F.lit(limit)) < share[F.col("lang")]).select("text", "lang").toArrow()
+    picked = rows.where(F.pmod(F.xxhash64("id", "lang"), F.lit(limit)) < share[F.col("lang")]).select("id", "lang", "text").toArrow()
+    # In an order of its own, as rows arrive in that of files and tasks.
+    picked = picked.sort_by([("id", "ascending"), ("lang", "ascending"), ("text", "ascending")])
     examples = []
     for _, _, data, offsets in blocks(picked["text"]):
         features, at = ngrams(data, offsets)

@@ -10,7 +10,9 @@ names that no two attempts share, and only the files of successful attempts are
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -24,12 +26,14 @@ from pyspark.sql import types as T
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 20
+LONGEST_HEADER = 1 << 20
 ID = "urn:page:"
 
 RECORD = T.StructType([
     T.StructField("record_id", T.StringType()), T.StructField("record_type", T.StringType()), T.StructField("url", T.StringType()),
     T.StructField("refers_to", T.StringType()), T.StructField("payload_bytes", T.LongType()), T.StructField("payload_digest", T.StringType()),
     T.StructField("payload", T.BinaryType()), T.StructField("problem", T.StringType()),
+    T.StructField("digest_checked", T.BooleanType()),
 ])
 
 
@@ -95,6 +99,22 @@ def write_pages(
     return stored.mapInArrow(_write(folder, archive_bytes, date), "path string").checkpoint()
 
 
+class Digest:
+    """A payload digest as stated in a record, ``algorithm:value`` with the value in hex or base 32, and what the payload gives."""
+
+    def __init__(self, stated: str):
+        self.label, _, self.value = stated.rpartition(":")
+        name = self.label.lower().replace("-", "")
+        self.made = hashlib.new(name) if name in ("md5", "sha1", "sha256", "sha384", "sha512") else None
+
+    def matches(self) -> bool | None:
+        """None if the algorithm is unknown."""
+        if self.made is None:
+            return None
+        digest = self.made.digest()
+        return self.value.lower() == digest.hex() or self.value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")
+
+
 class Reader:
     """Reads a gzipped archive record by record from a binary stream, holding one record at a time."""
 
@@ -118,10 +138,12 @@ class Reader:
         while self.rest or (more := self.stream.read(CHUNK)):
             self.rest = self.rest or more
             fields: dict[str, str] = {}
-            problem, payload, size, digest = None, [], 0, hashlib.sha256()
+            problem, payload, size, digest, checked, told = None, [], 0, hashlib.sha256(), False, None
+            pieces, seen = self._member(), b""
             try:
-                pieces, seen = self._member(), b""
                 while b"\r\n\r\n" not in seen:
+                    if len(seen) > LONGEST_HEADER:
+                        raise ValueError("the record has no header")
                     seen += next(pieces)
                 head, _, seen = seen.partition(b"\r\n\r\n")
                 version, *lines = head.decode("utf-8", "replace").split("\r\n")
@@ -129,6 +151,7 @@ class Reader:
                 if not version.startswith("WARC/"):
                     raise ValueError("not a WARC record")
                 length = left = int(fields["content-length"])
+                stated = Digest(fields.get("warc-payload-digest", ""))
                 in_http, http = fields.get("content-type", "").startswith("application/http"), b""
                 while True:
                     block, left = seen[:left], left - min(left, len(seen))
@@ -138,7 +161,9 @@ class Reader:
                         if b"\r\n\r\n" in http:
                             http, _, block = http.partition(b"\r\n\r\n")
                             in_http = False
-                    digest.update(block)
+                    for d in (digest, stated.made):
+                        if d is not None:
+                            d.update(block)
                     size += len(block)
                     payload.append(block if self.with_payload else b"")
                     if not left:
@@ -146,27 +171,31 @@ class Reader:
                     seen = next(pieces, None)
                     if seen is None:
                         raise ValueError(f"the record has {length - left} bytes, not {length}")
-                for _ in pieces:
-                    pass
-                told = fields.get("warc-payload-digest", "").removeprefix("sha256:")
                 if fields.get("warc-type") == "revisit":
-                    stated = re.search(rb"(?im)^content-length:\s*(\d+)", http)
-                    size = int(stated[1]) if stated else size
-                elif told and told != digest.hexdigest():
-                    problem = "the payload does not match its digest"
-                told = told or digest.hexdigest()
-            except (EOFError, ValueError, KeyError, StopIteration, zlib.error) as e:
-                # What follows a damaged member cannot be told from it, so reading ends here.
-                problem, told, self.rest = str(e) or "the record has no header", None, b""
-                self.stream = _Ended()
+                    length = re.search(rb"(?im)^content-length:\s*(\d+)", http)
+                    size = int(length[1]) if length else size
+                    told = stated.value if stated.label in ("sha256", "") else f"{stated.label}:{stated.value}"
+                else:
+                    told, checked = digest.hexdigest(), stated.matches() is not None
+                    problem = "the payload does not match its digest" if stated.matches() is False else None
+            except (ValueError, KeyError, StopIteration) as e:
+                problem = str(e) or "the record has no header"
+            except (EOFError, zlib.error) as e:
+                problem = str(e)
+                self._end()
+            try:
+                for _ in pieces:  # what is left of the record
+                    pass
+            except (EOFError, zlib.error) as e:
+                problem = problem or str(e)
+                self._end()
             bare = lambda name: fields[name].strip("<>") if name in fields else None
             yield (bare("warc-record-id"), fields.get("warc-type"), fields.get("warc-target-uri"), bare("warc-refers-to"), size, told,
-                   b"".join(payload) if self.with_payload else None, problem)
-
+                   b"".join(payload) if self.with_payload else None, problem, checked)
 
-class _Ended:
-    def read(self, _: int) -> bytes:
-        return b""
+    def _end(self) -> None:
+        """What follows a damaged gzip member cannot be told from it, so reading ends here."""
+        self.rest, self.stream = b"", io.BytesIO()
 
 
 def read_archives(paths: DataFrame, with_payload: bool = True) -> DataFrame:
@@ -174,13 +203,15 @@ def read_archives(paths: DataFrame, with_payload: bool = True) -> DataFrame:
 
     A task reads a file from its start, a chunk at a time, and checks each
     record's length and payload digest.  ``problem`` tells what is wrong with a
-    record; a file that is damaged or cut off ends with such a record.  The
+    record; reading goes on with the next one unless the compressed data is damaged or cut off.
+    ``payload_digest`` is the SHA-256 of what was read, in hex.  ``digest_checked`` tells whether it was compared with
+    the digest stated in the record, which can be MD5 or any SHA, in hex or base 32.  The
     payload of a revisit is not stored: its size and digest are those stated.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("url", pa.string()), ("refers_to", pa.string()),
-                            ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("problem", pa.string())])
+                            ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("problem", pa.string()), ("digest_checked", pa.bool_())])
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 files, place = pa.fs.FileSystem.from_uri(path)

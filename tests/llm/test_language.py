@@ -46,3 +46,12 @@ def test_features_do_not_depend_on_neighbouring_rows():
     texts = ["", "a", "", "bc", "ΟΔΟΣ", "x", "Def", ""]
     assert features(texts) == [features([t])[0] for t in texts]
     assert [len(f) for f in features(["ABC.", "İX."])] == [8, 6]
+
+
+def test_answers_do_not_depend_on_files(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
+    found = []
+    for parts in (1, 7):
+        dealt = docs.repartition(parts, "text") if parts > 1 else docs.coalesce(1)
+        found.append(sorted(tuple(r) for r in language.identify(dealt, language.train(dealt), keep=["doc_id"]).collect()))
+    assert found[0] == found[1]

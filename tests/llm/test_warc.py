@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
@@ -32,9 +33,26 @@ def test_damage_is_reported():
     digest = hashlib.sha256(b"body").hexdigest()
     good = warc.record(1, "u", b"body", 4, digest, None, "2020-01-01T00:00:00Z")
     wrong = warc.record(2, "u", b"bodx", 4, digest, None, "2020-01-01T00:00:00Z")
-    short = gzip.compress(gzip.decompress(good).replace(b"Content-Length: 7", b"Content-Length: 9"))
-    problems = lambda data: [r[-1] for r in warc.Reader(io.BytesIO(data))]
+    short = gzip.compress(gzip.decompress(good).replace(b"Content-Length: 82", b"Content-Length: 102"))
+    problems = lambda data: [r[-2] for r in warc.Reader(io.BytesIO(data))]
     assert problems(good + wrong + good) == [None, "the payload does not match its digest", None]
     assert problems(good + good[:-30])[0] is None and problems(good + good[:-30])[1] is not None
     assert problems(good + b"junk")[1] is not None
-    assert len(problems(short)) == 1
+    # A wrong length costs one record, not those after it.
+    lost = problems(short + good + good)
+    assert lost[0] is not None and lost[1:] == [None, None]
+    assert [p is None for p in problems(gzip.compress(b"x" * 3_000_000) + gzip.compress(b"") + good)] == [False, False, True]
+
+
+def test_digests_are_checked_by_their_label():
+    digest = hashlib.sha256(b"body").hexdigest()
+    good = gzip.decompress(warc.record(1, "u", b"body", 4, digest, None, "2020-01-01T00:00:00Z"))
+    forms = {
+        "sha1:" + base64.b32encode(hashlib.sha1(b"body").digest()).decode(): (None, True),
+        "SHA-1:" + hashlib.sha1(b"body").hexdigest().upper(): (None, True),
+        "md5:" + hashlib.md5(b"bodx").hexdigest(): ("the payload does not match its digest", True),
+        "blake9:abc": (None, False),
+    }
+    for stated, want in forms.items():
+        (r,) = warc.Reader(io.BytesIO(gzip.compress(good.replace(f"sha256:{digest}".encode(), stated.encode()))))
+        assert r[-2:] == want and r[5] == digest

@@ -2,7 +2,7 @@
 
 Training examples are paid enrolments old enough for their outcome to be
 known: registered at least ``horizon`` before the cutoff.  The label says the
-same student withdrew from the same class after it began, by the cutoff.
+same student withdrew from the same class after it began and after enrolling, by the cutoff.
 
 The model is naive-Bayes log-odds over smoothed segment rates: for each
 feature value the withdrawal rate is shrunk toward the overall rate with
@@ -46,10 +46,14 @@ def _enrolment_features(src: Sources, regs: DataFrame, as_of: dt.date) -> DataFr
     )
 
 
-def _withdrawn_keys(src: Sources, as_of: dt.date) -> DataFrame:
-    return after_start_withdrawals(src, as_of).select(
-        "city_id", "stu_id", F.col("rc_cla_id").alias("cur_cla_id"), F.lit(1).alias("label")
-    ).distinct()
+def _with_withdrawal(enrolments: DataFrame, src: Sources, as_of: dt.date) -> DataFrame:
+    """Adds ``withdrew``: the student left the class after it began and on or after the enrolment, by the cutoff.
+
+    A withdrawal before the enrolment ended an earlier one: the student came back.
+    """
+    key = ["city_id", "stu_id", "cur_cla_id"]
+    last = after_start_withdrawals(src, as_of).groupBy("city_id", "stu_id", F.col("rc_cla_id").alias("cur_cla_id")).agg(F.max("refund_time").alias("left_at"))
+    return enrolments.join(last, key, "left").withColumn("withdrew", F.coalesce(F.col("left_at") >= F.col("reg_time"), F.lit(False))).drop("left_at")
 
 
 def _running_classes(src: Sources, as_of: dt.date) -> DataFrame:
@@ -58,19 +62,16 @@ def _running_classes(src: Sources, as_of: dt.date) -> DataFrame:
 
 
 def current_enrolments(src: Sources, as_of: dt.date) -> DataFrame:
-    """Paid enrolments in running classes without an after-start withdrawal so far."""
-    key = ["city_id", "stu_id", "cur_cla_id"]
-    paid = paid_registrations(src, as_of).join(_running_classes(src, as_of), key[::2], "left_semi")
-    return _enrolment_features(src, paid, as_of).join(_withdrawn_keys(src, as_of), key, "left_anti")
+    """Paid enrolments in running classes that no after-start withdrawal has ended so far."""
+    paid = paid_registrations(src, as_of).join(_running_classes(src, as_of), ["city_id", "cur_cla_id"], "left_semi")
+    return _with_withdrawal(_enrolment_features(src, paid, as_of), src, as_of).where("not withdrew").drop("withdrew")
 
 
 def training_examples(src: Sources, as_of: dt.date, horizon: dt.timedelta) -> DataFrame:
     """Labelled past paid enrolments (label 1 = withdrew after start, by the cutoff)."""
     old = paid_registrations(src, as_of - horizon)
-    feats = _enrolment_features(src, old, as_of)
-    return feats.join(_withdrawn_keys(src, as_of), ["city_id", "stu_id", "cur_cla_id"], "left").withColumn(
-        "label", F.coalesce("label", F.lit(0))
-    )
+    known = _with_withdrawal(_enrolment_features(src, old, as_of), src, as_of)
+    return known.withColumn("label", F.col("withdrew").cast("int")).drop("withdrew")
 
 
 def _logit(p):

@@ -109,3 +109,17 @@ def test_risk_scores_equal_brute_force(spark, data_dir):
     got = sorted(r["risk"] for r in risk.score(src, as_of, horizon, weight).collect())
     assert len(got) == len(want)
     assert all(abs(a - b) < 1e-9 for a, b in zip(got, sorted(want)))
+
+
+def test_a_student_who_paid_again_is_scored(spark, data_dir):
+    import datetime as dt
+
+    src, as_of, key = Sources.load(spark, os.path.join(data_dir, "sf0.001")), dt.date(2018, 1, 8), ["city_id", "stu_id", "cur_cla_id"]
+    first = risk.current_enrolments(src, as_of).where("reg_time is not null").orderBy(*key, "reg_time").first()
+    # Made-up withdrawals of this student: the day before enrolling, then the day after.
+    for days, stays in ((-1, True), (1, False)):
+        row = [(first.city_id, None, first.stu_id, first.cur_cla_id, "2", first.reg_time + dt.timedelta(days=days), 1, 1)]
+        refunds = src.refunds.where(~((F.col("city_id") == first.city_id) & (F.col("stu_id") == first.stu_id)))
+        changed = src.replace(refunds=refunds.unionByName(spark.createDataFrame(row, src.refunds.schema)))
+        found = {tuple(r) for r in risk.current_enrolments(changed, as_of).select(*key, "reg_time").collect()}
+        assert ((*[first[k] for k in key], first.reg_time) in found) == stays

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from retrospect.llm import contamination
 from retrospect.llm.contamination import find_contamination
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -49,3 +50,30 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in find_contamination(docs, items).collect()] == [(1, "a b", 2, 0, [])]
     assert find_contamination(docs.limit(0), items).count() == 0
+
+
+def test_each_task_holds_one_part_of_a_large_benchmark(spark):
+    items = spark.createDataFrame([(str(i), " ".join(f"w{i}x{k}" for k in range(30))) for i in range(40)], "item_id string, text string")
+    docs = spark.createDataFrame([(i, " ".join(f"w{j}x{k}" for j in (i, i + 1) for k in range(5, 25))) for i in range(0, 50, 5)] * 2, "doc_id long, text string")
+    whole, parted = (contamination.find_contamination(docs, items, part_bytes=b) for b in (1 << 20, 1000))
+    assert sorted(whole.collect()) == sorted(parted.collect()) and parted.where("size(items) = 2").count() == 16
+    plan = parted._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan if "MapInArrow" in line]
+    assert len(depth) > 3 and max(depth) - min(depth) <= 3  # side by side, not one above the other
+
+
+def test_a_passage_that_many_items_share_is_looked_at_once():
+    import time
+
+    import pyarrow as pa
+
+    intro, took = " ".join(f"intro{k}" for k in range(200)), []
+    for n in (100, 4000):
+        windows = contamination.BenchmarkWindows([str(i) for i in range(n)], pa.array([f"{intro} own{i}" for i in range(n)]), 10)
+        assert len(windows.lists) <= n + 2
+        shared = type("Shared", (), {"value": windows})
+        start = time.process_time()
+        _, hits, items = contamination._scan(shared)(pa.array([intro] * 20))
+        took.append(time.process_time() - start)
+        assert len(hits[0]) == 200 and len(items[0]) == n
+    assert took[1] < 20 * took[0]

@@ -11,6 +11,7 @@ DEFAULT_AS_OF = dt.date(2018, 1, 8)
 PAID = "1"  # registrations.pay_flag: the enrolment is paid
 WITHDRAWN_AFTER_START = "2"  # refunds.ret_cla_type: withdrew after the class began
 LIVE = "0"  # students.is_del, classes.is_del / is_lvl_can / is_cla_clo: not set
+DELETED = "1"
 ACTIVE_TEACHER = "0"  # teachers.tea_state
 ACTIVE_TUTOR = "0"  # tutors.is_freeze
 ONLINE = "1"  # classes.class_type of an online class

@@ -204,20 +204,17 @@ def staff_distinct_students(src: Sources, cfg: ReportConfig | None = None) -> Da
     )
 
 
-def approx_staff_reach(src: Sources, cfg: ReportConfig | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct students reached per staff member.
+def approx_staff_reach(src: Sources, cfg: ReportConfig | None = None, precision: int = 14) -> DataFrame:
+    """Estimate of the distinct students reached per staff member (standard error about 0.8% for 2**14 registers).
 
-    The sketch is a fixed-size partial aggregate, so no per-staff set of ids is
-    ever held.
+    Students are sketched once per class, whoever teaches it, and the sketches of a staff member's classes are
+    merged.  So staff meet one row per class and never an enrolment.
     """
     c = _cfg(cfg)
-    enr = _enrolments_by_cutoff(src, c).select("city_id", "cla_id", "stu_id")
-    a = E.staff_classes(src, c).select("city_id", "tea_id", "cla_id")
-    return (
-        a.join(enr, ["city_id", "cla_id"], "inner")
-        .groupBy("city_id", "tea_id")
-        .agg(F.approx_count_distinct("stu_id", rsd).cast("double").alias("approx_students"))
-    )
+    per_class = _enrolments_by_cutoff(src, c).groupBy("city_id", "cla_id").agg(F.hll_sketch_agg("stu_id", precision).alias("sketch"))
+    assigned = E.staff_classes(src, c).select("city_id", "tea_id", "cla_id")
+    reached = assigned.join(per_class, ["city_id", "cla_id"]).groupBy("city_id", "tea_id").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return reached.select("city_id", "tea_id", F.hll_sketch_estimate("sketch").cast("double").alias("approx_students"))
 
 
 def approx_branch_distinct_students(src: Sources, cfg: ReportConfig | None = None, rsd: float = 0.01) -> DataFrame:

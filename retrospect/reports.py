@@ -18,6 +18,7 @@ from retrospect.config import DEFAULT_AS_OF, ReportConfig, as_date, yearly_cutof
 from retrospect.plans import analytics as A
 from retrospect.plans import audits as Q
 from retrospect.plans import backfill as B
+from retrospect.plans import erasure as X
 from retrospect.plans import increments as N
 from retrospect.plans import publishing as P
 from retrospect.plans import recaps as K
@@ -26,6 +27,7 @@ from retrospect.plans import students as S
 from retrospect.sources import Sources
 from retrospect.sources.schemas import CLASS_SEATS, STAFF_PROFILE_COLUMNS, STUDENT_PROFILE_COLUMNS
 from retrospect.sources.sinks import StageWriter
+from retrospect.sources.versions import VersionedTable
 
 DEFAULT_SEARCH_TEXT = "浩宇"  # a common given name, the default lookup text
 
@@ -451,6 +453,19 @@ def profile_branch_refresh(
     return P.refresh_branches(spark, _src(spark, source_dir), branches, _c(as_of), target)
 
 
+def deleted_student_erasure(spark: SparkSession, source_dir: str, published: str | None = None) -> DataFrame:
+    """Write every table that holds students without those marked deleted, also the profile ``published``; returns what was removed.
+
+    The new tables are those of the catalog database ``retrospect_erased``.
+    """
+    tables = {name: spark.read.parquet(f"{source_dir}/{name}.parquet") for name in X.STUDENT_TABLES}
+    deleted = X.deleted_students(tables["students"])
+    report = X.erase_students(tables, deleted, StageWriter(spark, "retrospect_erased"))
+    if published and (left := X.erase_from_profile(VersionedTable(spark, published), deleted)):
+        raise RuntimeError(f"deleted students remain in versions of earlier runs: {', '.join(v.table for v in left)}")
+    return report
+
+
 def class_fill_rate(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Students with a paid enrolment against the seats of each eligible class; needs the table ``class_seats``."""
     seats = spark.read.schema(CLASS_SEATS).parquet(f"{source_dir}/class_seats.parquet")

@@ -21,7 +21,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     The declared schema (not inference) keeps ids as text and times typed, so
     cutoff predicates are typed comparisons that reach the Parquet scan.
     """
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    schema = SOURCE_SCHEMAS[name]
+    # Tables partitioned by a column have it last.
+    return spark.read.schema(schema).parquet(table_path(source_dir, name)).select(*schema.names)
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from retrospect.plans import backfill as B
 from retrospect.plans import publishing as P
 from retrospect.plans import students as S
 from retrospect.sources import Sources
+from retrospect.sources.layout import store_by_branch
 from retrospect.sources.sinks import StageWriter
 from tests.oracle import bag
 
@@ -168,3 +169,13 @@ def test_student_job_stores_every_stage_as_a_table(spark, src):
     assert {"student_seniority", "student_enrolment_spans", "student_activity", "student_effort",
             "student_mode_code", "student_profile"} <= stored
     assert all(spark.table(f"retrospect_test_stagelist.{t}").count() >= 0 for t in stored)
+
+
+def test_a_branch_is_refreshed_from_its_own_files(spark, src, tmp_path):
+    laid = store_by_branch(src, str(tmp_path / "school"))
+    assert all(bag(a.collect()) == bag(b.collect()) for a, b in zip(laid.as_dict().values(), src.as_dict().values()))
+    branch = sorted(r[0] for r in src.students.select("city_id").distinct().collect())[0]
+    own = P.restrict_to_branches(laid, [branch])
+    scans = [line for line in S.span_counts(own, ReportConfig())._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert scans and all("PartitionFilters: [isnotnull(city_id" in s for s in scans)
+    assert bag(S.student_profile(own).collect()) == bag(S.student_profile(src).where(F.col("city_id") == branch).collect())

@@ -27,6 +27,7 @@ from retrospect.plans import students as S
 from retrospect.sources import Sources
 from retrospect.sources.schemas import CLASS_SEATS, STAFF_PROFILE_COLUMNS, STUDENT_PROFILE_COLUMNS
 from retrospect.sources.sinks import StageWriter
+from retrospect.sources.text_index import TextIndex
 from retrospect.sources.versions import VersionedTable
 
 DEFAULT_SEARCH_TEXT = "浩宇"  # a common given name, the default lookup text
@@ -414,6 +415,19 @@ def profile_name_search(
     return _profile(spark, source_dir, as_of, published).filter(F.col("stu_name").contains(text))
 
 
+def profile_name_lookup(
+    spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, text: str = DEFAULT_SEARCH_TEXT, target: str = P.STUDENT_TARGET
+) -> DataFrame:
+    """Publishes the student profile with an index of its names, then looks ``text`` up in the index.
+
+    Returns the same rows as ``profile_name_search``.
+    """
+    P.run_student_job(spark, _src(spark, source_dir), _c(as_of), target)
+    index = TextIndex(VersionedTable(spark, target), "stu_name")
+    index.build()
+    return index.search(text)
+
+
 def profile_preview(
     spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int = 100, published: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ The catalog remembers versions across sessions if it is a persistent one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,12 +72,16 @@ class VersionedTable:
             self.spark.sql(f"ALTER TABLE {quote(self.name)} RENAME TO {quote(table)}")
             self.show(self._complete(table, "", ""))
 
-    def publish(self, df: DataFrame, label: str = "") -> Version:
-        """Write ``df`` as a new version, then show it.  If that fails, nothing of it stays and the old version remains."""
+    def publish(self, df: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> Version:
+        """Write ``df`` as a new version, then show it.  If that fails, nothing of it stays and the old version remains.
+
+        Columns of ``partition_by`` must be the last ones of ``df``.
+        """
         self._keep_plain_table()
         table = self._new_name()
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-        self.spark.sql(f"CREATE TABLE {quote(table)} ({columns}) USING parquet")
+        parts = f" PARTITIONED BY ({', '.join(map(quote, partition_by))})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {quote(table)} ({columns}) USING parquet{parts}")
         try:
             df.write.insertInto(table)
             version = self._complete(table, label, self.spark.sparkContext.applicationId)

@@ -71,6 +71,7 @@ CASES = [
     ("registration_quarantine", R.registration_quarantine, AQ.REGISTRATION_QUARANTINE_SQL),
     ("refund_quarantine", R.refund_quarantine, AQ.REFUND_QUARANTINE_SQL),
     ("profile_name_search", R.profile_name_search, AQ.PROFILE_NAME_SEARCH_SQL),
+    ("profile_name_lookup", R.profile_name_lookup, AQ.PROFILE_NAME_SEARCH_SQL),
     ("class_fill_rate", R.class_fill_rate, KQ.CLASS_FILL_RATE_SQL),
     ("refund_reconciliation", R.refund_reconciliation, KQ.REFUND_RECONCILIATION_SQL),
     ("student_retention_cohorts", R.student_retention_cohorts, KQ.STUDENT_RETENTION_COHORTS_SQL),

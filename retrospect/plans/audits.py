@@ -27,26 +27,25 @@ LINKS = [
 def dangling_reference_audit(src: Sources) -> DataFrame:
     """Per link: source rows with an id, and how many find no target row.
 
-    Source rows are first counted per (branch, id), so each join meets one row
-    per distinct reference instead of one per source row.
+    Every table is read once.  A row gives its own id and those it refers to, all ids of one
+    kind meet in one aggregation, and an id is missing if no row has it as its own.
     """
-    parts = []
-    tables = src.as_dict()
-    for link, s_name, s_col, t_name, t_col in LINKS:
-        refs = (
-            tables[s_name].filter(F.col(s_col).isNotNull())
-            .groupBy("city_id", F.col(s_col).alias("ref"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        targets = tables[t_name].select("city_id", F.col(t_col).alias("ref"), F.lit(True).alias("hit")).distinct()
-        j = refs.join(targets, ["city_id", "ref"], "left")
-        parts.append(
-            j.agg(
-                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked"),
-                F.coalesce(F.sum(F.when(F.col("hit").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("missing"),
-            ).select(F.lit(link).alias("link"), "checked", "missing")
-        )
-    return bag_union(*parts)
+    own_ids = dict(sorted({(t_name, t_col) for *_, t_name, t_col in LINKS}))
+    ids = []
+    for name, rows in src.as_dict().items():
+        given = [(t_name, s_col, link) for link, s_name, s_col, t_name, _ in LINKS if s_name == name]
+        if name in own_ids:
+            given.append((name, own_ids[name], None))
+        entry = lambda kind, column, link: F.struct(F.lit(kind).alias("kind"), F.col(column).alias("ref"), F.lit(link).cast("string").alias("link"))
+        ids.append(rows.select("city_id", F.explode(F.array(*[entry(*g) for g in given])).alias("e")).select("city_id", "e.*"))
+    links = [link for link, *_ in LINKS]
+    counts = [F.count_if(F.col("link") == link).alias(f"n{i}") for i, link in enumerate(links)]
+    met = bag_union(*ids).filter(F.col("ref").isNotNull()).groupBy("city_id", "kind", "ref").agg(F.count_if(F.col("link").isNull()).alias("own"), *counts)
+    # A row without a branch matches nothing.
+    lost = (F.col("own") == 0) | F.col("city_id").isNull()
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    sums = [F.struct(F.lit(link).alias("link"), total(f"n{i}").alias("checked"), total(F.when(lost, F.col(f"n{i}"))).alias("missing")) for i, link in enumerate(links)]
+    return met.agg(F.array(*sums).alias("sums")).select(F.inline("sums"))
 
 
 def duplicate_enrolment_audit(src: Sources) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from retrospect.plans import analytics as A
+from retrospect.plans import audits as Q
 from retrospect.plans import staff as E
 from retrospect.plans import students as S
 from retrospect.sources import Sources
@@ -55,3 +56,8 @@ def test_headcounts_of_overlapping_spans(spark):
     sessions = spark.createDataFrame([("1", "c", k) for k in (1, 2, 3, 3, 9)] + [("1", "d", 2)], "city_id string, cla_id string, cuc_no int")
     found = S.covering_counts(spans, sessions, ["n"]).select("cla_id", "cuc_no", "held", "n")
     assert sorted(tuple(r) for r in found.collect()) == [("c", 2, 1, 1), ("c", 3, 2, 3), ("c", 9, 1, 2)]
+
+
+def test_reference_audit_reads_each_table_once(src):
+    plan = _plan(Q.dangling_reference_audit(src))
+    assert plan.count("FileScan parquet") == 7 and "Join" not in plan

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retrospect.config import ReportConfig
+from retrospect.functions import mode_code
 from retrospect.plans import staff as E
 from retrospect.plans import students as S
 from retrospect.plans.enrolments import held_sessions, live_students, started_eligible_classes
@@ -28,16 +29,16 @@ def student_profiles(src: Sources, cutoffs: Sequence[dt.date], stages: StageWrit
     c = ReportConfig(as_of=max(cutoffs))
     live = live_students(src, c.as_of).withColumn("as_of", F.explode(S.cutoffs_from(cutoffs, F.to_date("create_time"))))
     seniority = stages.store("student_seniority", S.seniority_of(live, F.col("as_of"), AT))
-    enrolled = stages.store("student_enrolment_spans", S.enrolment_spans(src, cutoffs))
-    counts = S.counts_from_enrolment_spans(enrolled)
     sessions = held_sessions(src, c.as_of).withColumn("held_by", S.first_cutoff(cutoffs, F.col("cuc_date")))
-    attended = S.attended_spans(counts, S.span_summaries(counts, sessions, ["held_by"]), ["since", "held_by"])
+    enrolled = stages.store("student_enrolment_spans", S.enrolled_sessions(src, cutoffs, sessions, ["held_by"]))
     # What a student attended counts from the cutoff that both the enrolment and the session reach.
-    seen = attended.withColumn("as_of", F.explode(S.cutoffs_from(cutoffs, F.greatest("since", "held_by"))))
-    activity = stages.store("student_activity", S.activity_totals(seen, [*AT, *S.KS]).drop("untimed", "timed_first"))
+    # Rows are repeated for later cutoffs where the student's others lie, not before they are sent there.
+    seen = enrolled.where("span_sessions > 0").repartition(*S.KS).withColumn("as_of", F.explode(S.cutoffs_from(cutoffs, F.greatest("since", "held_by"))))
+    modes = enrolled.groupBy(*S.KS).agg(S.mode_mask()).select(*S.KS, mode_code("mask", c.mode_codes).alias("class_type"))
+    activity = stages.store("student_activity", S.for_profile(S.activity_totals(seen, [*AT, *S.KS])).join(modes, S.KS))
     population = seniority.groupBy("as_of", "city_id").agg(F.count(F.lit(1)).alias("population"))
     effort = S.ranked_effort(activity, population, ["as_of", "city_id"])
-    return S.assemble_profile(seniority, effort, S.modes_from_enrolment_spans(enrolled, c), src, c, AT)
+    return S.assemble_profile(seniority, effort, src, c, AT)
 
 
 def staff_profiles(src: Sources, cutoffs: Sequence[dt.date], stages: StageWriter) -> DataFrame:

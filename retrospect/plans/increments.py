@@ -24,7 +24,7 @@ from retrospect.config import ReportConfig
 from retrospect.functions import mode_code
 from retrospect.operators import bag_union
 from retrospect.plans import students as S
-from retrospect.plans.enrolments import held_sessions
+from retrospect.plans.enrolments import eligible_classes_any_start, held_sessions
 from retrospect.sources import Sources
 from retrospect.sources.sinks import StageWriter
 
@@ -53,41 +53,50 @@ def _rows_since(src: Sources, since: dt.date | None) -> Sources:
     return src.replace(registrations=src.registrations.where(F.col("reg_time") >= next_day), refunds=src.refunds.where(F.col("refund_time") >= next_day))
 
 
-def _spans(src: Sources, as_of: dt.date) -> DataFrame:
-    """Counted spans of the enrolments dated by ``as_of``, in eligible classes with a first day, started or not."""
-    latest = replace(ReportConfig(), as_of=as_of)
-    # Every class counts as started here, so that its spans are there once it does.
-    opened = src.classes.where("cla_s_date is not null").withColumns({"opens": F.col("cla_s_date"), "cla_s_date": F.lit(as_of)})
-    counts = S.span_counts(src.replace(classes=opened), latest)
-    days = opened.select("city_id", "cla_id", F.col("opens").alias("cla_s_date"))
-    return counts.join(days, ["city_id", "cla_id"]).select(*SPAN, "copies")
+def _enrolled(src: Sources) -> DataFrame:
+    """Every enrolment in an eligible class, started or not, with its span."""
+    return S.spans_in(eligible_classes_any_start(src), src, None, "cla_s_date")
 
 
-def _activity(spans: DataFrame, sessions: DataFrame) -> DataFrame:
-    return S.activity_totals(S.attended_spans(spans, S.span_summaries(spans, sessions)), S.KS)
+def _spans(enrolled: DataFrame, as_of: dt.date) -> DataFrame:
+    """Spans of the enrolments dated by ``as_of``, in classes with a first day, so that they are there once the class starts."""
+    known = F.col("cuc_start_no").isNotNull() & F.col("cuc_end_no").isNotNull() & F.col("cla_s_date").isNotNull()
+    return enrolled.where((F.col("day") <= F.lit(as_of)) & known).select(*SPAN, F.lit(1).alias("copies"))
 
 
-def student_totals(src: Sources, as_of: dt.date) -> StudentTotals:
-    """A full build, to start from."""
-    spans = _spans(src, as_of)
-    return StudentTotals(as_of, spans, _activity(spans.where(F.col("cla_s_date") <= F.lit(as_of)), held_sessions(src, as_of)), S.student_mode_mask(src))
+def _modes(enrolled: DataFrame) -> DataFrame:
+    return enrolled.groupBy(*S.KS).agg(S.mode_mask()).withColumnRenamed("mask", "class_type")
+
+
+def _activity(attended: DataFrame) -> DataFrame:
+    return S.activity_totals(attended.repartition(*S.KS), S.KS, *S.timeless_totals())
+
+
+def student_totals(src: Sources, as_of: dt.date, stages: StageWriter | None = None) -> StudentTotals:
+    """A full build, to start from.  With ``stages`` its enrolments are stored first, so that their tables are read once."""
+    enrolled = _enrolled(src)
+    if stages is not None:
+        enrolled = stages.store("student_totals_enrolled", enrolled)
+    spans = _spans(enrolled, as_of)
+    activity = _activity(S.attended_spans(spans.where(F.col("cla_s_date") <= F.lit(as_of)), held_sessions(src, as_of)))
+    return StudentTotals(as_of, spans, activity, _modes(enrolled))
 
 
 def extend_totals(earlier: StudentTotals, src: Sources, as_of: dt.date) -> StudentTotals:
     """The totals as of a later cutoff."""
     if as_of < earlier.as_of:
         raise ValueError(f"totals of {earlier.as_of} cannot go back to {as_of}")
-    recent = _rows_since(src, earlier.as_of)
+    recent = _enrolled(_rows_since(src, earlier.as_of))
     new = _spans(recent, as_of)
     known = earlier.spans
     started = F.col("cla_s_date") <= F.lit(earlier.as_of)
     opened = ~started & (F.col("cla_s_date") <= F.lit(as_of))
     since = held_sessions(src, as_of).where(F.col("cuc_date") > F.lit(earlier.as_of))
     whole = new.where(F.col("cla_s_date") <= F.lit(as_of)).unionByName(known.where(opened))
-    added = _activity(known.where(started), since).unionByName(_activity(whole, held_sessions(src, as_of)))
-    activity = earlier.activity.unionByName(added).groupBy(*S.KS).agg(
+    added = S.attended_spans(known.where(started), since).unionByName(S.attended_spans(whole, held_sessions(src, as_of)))
+    activity = earlier.activity.unionByName(_activity(added)).groupBy(*S.KS).agg(
         *[F.sum(c).alias(c) if c in ("sessions", "untimed") else F.min(c).alias(c) for c in earlier.activity.columns if c not in S.KS])
-    masks = bag_union(earlier.modes, S.student_mode_mask(recent)).groupBy(*S.KS).agg(F.bit_or("class_type").alias("class_type"))
+    masks = bag_union(earlier.modes, _modes(recent)).groupBy(*S.KS).agg(F.bit_or("class_type").alias("class_type"))
     return StudentTotals(as_of, known.unionByName(new), activity, masks)
 
 
@@ -96,6 +105,6 @@ def student_profile_of(totals: StudentTotals, src: Sources, cfg: ReportConfig |
     c = replace(cfg or ReportConfig(), as_of=totals.as_of)
     seniority = S.student_seniority(src, c)
     population = seniority.groupBy("city_id").agg(F.count("*").alias("population"))
-    effort = S.ranked_effort(totals.activity.drop("untimed", "timed_first"), population)
     modes = totals.modes.select(*S.KS, mode_code("class_type", c.mode_codes).alias("class_type"))
-    return S.assemble_profile(seniority, effort, modes, src, c)
+    effort = S.ranked_effort(S.for_profile(totals.activity).join(modes, S.KS), population)
+    return S.assemble_profile(seniority, effort, src, c)

@@ -49,15 +49,14 @@ def refund_reconciliation(src: Sources) -> DataFrame:
         status.alias("status"), F.coalesce(F.col("e.pay_flag") == PAID, F.lit(False)).alias("still_paid"))
 
 
-def _attended(src: Sources, c: ReportConfig, by: dict[str, Column]) -> DataFrame:
-    """The sessions that each student's spans cover, counted by class and by what ``by`` makes of a session.
+def _attended(src: Sources, c: ReportConfig, by: dict[str, Column], *of_class: str) -> DataFrame:
+    """The sessions that each student's spans cover, counted by what ``by`` makes of a session, with columns ``of_class``.
 
-    Sessions are summed per span first, so no row is made for each student and session.
+    Sessions are counted per span, so no row is made for each student and session.
     """
-    counts = S.span_counts(src, c)
     held = held_sessions(src, c.as_of).withColumns(by)
-    covered = S.attended_spans(counts, S.span_summaries(counts, held, list(by)), ["enrolled.cla_id", *by])
-    return covered.select("city_id", "stu_id", "cla_id", *by, (F.col("copies") * F.col("span_sessions")).alias("n"))
+    covered = S.attended_spans(S.span_counts(src, c, *of_class), held, list(by))
+    return covered.select("city_id", "stu_id", *of_class, *by, (F.col("copies") * F.col("span_sessions")).alias("n"))
 
 
 def student_retention_cohorts(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
@@ -98,17 +97,19 @@ def student_year_recap(src: Sources, cfg: ReportConfig | None = None) -> DataFra
     """Lessons, hours, subjects and teachers of each student per calendar year, with the main subject and teacher."""
     c = cfg or ReportConfig()
     key = ["city_id", "stu_id", "year"]
-    rows = _attended(src, c, {"year": F.year("cuc_date"), "taught_by": F.col("tea_id")})
-    subjects = src.classes.select("city_id", "cla_id", "subj_id")
-    per = rows.join(subjects, ["city_id", "cla_id"]).groupBy(*key, "subj_id", F.col("taught_by").alias("tea_id")).agg(F.sum("n").alias("n"))
-
-    def ranked(column: str) -> DataFrame:
-        counts = per.filter(F.col(column).isNotNull()).groupBy(*key, column).agg(F.sum("n").alias("n"))
-        return counts.groupBy(*key).agg(F.count(F.lit(1)).alias(f"n_{column}"), F.min(F.struct((-F.col("n")).alias("n"), column))[column].alias(f"top_{column}"))
-
+    rows = _attended(src, c, {"year": F.year("cuc_date"), "taught_by": F.col("tea_id")}, "subj_id")
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(v).alias("value")) for k, v in (("subj_id", "subj_id"), ("tea_id", "taught_by"))])
+    # Dealt by student once, the rows are counted by subject, by teacher and in all where they lie.
+    counts = rows.repartition("city_id", "stu_id").select(*key, "n", F.inline(kinds)).groupBy(*key, "kind", "value").agg(F.sum("n").alias("n"))
+
+    def ranked(kind: str) -> list[Column]:
+        known = (F.col("kind") == kind) & F.col("value").isNotNull()
+        top = F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value")))["value"]
+        return [F.count(F.when(known, F.lit(1))).alias(f"n_{kind}"), top.alias(f"top_{kind}")]
+
+    lessons = F.sum(F.when(F.col("kind") == "subj_id", F.col("n"))).alias("lessons")
+    totals = counts.groupBy(*key).agg(lessons, *ranked("subj_id"), *ranked("tea_id"))
     names = src.teachers.select("city_id", F.col("tea_id").alias("top_tea_id"), clean_name("tea_real_name").alias("top_tea_name"))
-    totals = per.groupBy(*key).agg(F.sum("n").alias("lessons"))
-    joined = totals.join(ranked("subj_id"), key, "left").join(ranked("tea_id"), key, "left").join(names, ["city_id", "top_tea_id"], "left")
-    count = lambda c: F.coalesce(c, F.lit(0).cast("bigint"))
-    return joined.select(*key, "lessons", rounded_product("lessons", c.hours_per_session).alias("hours"), count("n_subj_id").alias("subjects"),
-                         count("n_tea_id").alias("teachers"), "top_subj_id", "top_tea_id", "top_tea_name")
+    joined = totals.join(names, ["city_id", "top_tea_id"], "left")
+    return joined.select(*key, "lessons", rounded_product("lessons", c.hours_per_session).alias("hours"), F.col("n_subj_id").alias("subjects"),
+                         F.col("n_tea_id").alias("teachers"), "top_subj_id", "top_tea_id", "top_tea_name")

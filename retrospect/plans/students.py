@@ -8,10 +8,10 @@ refunded session inclusive.
 
 The per-session attendance tables (``paid_attendance``, ``refund_attendance``,
 ``student_attendance``) are enrolments times sessions, the largest data in the
-job.  The profile never builds them: every enrolment with the same class and
-span sees the same sessions, so sessions are summarised once per distinct
-(class, span) and the summaries are joined back to enrolment counts.  The
-results equal aggregating the full attendance table row for row.
+job.  The profile never builds them: each enrolment meets one row per class that
+lists its sessions, and takes from it how many the span covers and the first of
+them.  Enrolments are shuffled twice, by class and by student.  The results equal
+aggregating the full attendance table row for row.
 """
 
 from __future__ import annotations
@@ -230,68 +230,69 @@ def session_headcount(src: Sources, cfg: ReportConfig | None = None) -> DataFram
     return counts.select("city_id", "cla_id", "cuc_no", (F.col("enrolments") * F.col("held")).alias("headcount"), "students")
 
 
-# ---------------------------------------------------------------- span summaries
+# ---------------------------------------------------------------- covered sessions
 
 
-def _all_spans(src: Sources, c: ReportConfig) -> DataFrame:
-    """Paid and withdrawn spans in one shape.
+def spans_in(classes: DataFrame, src: Sources, as_of: dt.date | None, *extra: str) -> DataFrame:
+    """Paid and withdrawn spans by the cutoff (all without one) in ``classes``, with their ``day`` and ``extra`` columns of the class.
 
     Paid spans have no upper bound (``bounded`` false, end fixed at 0 and
-    never read).  A span with a null bound covers no session, so it is
-    dropped here; every key column is then non-null and joins on plain
-    equality.
+    never read).  Both kinds meet the classes in one join.
     """
-    paid = paid_session_span(src, c).filter(F.col("cuc_start_no").isNotNull()).select(
-        "city_id", "stu_id", F.col("cur_cla_id").alias("cla_id"), "cuc_start_no",
-        F.lit(0).alias("cuc_end_no"), F.lit(False).alias("bounded"), *SPAN_ATTRS,
+    paid = paid_registrations(src, as_of).select(
+        *KS, F.col("cur_cla_id").alias("cla_id"), "reg_cuc_cnt", F.lit(None).cast("int").alias("ret_cuc_cnt"),
+        F.to_date("reg_time").alias("day"), F.lit(False).alias("bounded"),
     )
-    gone = refund_session_span(src, c).filter(
-        F.col("cuc_start_no").isNotNull() & F.col("cuc_end_no").isNotNull()
-    ).select(
-        "city_id", "stu_id", F.col("rc_cla_id").alias("cla_id"), "cuc_start_no", "cuc_end_no",
-        F.lit(True).alias("bounded"), *SPAN_ATTRS,
+    gone = after_start_withdrawals(src, as_of).select(
+        *KS, F.col("rc_cla_id").alias("cla_id"), "reg_cuc_cnt", "ret_cuc_cnt", F.to_date("refund_time").alias("day"), F.lit(True).alias("bounded")
+    )
+    cls = classes.select("city_id", "cla_id", "total_cuc_cnt", *SPAN_ATTRS, *extra)
+    end = F.when(F.col("bounded"), span_ordinal("total_cuc_cnt", "ret_cuc_cnt").cast("int")).otherwise(F.lit(0))
+    return paid.unionByName(gone).join(cls, ["city_id", "cla_id"], "inner").select(
+        *KS, "cla_id", span_ordinal("total_cuc_cnt", "reg_cuc_cnt").cast("int").alias("cuc_start_no"), end.alias("cuc_end_no"),
+        "bounded", *SPAN_ATTRS, "day", *extra,
     )
-    return paid.unionByName(gone)
 
 
 SPAN_KEY = ["city_id", "cla_id", "cuc_start_no", "cuc_end_no", "bounded"]
 
 
-def span_summaries(spans: DataFrame, sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per distinct (class, span): sessions covered and the first of them.
+def _all_spans(src: Sources, c: ReportConfig, *extra: str) -> DataFrame:
+    """Paid and withdrawn spans in started eligible classes.  Those with a null bound cover no session and are dropped."""
+    spans = spans_in(started_eligible_classes(src, c.as_of), src, c.as_of, *extra).drop("day")
+    return spans.where(F.col("cuc_start_no").isNotNull() & F.col("cuc_end_no").isNotNull())
+
 
-    Columns ``by`` of the sessions split the summaries further.
+def span_counts(src: Sources, c: ReportConfig, *extra: str) -> DataFrame:
+    """The spans by the cutoff with the number of enrolments (``copies``) behind each row, and ``extra`` columns of the class.
 
-    Distinct spans are at most the sessions of a class squared, so this join
-    is small however many students share a class.  ``spans`` may already be
-    aggregated per student; only its span and class columns are read.
+    Hardly any enrolment is repeated, so rows are not folded: that would take a shuffle of them all.
     """
-    keys = spans.select(*SPAN_KEY, *SPAN_ATTRS).distinct()
-    s = sessions.select("city_id", "cla_id", "cuc_no", "class_time", "tea_id", *by)
-    cond = (
-        (keys["city_id"] == s["city_id"])
-        & (keys["cla_id"] == s["cla_id"])
-        & (s["cuc_no"] >= keys["cuc_start_no"])
-        & (~keys["bounded"] | (s["cuc_no"] <= keys["cuc_end_no"]))
-    )
-    hit = keys.join(s, cond, "inner").select(
-        *[keys[k] for k in SPAN_KEY], *[keys[a] for a in SPAN_ATTRS], s["class_time"], s["cuc_no"], s["tea_id"],
-        *[s[b] for b in by],
-    )
-    first = F.struct(*[F.col(x) for x in FIRST_ORDER], *[F.col(x) for x in FIRST_CARRIED])
-    return hit.groupBy(*SPAN_KEY, *by).agg(
-        F.count(F.lit(1)).alias("span_sessions"),
-        F.min(first).alias("span_first"),
-        F.count(F.when(F.col("class_time").isNull(), F.lit(1))).alias("span_untimed"),
-        F.min("class_time").alias("span_timed_first"),
-    )
+    return _all_spans(src, c, *extra).select(*KS, *SPAN_KEY[1:], *SPAN_ATTRS, *extra, F.lit(1).alias("copies"))
 
 
-def span_counts(src: Sources, c: ReportConfig) -> DataFrame:
-    """Enrolment rows per (student, class, span) by the cutoff, filtered before aggregating."""
-    # The class type depends on the class alone, so grouping by it too does
-    # not split groups.
-    return _all_spans(src, c).groupBy(*KS, *SPAN_KEY, *SPAN_ATTRS).agg(F.count(F.lit(1)).alias("copies"))
+def covered_sessions(spans: DataFrame, sessions: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
+    """``spans`` with what they cover of ``sessions``: how many, the first of them, and of those without a time how many.
+
+    Columns ``by`` of the sessions split the numbers further.  A span that covers nothing has
+    no ``span_sessions`` or 0 of them, and null for the first.
+
+    A class has few sessions, so they are listed in one row and enrolments never multiply by them.
+    """
+    # Dealt by class alone, the lists lie where the enrolments of their classes do.
+    held = sessions.select("city_id", "cla_id", *by, F.struct("class_time", "cuc_no", "tea_id").alias("session")).repartition("city_id", "cla_id")
+    lists = held.groupBy("city_id", "cla_id", *by).agg(F.collect_list("session").alias("held"))
+    within = lambda s: (s["cuc_no"] >= F.col("cuc_start_no")) & (~F.col("bounded") | (s["cuc_no"] <= F.col("cuc_end_no")))
+    met = spans.join(lists, ["city_id", "cla_id"], how).select(*spans.columns, *by, F.filter("held", within).alias("covered"))
+    found = met.withColumn("earliest", F.array_min("covered"))
+    first = F.struct(*[F.col("cla_id") if x == "cla_id" else F.col(f"earliest.{x}").alias(x) for x in FIRST_ORDER], *FIRST_CARRIED)
+    return found.select(
+        *spans.columns, *by,
+        F.array_size("covered").alias("span_sessions"),
+        F.when(F.col("earliest").isNotNull(), first).alias("span_first"),
+        F.array_size(F.filter("covered", lambda s: s["class_time"].isNull())).alias("span_untimed"),
+        F.array_min(F.transform("covered", lambda s: s["class_time"])).alias("span_timed_first"),
+    )
 
 
 def first_cutoff(cutoffs: Sequence[dt.date], day: Column) -> Column:
@@ -305,87 +306,60 @@ def cutoffs_from(cutoffs: Sequence[dt.date], day: Column) -> Column:
 
 
 def enrolment_spans(src: Sources, cutoffs: Sequence[dt.date]) -> DataFrame:
-    """Every paid or after-start-withdrawal row in an eligible class, counted per span.
-
-    One row per (student, class, class type, span, since) with ``copies``
-    rows behind it, over all times.  ``since`` is the first cutoff by which
-    the row is dated and its class has started, null if no cutoff is late enough.
-    Both the attended spans (rows with ``since``) and the delivery modes (all
-    rows) derive from it, so a job scans the enrolment tables once, whatever
-    the number of cutoffs.
-    """
-    cls = eligible_classes_any_start(src).select(
-        "city_id", "cla_id", "total_cuc_cnt", "class_type",
-        "cla_s_date",
-    )
-    paid = paid_registrations(src, None).select(
-        "city_id", "stu_id", F.col("cur_cla_id").alias("cla_id"), "reg_cuc_cnt",
-        F.lit(None).cast("int").alias("ret_cuc_cnt"), F.to_date("reg_time").alias("day"),
-        F.lit(False).alias("bounded"),
-    )
-    gone = after_start_withdrawals(src, None).select(
-        "city_id", "stu_id", F.col("rc_cla_id").alias("cla_id"), "reg_cuc_cnt", "ret_cuc_cnt",
-        F.to_date("refund_time").alias("day"), F.lit(True).alias("bounded"),
-    )
-    j = paid.unionByName(gone).join(cls, ["city_id", "cla_id"], "inner")
-    rows = j.select(
-        *KS, "cla_id", "class_type",
-        span_ordinal("total_cuc_cnt", "reg_cuc_cnt").cast("int").alias("cuc_start_no"),
-        F.when(F.col("bounded"), span_ordinal("total_cuc_cnt", "ret_cuc_cnt").cast("int"))
-        .otherwise(F.lit(0)).alias("cuc_end_no"),
-        "bounded",
-        F.when(F.col("day").isNotNull() & F.col("cla_s_date").isNotNull(), first_cutoff(cutoffs, F.greatest("day", "cla_s_date")))
-        .alias("since"),
-    )
-    return rows.groupBy(*KS, "cla_id", "class_type", "cuc_start_no", "cuc_end_no", "bounded", "since").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    """Every paid or after-start-withdrawal row in an eligible class, over all times.
 
+    ``since`` is the first cutoff by which the row is dated and its class has
+    started, null if no cutoff is late enough.  Both the attended sessions (of rows
+    with ``since``) and the delivery modes (of all rows) derive from it, so a job
+    scans the enrolment tables once, whatever the number of cutoffs.
+    """
+    rows = spans_in(eligible_classes_any_start(src), src, None, "cla_s_date")
+    since = F.when(F.col("day").isNotNull() & F.col("cla_s_date").isNotNull(), first_cutoff(cutoffs, F.greatest("day", "cla_s_date")))
+    return rows.select(*KS, *SPAN_KEY[1:], *SPAN_ATTRS, since.alias("since"), F.lit(1).alias("copies"))
 
-def counts_from_enrolment_spans(enrolled: DataFrame) -> DataFrame:
-    """The spans dated by a cutoff that can cover a session, as span counts."""
-    return enrolled.filter(
-        F.col("since").isNotNull() & F.col("cuc_start_no").isNotNull() & (~F.col("bounded") | F.col("cuc_end_no").isNotNull())
-    ).select(*KS, *SPAN_KEY, *SPAN_ATTRS, "since", "copies")
 
+def enrolled_sessions(src: Sources, cutoffs: Sequence[dt.date], sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``enrolment_spans`` with the ``sessions`` that each covers once it counts; rows that cover none stay."""
+    spans = enrolment_spans(src, cutoffs)
+    # Without a start, a span covers nothing.
+    counting = spans.withColumn("cuc_start_no", F.when(F.col("since").isNotNull(), F.col("cuc_start_no")))
+    return covered_sessions(counting, sessions, by, "left").select(*KS, *SPAN_ATTRS, "since", *by, "copies", "span_sessions", "span_first")
 
-def modes_from_enrolment_spans(enrolled: DataFrame, c: ReportConfig) -> DataFrame:
-    mask = enrolled.groupBy(*KS).agg(F.bit_or(F.col("class_type").cast("int")).cast("int").alias("mask"))
-    return mask.select(*KS, mode_code("mask", c.mode_codes).alias("class_type"))
 
+def mode_mask() -> Column:
+    """The set of delivery modes of a group of enrolments, as a bit sum."""
+    return F.bit_or(F.col("class_type").cast("int")).cast("int").alias("mask")
 
-def _activity_from_counts(counts: DataFrame, src: Sources, c: ReportConfig) -> DataFrame:
-    return activity_totals(attended_spans(counts, span_summaries(counts, held_sessions(src, c.as_of))), KS)
 
+def attended_spans(spans: DataFrame, sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The spans that cover any of ``sessions``, with what they cover."""
+    return covered_sessions(spans, sessions, by).where("span_sessions > 0")
 
-def attended_spans(counts: DataFrame, summaries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Each student's spans with the sessions they cover; ``extra`` names more columns to carry."""
-    a, b = counts.alias("enrolled"), summaries.alias("summary")
-    cond = (
-        (F.col("enrolled.city_id") == F.col("summary.city_id"))
-        & (F.col("enrolled.cla_id") == F.col("summary.cla_id"))
-        & (F.col("enrolled.cuc_start_no") == F.col("summary.cuc_start_no"))
-        & (F.col("enrolled.cuc_end_no") == F.col("summary.cuc_end_no"))
-        & (F.col("enrolled.bounded") == F.col("summary.bounded"))
-    )
-    return a.join(b, cond, "inner").select(
-        F.col("enrolled.city_id").alias("city_id"), F.col("enrolled.stu_id").alias("stu_id"),
-        F.col("enrolled.copies").alias("copies"), "summary.span_sessions", "summary.span_first",
-        "summary.span_untimed", "summary.span_timed_first", *extra,
-    )
 
+def activity_totals(attended: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Sessions attended, first session and first online session per ``keys``, and ``more`` aggregates.
 
-def activity_totals(attended: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sessions attended, first session and first online session per ``keys``."""
+    Callers deal the rows out by student first: hardly two of one student lie in the same task before that,
+    so totals made there would only be more to move.
+    """
     return attended.groupBy(*keys).agg(
         F.sum(F.col("copies") * F.col("span_sessions")).alias("sessions"),
         F.min("span_first").alias("first"),
         F.min(F.when(F.col("span_first.class_type") == ONLINE, F.col("span_first"))).alias("first_online"),
-        F.sum(F.col("copies") * F.col("span_untimed")).alias("untimed"),
-        F.min("span_timed_first").alias("timed_first"),
+        *more,
     )
 
 
+def for_profile(activity: DataFrame) -> DataFrame:
+    """``activity`` with what the profile shows of the first online session, its time."""
+    return activity.withColumn("first_online_time", F.col("first_online.class_time")).drop("first_online", "untimed", "timed_first")
+
+
+def timeless_totals() -> list[Column]:
+    """For ``activity_totals``: sessions without a time, and the first time of the others."""
+    return [F.sum(F.col("copies") * F.col("span_untimed")).alias("untimed"), F.min("span_timed_first").alias("timed_first")]
+
+
 def student_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     """Per attending student: sessions attended, first session and first online session.
 
@@ -394,7 +368,7 @@ def student_activity(src: Sources, cfg: ReportConfig | None = None) -> DataFrame
     building it.
     """
     c = _cfg(cfg)
-    return _activity_from_counts(span_counts(src, c), src, c)
+    return activity_totals(attended_spans(span_counts(src, c), held_sessions(src, c.as_of)).repartition(*KS), KS, *timeless_totals())
 
 
 def with_class_attrs(activity: DataFrame, src: Sources, struct_col: str) -> DataFrame:
@@ -458,7 +432,8 @@ def ranked_effort(activity: DataFrame, population: DataFrame, branch: Sequence[s
         order=[desc("sessions"), asc("stu_id")],
         rank_col="effort_rank",
     )
-    return ranked.join(population, list(branch), "inner").withColumn(
+    # One row per branch, sent to the students: the other way round, a branch would be one task.
+    return ranked.join(F.broadcast(population), list(branch), "inner").withColumn(
         "stu_strive_ratio", percent_text("effort_rank", "population")
     )
 
@@ -509,35 +484,29 @@ def student_profile(src: Sources, cfg: ReportConfig | None = None, stages: "Stag
     c = _cfg(cfg)
     keep = stages.store if stages is not None else (lambda _name, df: df)
     seniority = keep("student_seniority", student_seniority(src, c))
-    if stages is not None:
-        # Stored once, the enrolment aggregate feeds both the attended spans
-        # and the delivery modes, so the enrolment tables are scanned once.
-        enrolled = keep("student_enrolment_spans", enrolment_spans(src, [c.as_of]))
-        counts = counts_from_enrolment_spans(enrolled)
-        modes_df = modes_from_enrolment_spans(enrolled, c)
-    else:
-        counts = span_counts(src, c)
-        modes_df = student_mode_code(src, c)
-    activity = keep("student_activity", _activity_from_counts(counts, src, c))
+    enrolled = keep("student_enrolment_spans", enrolled_sessions(src, [c.as_of], held_sessions(src, c.as_of)))
+    # Delivery modes are collected on the way, so enrolments go to their students once.
+    activity = keep("student_activity", for_profile(activity_totals(enrolled.repartition(*KS), KS, mode_mask())))
+    with_mode = activity.withColumn("class_type", mode_code("mask", c.mode_codes)).drop("mask")
+    keep("student_mode_code", with_mode.select(*KS, "class_type"))
     # Seniority has one row per live student, so it also gives the population.
     population = seniority.groupBy("city_id").agg(F.count(F.lit(1)).alias("population"))
-    effort = keep(
-        "student_effort",
-        ranked_effort(activity.drop("untimed", "timed_first"), population),
-    )
-    modes = keep("student_mode_code", modes_df)
-    return assemble_profile(seniority, effort, modes, src, c)
+    effort = keep("student_effort", ranked_effort(with_mode.where("sessions > 0"), population))
+    return assemble_profile(seniority, effort, src, c)
 
 
 def assemble_profile(
-    seniority: DataFrame, effort: DataFrame, modes: DataFrame, src: Sources, c: ReportConfig, by: Sequence[str] = ()
+    seniority: DataFrame, effort: DataFrame, src: Sources, c: ReportConfig, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The published columns from the finished stages, which match on the columns ``by`` too."""
+    """The published columns from the finished stages, which match on the columns ``by`` too.
+
+    ``effort`` has the delivery mode of each student as ``class_type``.
+    """
     teachers = src.teachers.select(
         "city_id", F.col("tea_id").alias("first_tea_id"), clean_name("tea_real_name").alias("first_teacher_name")
     )
     base = with_class_attrs(
-        seniority.join(effort, [*by, *KS], "inner").join(modes, KS, "inner"), src, "first"
+        seniority.join(effort, [*by, *KS], "inner"), src, "first"
     ).withColumn("first_tea_id", F.col("first.tea_id"))
     with_teacher = base.join(teachers, ["city_id", "first_tea_id"], "left")
     return with_teacher.select(
@@ -559,7 +528,7 @@ def assemble_profile(
         F.col("first.subj_name").alias("stu_first_class_subject_name"),
         "stu_study_years",
         *_statistics_columns(c)[:2],
-        F.col("first_online.class_time").alias("stu_first_online_class_time"),
+        F.col("first_online_time").alias("stu_first_online_class_time"),
         _statistics_columns(c)[2],
         "stu_strive_ratio",
     )

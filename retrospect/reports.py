@@ -362,7 +362,9 @@ def refund_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def student_profile_from_changes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, since=None) -> DataFrame:
     """The student profile by way of stored totals of an earlier cutoff ``since`` (a year before), and what came after them."""
     src, day, stages = _src(spark, source_dir), _c(as_of).as_of, lambda: StageWriter(spark, "retrospect_student_totals")
-    earlier = N.student_totals(src, as_date(since) if since else day.replace(year=day.year - 1, day=min(day.day, 28))).stored(stages())
+    before = as_date(since) if since else day.replace(year=day.year - 1, day=min(day.day, 28))
+    first = stages()
+    earlier = N.student_totals(src, before, first).stored(first)
     return N.student_profile_of(N.extend_totals(earlier, src, day).stored(stages()), src)
 
 

@@ -51,9 +51,10 @@ def _with_withdrawal(enrolments: DataFrame, src: Sources, as_of: dt.date) -> Dat
 
     A withdrawal before the enrolment ended an earlier one: the student came back.
     """
-    key = ["city_id", "stu_id", "cur_cla_id"]
-    last = after_start_withdrawals(src, as_of).groupBy("city_id", "stu_id", F.col("rc_cla_id").alias("cur_cla_id")).agg(F.max("refund_time").alias("left_at"))
-    return enrolments.join(last, key, "left").withColumn("withdrew", F.coalesce(F.col("left_at") >= F.col("reg_time"), F.lit(False))).drop("left_at")
+    # A student has few withdrawals.  Listed per student, they meet the enrolments where the sign-up did, without another shuffle.
+    gone = after_start_withdrawals(src, as_of).groupBy("city_id", "stu_id").agg(F.collect_list(F.struct("rc_cla_id", "refund_time")).alias("gone"))
+    ended = F.exists("gone", lambda w: (w["rc_cla_id"] == F.col("cur_cla_id")) & (w["refund_time"] >= F.col("reg_time")))
+    return enrolments.join(gone, ["city_id", "stu_id"], "left").withColumn("withdrew", F.coalesce(ended, F.lit(False))).drop("gone")
 
 
 def _running_classes(src: Sources, as_of: dt.date) -> DataFrame:
@@ -107,7 +108,8 @@ def score(src: Sources, as_of: dt.date, horizon: dt.timedelta = dt.timedelta(day
     total = base_logit
     scored = current_enrolments(src, as_of)
     for f in FEATURES:
-        scored = scored.join(feature_rates(counts, f, base, prior_weight), [f], "left")
+        # There are as many rates as branches or subjects.  Joined by shuffling, all enrolments of a value would go to one task.
+        scored = scored.join(F.broadcast(feature_rates(counts, f, base, prior_weight)), [f], "left")
         rate = F.coalesce(F.col(f"rate_{f}"), F.lit(base))
         total = total + (_logit(rate) - base_logit)
     return scored.select(

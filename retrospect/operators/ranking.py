@@ -70,7 +70,8 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[SortKey], r
     same = F.col("__range") == F.col("__of")
     for g, n in zip(group, names):
         same = same & F.col(g).eqNullSafe(F.col(n))
-    ranked = placed.join(offsets, same).withColumn(rank_col, (F.col("__at") + F.col("__offset")).cast("int"))
+    # At most one offset for each range and group.  Joined by shuffling, all rows would move again, those of a group to one task.
+    ranked = placed.join(F.broadcast(offsets), same).withColumn(rank_col, (F.col("__at") + F.col("__offset")).cast("int"))
     return ranked.drop("__at", "__range", "__of", "__offset", *names)
 
 

@@ -61,3 +61,34 @@ def test_headcounts_of_overlapping_spans(spark):
 def test_reference_audit_reads_each_table_once(src):
     plan = _plan(Q.dangling_reference_audit(src))
     assert plan.count("FileScan parquet") == 7 and "Join" not in plan
+
+
+def test_enrolments_are_read_once_for_what_students_attended(src):
+    from retrospect.plans import recaps as K
+
+    for df in (S.student_activity(src), K.student_year_recap(src)):
+        scans = [line for line in _plan(df).splitlines() if "FileScan" in line and "/registrations.parquet" in line]
+        assert len(scans) == 1, scans
+
+
+def test_withdrawals_meet_enrolments_by_student(src):
+    import datetime as dt
+
+    from retrospect.plans import risk
+
+    plan = _plan(risk.training_examples(src, dt.date(2018, 1, 8), dt.timedelta(days=365)))
+    assert "rc_cla_id" in plan
+    # Dealt out or joined by the class too, all enrolments would be moved once more.
+    assert not [line for line in plan.splitlines() if ("Join" in line or "hashpartitioning" in line) and "stu_id" in line and "cla_id" in line]
+
+
+def test_ranking_moves_no_branch_to_one_task(src):
+    students = S.student_seniority(src)
+    population = students.groupBy("city_id").count().withColumnRenamed("count", "population")
+    before = students.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    students.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(S.ranked_effort(students.selectExpr("city_id", "stu_id", "stu_study_years AS sessions"), population))
+    finally:
+        students.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
